@@ -72,7 +72,7 @@ def floor_time(ts: Column, width_ms: int) -> Column:
 def add_ms(ts: Column, ms: int | Column) -> Column:
     """``ts`` plus a number of milliseconds."""
     ms_col = ms if isinstance(ms, Column) else F.lit(int(ms))
-    return F.timestamp_micros(F.unix_micros(ts) + ms_col * F.lit(1000))
+    return F.timestamp_micros(F.unix_micros(ts) + ms_col.cast("bigint") * F.lit(1000))
 
 
 def to_epoch_ms(ts: Column) -> Column:
