@@ -91,11 +91,12 @@ def tick_has_types(tick: Column) -> Column:
 
 
 def is_decimal_text(text: Column) -> Column:
-    """True when ``text`` is a finite decimal number (``NaN``, ``abc`` and empty are not)."""
-    d = text.try_cast("double")
+    """True when ``text`` is a finite decimal number (``NaN``, ``abc`` and empty are not).
+
+    The pattern admits only digits, a point and an exponent, so the cast can
+    fail only by overflowing to infinity."""
     return F.coalesce(
-        text.rlike(DECIMAL_PATTERN) & d.isNotNull() & ~F.isnan(d)
-        & (F.abs(d) != F.lit(float("inf"))),
+        text.rlike(DECIMAL_PATTERN) & (F.abs(text.try_cast("double")) < F.lit(float("inf"))),
         F.lit(False),
     )
 

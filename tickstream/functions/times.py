@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Receive time in a frame key: date, a literal T, time, 3 to 6 fraction digits,
@@ -19,32 +19,51 @@ LABEL_FORMAT = "yyyy-MM-dd:HHmm:ss"
 LABEL_PATTERN = r"^\d{4}-\d{2}-\d{2}:\d{4}:\d{2}$"
 
 
-def key_event_time(key: Column, precision: str = "fraction") -> Column:
-    """Event time of a frame key, as a UTC timestamp, or null.
-
-    ``precision="fraction"`` accepts 3 to 6 fraction digits and keeps them all.
-    ``precision="second"`` accepts exactly three digits and cuts the time to the
-    whole second, as the original feed's partition-time rule did.  A first match
-    that is not a valid date-time gives null.
-    """
+def key_time_text(key: Column, precision: str = "fraction") -> Column:
+    """The first receive-time text in a key (null when none)."""
     if precision not in ("fraction", "second"):
         raise ValueError(f"precision must be 'fraction' or 'second', not {precision!r}")
     pattern = KEY_TIME_PATTERN if precision == "fraction" else KEY_TIME_PATTERN_MS
-    m = F.regexp_substr(key, F.lit(pattern))
+    return F.regexp_substr(key, F.lit(pattern))
+
+
+def key_time_from_text(m: Column, precision: str = "fraction") -> Column:
+    """UTC timestamp of a matched key time text; null when it is not a valid date-time.
+
+    ``fraction`` keeps all fraction digits; ``second`` cuts to the whole second.
+    Evaluate on a materialized match column, as ``m`` is referenced several times.
+    """
 
     def part(pos: int, n: int) -> Column:
         return F.substring(m, pos, n).try_cast("int")
 
-    whole = part(18, 2)
     if precision == "fraction":
-        frac = F.regexp_extract(m, r"\.(\d+) ", 1)
+        frac = F.substring_index(F.substring_index(m, ".", -1), " ", 1)
         seconds = F.concat(F.substring(m, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
     else:
-        seconds = whole.cast("decimal(8,6)")
+        seconds = part(18, 2).cast("decimal(8,6)")
     ts = F.try_make_timestamp(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC")
     )
-    return F.when(m.isNotNull() & (whole < 60), ts)
+    return F.when(part(18, 2) < 60, ts)
+
+
+def key_event_time(key: Column, precision: str = "fraction") -> Column:
+    """Event time of a frame key, as a UTC timestamp, or null.
+
+    ``precision="fraction"`` accepts 3 to 6 fraction digits and keeps them all.
+    ``precision="second"`` accepts exactly three digits and cuts the time to the
+    whole second, as the original feed's partition-time rule did.  A first match
+    that is not a valid date-time gives null.  On large tables prefer
+    :func:`with_key_time`, which runs the pattern once per row.
+    """
+    return key_time_from_text(key_time_text(key, precision), precision)
+
+
+def with_key_time(df: DataFrame, key: str = "key", out: str = "ts", precision: str = "fraction") -> DataFrame:
+    """Add the event time of each row's key, matching the key pattern once per row."""
+    staged = df.withColumn("_key_time", key_time_text(F.col(key), precision))
+    return staged.withColumn(out, key_time_from_text(F.col("_key_time"), precision)).drop("_key_time")
 
 
 def format_key_time(ts: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.times import (
-    floor_time, key_event_time, label_time, parse_duration_ms, window_label, add_ms,
+    floor_time, label_time, with_key_time, parse_duration_ms, window_label, add_ms,
 )
 from tickstream.operators.ordering import DEFAULT_BUCKET_WIDTH, running_max
 
@@ -15,7 +15,7 @@ MINUTE_MS = 60_000
 
 def event_time_from_key(frames: DataFrame, precision: str = "fraction", out: str = "ts") -> DataFrame:
     """Add the event time found in each frame's key (null when there is none)."""
-    return frames.withColumn(out, key_event_time(F.col("key"), precision))
+    return with_key_time(frames, out=out, precision=precision)
 
 
 def fill_event_time(

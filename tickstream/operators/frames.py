@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
-from tickstream.functions.times import key_event_time
+from tickstream.functions.times import with_key_time
 
 # Validation outcomes, in the order they are tested; the first that applies wins.
 STATUSES = [
@@ -118,8 +118,8 @@ def decode_ticks(ticks: DataFrame, tick: str = "tick", numeric: bool = True) ->
 
 
 def frame_event_time(frames: DataFrame, precision: str = "fraction", key: str = "key") -> DataFrame:
-    """Add ``ts``: the frame's event time from its key (see ``key_event_time``)."""
-    return frames.withColumn("ts", key_event_time(F.col(key), precision))
+    """Add ``ts``: the frame's event time from its key (see ``with_key_time``)."""
+    return with_key_time(frames, key=key, precision=precision)
 
 
 def classify_frames(
@@ -128,20 +128,31 @@ def classify_frames(
     event_time: Column | None = None,
     value: str = "value",
 ) -> DataFrame:
-    """Validate every frame: add ``payload``, ``channel``, ``ticks``, ``status``
-    (the first of :data:`STATUSES` that applies) and ``rejected``.
+    """Validate every frame: add ``payload``, ``channel``, ``ticks`` (each tick's
+    elements as text), ``status`` (the first of :data:`STATUSES` that applies)
+    and ``rejected``.
 
     ``event_time`` is the column holding each frame's event time (``ts`` when
-    present); pass ``F.lit(True)``-like non-null columns to validate frames that
-    have no time, such as recorded files.
+    not given); pass a non-null literal to validate frames that carry no time,
+    such as recorded files.
+
+    Each parse runs once per frame or tick: the payload, its elements and the
+    split ticks are materialized as columns before the checks read them.
     """
     v = F.col(value)
     staged = frames.withColumn("payload", ff.payload(v))
-    staged = staged.withColumn("channel", ff.channel(F.col("payload"))).withColumn(
-        "_elements", ff.elements(F.col("payload"))
+    staged = staged.withColumns(
+        {"channel": ff.channel(F.col("payload")), "_elements": ff.elements(F.col("payload"))}
+    )
+    staged = staged.withColumn("_tick_texts", ff.tick_texts(F.col("_elements")))
+    staged = staged.withColumn("ticks", F.transform("_tick_texts", ff.split_tick))
+    staged = staged.withColumns(
+        {
+            "_bad_length": F.exists("ticks", lambda p: F.coalesce(F.size(p) != 12, F.lit(True))),
+            "_bad_type": F.exists("_tick_texts", lambda t: ~ff.tick_has_types(t)),
+            "_bad_price": F.exists("ticks", lambda p: ~ff.is_decimal_text(F.get(p, 1))),
+        }
     )
-    staged = staged.withColumn("ticks", ff.tick_texts(F.col("_elements")))
-    ticks = F.col("ticks")
     el = F.col("_elements")
     time_col = event_time if event_time is not None else F.col("ts")
     status = (
@@ -154,40 +165,43 @@ def classify_frames(
         .when(F.length("payload") <= F.lit(limit), "short_payload")
         .when(el.isNull(), "bad_json")
         .when((F.size(el) < 2) | F.get(el, 1).isNotNull(), "second_not_null")
-        .when(F.exists(ticks, lambda t: ~ff.tick_has_length(t)), "tick_length")
-        .when(F.exists(ticks, lambda t: ~ff.tick_has_types(t)), "tick_type")
-        .when(F.exists(ticks, lambda t: ~ff.tick_price_ok(t)), "bad_price")
+        .when(F.col("_bad_length"), "tick_length")
+        .when(F.col("_bad_type"), "tick_type")
+        .when(F.col("_bad_price"), "bad_price")
         .when(time_col.isNull(), "no_event_time")
         .otherwise("ok")
     )
     return (
         staged.withColumn("status", status)
         .withColumn("rejected", F.col("status").isin(*REJECTED))
-        .drop("_elements")
+        .drop("_elements", "_tick_texts", "_bad_length", "_bad_type", "_bad_price")
     )
 
 
 def accepted_ticks(classified: DataFrame, keep: list[str]) -> DataFrame:
     """One row per tick of each frame with status ``ok``: ``keep`` columns,
-    ``tick_pos`` and the tick's elements as text in ``_parts``."""
-    return classified.filter(F.col("status") == "ok").select(
-        *keep,
-        F.posexplode(F.transform("ticks", ff.split_tick)).alias("tick_pos", "_parts"),
-    )
+    ``tick_pos`` and the tick's elements as text in ``_parts``.
+
+    The status test sits inside the generator rather than in a filter, so the
+    optimizer cannot copy the whole validation into a pushed-down predicate
+    and run it twice.
+    """
+    ok_ticks = F.when(F.col("status") == "ok", F.col("ticks"))
+    return classified.select(*keep, F.posexplode(ok_ticks).alias("tick_pos", "_parts"))
 
 
-def capture_columns(parts: str = "_parts") -> dict[str, Column]:
+def capture_columns(parts: str | Column = "_parts") -> dict[str, Column]:
     """Ticker (pair id as decimal text) and last price (double) of a decoded tick."""
-    p = F.col(parts)
+    p = F.col(parts) if isinstance(parts, str) else parts
     return {
         "ticker": F.get(p, 0).try_cast("bigint").cast("string"),
         "price": F.get(p, 1).try_cast("double"),
     }
 
 
-def tick_table_columns(parts: str = "_parts") -> dict[str, Column]:
+def tick_table_columns(parts: str | Column = "_parts") -> dict[str, Column]:
     """The ten named tick fields; decimal texts kept exactly as sent."""
-    p = F.col(parts)
+    p = F.col(parts) if isinstance(parts, str) else parts
     cols = {"pair_id": F.get(p, 0).try_cast("bigint")}
     for pos, name in ff.DECIMAL_POSITIONS[:6]:
         cols[name] = F.get(p, pos)

@@ -7,13 +7,14 @@ reported with a reason.  A frame with one bad tick is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions import frames as ff
 from tickstream.operators import frames as fo
 from tickstream.operators.event_time import fill_event_time
 from tickstream.operators.ordering import BUCKET, by_log_bucket, one_per_record
-from tickstream.functions.times import key_event_time
+from tickstream.functions.times import with_key_time
 
 CAPTURE_COLUMNS = ["partition", "offset", "tick_pos", "ticker", "ts", "price"]
 
@@ -27,49 +28,87 @@ def decode_feed(frames: DataFrame, precision: str = "fraction", fill: bool = Fal
     bucket, which later record-level steps reuse.
     """
     if fill:
-        staged = by_log_bucket(frames).withColumn("own_ts", key_event_time(F.col("key"), precision))
+        staged = with_key_time(by_log_bucket(frames), out="own_ts", precision=precision)
         staged = fill_event_time(staged, own="own_ts", out="ts").filter(F.col("ts").isNotNull())
     else:
-        staged = frames.withColumn("ts", key_event_time(F.col("key"), precision))
+        staged = with_key_time(frames, precision=precision)
     return fo.classify_frames(staged)
 
 
 def captures_of(decoded: DataFrame) -> DataFrame:
     """Capture rows of accepted frames, one per tick (copies of a record once)."""
-    keep = ["partition", "offset", "ts"] + ([BUCKET] if BUCKET in decoded.columns else [])
-    ticks = fo.accepted_ticks(decoded, keep)
-    caps = ticks.withColumns(fo.capture_columns()).select(*CAPTURE_COLUMNS, *([BUCKET] if BUCKET in keep else []))
-    dedup_keys = ["partition", "offset", "tick_pos"] + ([BUCKET] if BUCKET in keep else [])
-    return one_per_record(caps, dedup_keys).select(*CAPTURE_COLUMNS)
+    ticks = fo.accepted_ticks(decoded, ["partition", "offset", "ts"])
+    return ticks.withColumns(fo.capture_columns()).select(*CAPTURE_COLUMNS).distinct()
 
 
 def tick_rows_of(decoded: DataFrame) -> DataFrame:
     """The full tick table of accepted frames: ten named fields, texts as sent."""
     ticks = fo.accepted_ticks(decoded, ["partition", "offset", "ts"])
     cols = fo.tick_table_columns()
-    out = ticks.withColumns(cols).select("partition", "offset", "tick_pos", "ts", *cols.keys())
-    return one_per_record(out, ["partition", "offset", "tick_pos"])
+    return ticks.withColumns(cols).select("partition", "offset", "tick_pos", "ts", *cols.keys()).distinct()
 
 
 def rejected_of(decoded: DataFrame) -> DataFrame:
     """Rejected records for quarantine: ``partition, offset, reason, key, value``."""
-    bad = decoded.filter(F.col("rejected")).select(
-        "partition", "offset", F.col("status").alias("reason"), "key", "value"
-    )
-    return one_per_record(bad, ["partition", "offset"])
+    bad = F.when(F.col("rejected"), F.array(F.struct(F.col("status").alias("reason"))))
+    rows = decoded.select("partition", "offset", "key", "value", F.explode(bad).alias("_q"))
+    return rows.select("partition", "offset", F.col("_q.reason").alias("reason"), "key", "value").distinct()
 
 
 def statuses_of(decoded: DataFrame) -> DataFrame:
     """One row per record: ``partition, offset, status, rejected``."""
-    return one_per_record(
-        decoded.select("partition", "offset", "status", "rejected"), ["partition", "offset"]
+    return decoded.select("partition", "offset", "status", "rejected").distinct()
+
+
+def split_rows(
+    decoded: DataFrame,
+    with_statuses: bool = False,
+    tick_table: bool = False,
+    keys: tuple[str, ...] = ("partition", "offset", "ts"),
+    texts: tuple[str, ...] = ("key", "value"),
+) -> DataFrame:
+    """Every output of a decode in one pass: one row per capture (``kind`` =
+    ``capture``, or ``tick`` with the full tick fields), one per rejected record
+    (``quarantine``) and optionally one status row per record (``status``).
+
+    Written partitioned by ``kind``, this produces all outputs from a single
+    scan and decode; copies of a record are removed once, by ``distinct``.
+    """
+    fields = fo.tick_table_columns if tick_table else fo.capture_columns
+    kind = "tick" if tick_table else "capture"
+
+    def tick_item(p: Column, i: Column) -> Column:
+        cols = fields(p)
+        return F.struct(F.lit(kind).alias("kind"), i.alias("tick_pos"), *[v.alias(k) for k, v in cols.items()],
+                        F.lit(None).cast("string").alias("status"))
+
+    null_fields = [F.lit(None).cast(t).alias(k) for k, t in _field_types(tick_table).items()]
+    quarantine = F.struct(F.lit("quarantine").alias("kind"), F.lit(None).cast("int").alias("tick_pos"),
+                          *null_fields, F.col("status").alias("status"))
+    status_row = F.struct(F.lit("status").alias("kind"), F.lit(None).cast("int").alias("tick_pos"),
+                          *null_fields, F.col("status").alias("status"))
+    items = F.when(F.col("status") == "ok", F.transform("ticks", tick_item)).otherwise(F.array())
+    items = F.when(F.col("rejected"), F.array_union(items, F.array(quarantine))).otherwise(items)
+    if with_statuses:
+        items = F.concat(items, F.array(status_row))
+    keep_text = F.col("rejected")
+    rows = decoded.select(
+        *keys, *[F.when(keep_text, F.col(c)).alias(c) for c in texts],
+        F.col("rejected"), F.inline(items),
     )
+    return rows.distinct()
 
 
-def flatten_feed(frames: DataFrame, precision: str = "fraction", fill: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Frames to ``(captures, rejected)``."""
-    decoded = decode_feed(frames, precision, fill)
-    return captures_of(decoded), rejected_of(decoded)
+def _field_types(tick_table: bool) -> dict[str, str]:
+    if tick_table:
+        types = {"pair_id": "bigint"}
+        for _, name in ff.DECIMAL_POSITIONS[:6]:
+            types[name] = "string"
+        types["is_frozen"] = "boolean"
+        for _, name in ff.DECIMAL_POSITIONS[6:]:
+            types[name] = "string"
+        return types
+    return {"ticker": "string", "price": "double"}
 
 
 def fail_on_rejected(decoded: DataFrame) -> DataFrame:
@@ -78,8 +117,10 @@ def fail_on_rejected(decoded: DataFrame) -> DataFrame:
         F.lit("rejected frame: partition "), F.col("partition").cast("string"),
         F.lit(", offset "), F.col("offset").cast("string"), F.lit(", reason "), F.col("status"),
     )
-    check = F.when(F.col("rejected"), F.raise_error(message)).otherwise(F.lit(True))
-    return decoded.filter(check.cast("boolean"))
+    # A projection, not a filter: the check cannot be pushed below the decode.
+    return decoded.withColumn(
+        "status", F.when(F.col("rejected"), F.raise_error(message)).otherwise(F.col("status"))
+    )
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -88,14 +129,6 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return fo.classify_frames(lines, event_time=F.lit(True))
 
 
-def recording_captures(decoded_lines: DataFrame) -> DataFrame:
-    ticks = fo.accepted_ticks(decoded_lines, ["file_name", "line_no"])
-    return ticks.withColumns(fo.capture_columns()).select(
-        "file_name", "line_no", "tick_pos", "ticker", "price"
-    )
-
-
-def rejected_lines(decoded_lines: DataFrame) -> DataFrame:
-    return decoded_lines.filter(F.col("rejected")).select(
-        "file_name", "line_no", F.col("status").alias("reason"), "value"
-    )
+def recording_rows(decoded_lines: DataFrame) -> DataFrame:
+    """Captures and rejected lines of recorded files, split by ``kind``."""
+    return split_rows(decoded_lines, keys=("file_name", "line_no"), texts=("value",))

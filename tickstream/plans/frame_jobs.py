@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
-from tickstream.functions.times import format_key_time, key_event_time
+from tickstream.functions.times import format_key_time, with_key_time
 from tickstream.operators import frames as fo
 from tickstream.operators.event_time import fill_event_time
 from tickstream.operators.ordering import BUCKET, by_log_bucket, one_per_record, ordered_collect
@@ -35,8 +35,8 @@ def flatten_feed_job(spark: SparkSession, data_dir: str, precision: str = "fract
     """Decode the frame log into the capture table; rejected frames go to quarantine."""
     run = run_folder(spark, "flatten_feed")
     decoded = fl.decode_feed(inputs.frames(spark, data_dir), precision, fill)
-    sinks.quarantine(fl.rejected_of(decoded), f"{run}/quarantine")
-    return sinks.write_and_read(spark, fl.captures_of(decoded), f"{run}/captures")
+    part = sinks.write_split(spark, fl.split_rows(decoded), f"{run}/outputs")
+    return part("capture").select(*fl.CAPTURE_COLUMNS)
 
 
 def flatten_feed_reference_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,12 @@ def tick_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full tick table of accepted frames, written partitioned by UTC date."""
     run = run_folder(spark, "tick_table")
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
-    sinks.quarantine(fl.rejected_of(decoded), f"{run}/quarantine")
-    ticks = fl.tick_rows_of(decoded)
-    cols = ticks.columns
-    sinks.write_table(ticks.withColumn("day", F.to_date("ts")), f"{run}/ticks", ["day"])
-    return spark.read.parquet(f"{run}/ticks").select(*cols)
+    rows = fl.split_rows(decoded, tick_table=True).withColumn(
+        "day", F.when(F.col("kind") == "tick", F.to_date("ts"))
+    )
+    rows.write.partitionBy("kind", "day").parquet(f"{run}/outputs")
+    cols = ["partition", "offset", "tick_pos", "ts", *fo.tick_table_columns().keys()]
+    return spark.read.parquet(f"{run}/outputs/kind=tick").select(*cols)
 
 
 def frozen_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +116,8 @@ def flatten_recordings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode recorded frame files into tick prices; rejected lines go to quarantine."""
     run = run_folder(spark, "flatten_recordings")
     decoded = fl.decode_lines(read_frame_log(inputs.recordings(spark, data_dir)))
-    sinks.quarantine(fl.rejected_lines(decoded), f"{run}/quarantine")
-    return sinks.write_and_read(spark, fl.recording_captures(decoded), f"{run}/captures")
+    part = sinks.write_split(spark, fl.recording_rows(decoded), f"{run}/outputs")
+    return part("capture").select("file_name", "line_no", "tick_pos", "ticker", "price")
 
 
 def stamp_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +147,7 @@ def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = fo.filter_channel(fo.decode_frames(_records(spark, data_dir)))
     ticks = fo.explode_ticks(msgs)
     pair = F.regexp_extract("tick", r"^\[(-?(?:0|[1-9][0-9]*))[,\]]", 1)
-    return ticks.withColumns(
-        {
-            "pair_id": F.when(pair != "", pair.try_cast("bigint")),
-            "ts": key_event_time(F.col("key")),
-        }
-    )
+    return with_key_time(ticks.withColumn("pair_id", F.when(pair != "", pair.try_cast("bigint"))))
 
 
 def explode_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +168,8 @@ def validate_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every frame record; rejected ones are written to quarantine."""
     run = run_folder(spark, "validate_frames")
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
-    sinks.quarantine(fl.rejected_of(decoded), f"{run}/quarantine")
-    return fl.statuses_of(decoded)
+    part = sinks.write_split(spark, fl.split_rows(decoded, with_statuses=True), f"{run}/outputs")
+    return part("status").select("partition", "offset", "status", "rejected")
 
 
 def frame_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,18 +192,16 @@ def drop_short_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_from_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _records(spark, data_dir).select("partition", "offset", key_event_time(F.col("key")).alias("ts"))
+    return with_key_time(_records(spark, data_dir)).select("partition", "offset", "ts")
 
 
 def event_time_from_key_seconds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _records(spark, data_dir).select(
-        "partition", "offset", key_event_time(F.col("key"), "second").alias("ts")
-    )
+    return with_key_time(_records(spark, data_dir), precision="second").select("partition", "offset", "ts")
 
 
 def fill_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own whole-second key time, else the greatest earlier one of the log partition."""
     staged = by_log_bucket(inputs.frames(spark, data_dir).select("partition", "offset", "key"))
-    staged = staged.withColumn("own_ts", key_event_time(F.col("key"), "second"))
+    staged = with_key_time(staged, out="own_ts", precision="second")
     filled = fill_event_time(staged, own="own_ts", out="ts").filter(F.col("ts").isNotNull())
     return filled.dropDuplicates(["partition", BUCKET, "offset"]).select("partition", "offset", "ts", "filled")

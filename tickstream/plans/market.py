@@ -29,8 +29,8 @@ def _frame_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_feed_outputs(spark: SparkSession, data_dir: str, run: str) -> dict[str, DataFrame]:
     """Run every output of the application under ``run``; return the written tables."""
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
-    sinks.quarantine(fl.rejected_of(decoded), f"{run}/quarantine")
-    caps = sinks.write_and_read(spark, fl.captures_of(decoded), f"{run}/captures")
+    part = sinks.write_split(spark, fl.split_rows(decoded), f"{run}/frames")
+    caps = part("capture").select(*fl.CAPTURE_COLUMNS)
     staged = by_log_bucket(caps)
     seconds = sinks.write_and_read(spark, window_feed(staged, "1 second", "1 second", ARRIVAL), f"{run}/windows_1s")
     minutes = sinks.write_and_read(spark, window_feed(staged, "1 minute", "1 minute", ARRIVAL), f"{run}/windows_1m")

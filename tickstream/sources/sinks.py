@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -57,3 +57,21 @@ def append_new_rows(
     if existing is not None:
         new = new.join(existing.select(*keys), keys, "left_anti")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def write_split(spark: SparkSession, df: DataFrame, path: str, by: str = "kind") -> Callable[[str], DataFrame]:
+    """Write ``df`` once, partitioned by ``by``, and return a reader of one part.
+
+    One job thus produces several outputs (e.g. captures and quarantine) from a
+    single pass over its input.  A part with no rows reads as an empty table.
+    """
+    df.write.mode("errorifexists").partitionBy(by).parquet(path)
+    schema = df.drop(by).schema
+
+    def part(value: str) -> DataFrame:
+        location = f"{path}/{by}={value}"
+        if read_if_exists(spark, location) is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(location)
+
+    return part
