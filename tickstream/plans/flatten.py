@@ -35,10 +35,12 @@ def decode_feed(frames: DataFrame, precision: str = "fraction", fill: bool = Fal
     return fo.classify_frames(staged)
 
 
-def captures_of(decoded: DataFrame) -> DataFrame:
-    """Capture rows of accepted frames, one per tick (copies of a record once)."""
+def captures_of(decoded: DataFrame, dedup: bool = True) -> DataFrame:
+    """Capture rows of accepted frames, one per tick (copies of a record once;
+    pass ``dedup=False`` when the input already holds one row per record)."""
     ticks = fo.accepted_ticks(decoded, ["partition", "offset", "ts"])
-    return ticks.withColumns(fo.capture_columns()).select(*CAPTURE_COLUMNS).distinct()
+    caps = ticks.withColumns(fo.capture_columns()).select(*CAPTURE_COLUMNS)
+    return caps.distinct() if dedup else caps
 
 
 def tick_rows_of(decoded: DataFrame) -> DataFrame:
@@ -48,11 +50,12 @@ def tick_rows_of(decoded: DataFrame) -> DataFrame:
     return ticks.withColumns(cols).select("partition", "offset", "tick_pos", "ts", *cols.keys()).distinct()
 
 
-def rejected_of(decoded: DataFrame) -> DataFrame:
+def rejected_of(decoded: DataFrame, dedup: bool = True) -> DataFrame:
     """Rejected records for quarantine: ``partition, offset, reason, key, value``."""
     bad = F.when(F.col("rejected"), F.array(F.struct(F.col("status").alias("reason"))))
     rows = decoded.select("partition", "offset", "key", "value", F.explode(bad).alias("_q"))
-    return rows.select("partition", "offset", F.col("_q.reason").alias("reason"), "key", "value").distinct()
+    out = rows.select("partition", "offset", F.col("_q.reason").alias("reason"), "key", "value")
+    return out.distinct() if dedup else out
 
 
 def statuses_of(decoded: DataFrame) -> DataFrame:
