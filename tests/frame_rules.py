@@ -124,3 +124,87 @@ def expected_statuses(pdf):
     for r in records(pdf).itertuples(index=False):
         out[(r.partition, r.offset)] = classify(r.key, r.value)[0]
     return out
+
+
+def frame_elements(value):
+    """(channel, ticks) as decode_frames reads them, or None without a channel."""
+    if value is None:
+        return None
+    p = payload(value)
+    if p is None:
+        return None
+    m = CHANNEL_RE.match(p)
+    if not m or not (-(2**31) <= int(m.group(1)) < 2**31):
+        return None
+    ch = int(m.group(1))
+    ticks = []
+    if ch == 1002 and len(p) > 50:
+        arr = parse_array(p)
+        if arr is not None and len(arr) >= 2 and arr[1] is None:
+            ticks = arr[2:]
+    return ch, ticks
+
+
+def tick_decodes(t):
+    if not (isinstance(t, list) and len(t) == 12):
+        return False
+    return all(is_int(x) if i in (0, 7, 10, 11) else isinstance(x, str) for i, x in enumerate(t))
+
+
+def expected_decoded_ticks(pdf):
+    """decode_ticks rows: (partition, offset, tick_pos, pair_id, last_price, is_frozen)."""
+    out = set()
+    for r in records(pdf).itertuples(index=False):
+        fe = frame_elements(r.value)
+        if fe is None or fe[0] != 1002:
+            continue
+        for pos, t in enumerate(fe[1]):
+            if tick_decodes(t):
+                price = float(t[1]) if is_decimal(t[1]) else None
+                out.add((r.partition, r.offset, pos, t[0], price, t[7] > 0))
+    return out
+
+
+def expected_minute_lists(pdf):
+    from collections import defaultdict
+
+    groups = defaultdict(list)
+    for r in records(pdf).itertuples(index=False):
+        status, ticks = classify(r.key, r.value)
+        if status != "ok":
+            continue
+        ts = key_time(r.key)
+        start = ts.replace(second=0, microsecond=0)
+        for pos, t in enumerate(ticks):
+            groups[(str(t[0]), start)].append(((r.partition, r.offset, pos), float(t[1])))
+    return {k: [p for _, p in sorted(v)] for k, v in groups.items()}
+
+
+def expected_reference_time_captures(pdf):
+    """Captures under whole-second key times with the partition-time fallback."""
+    out = set()
+    recs = records(pdf).sort_values(["partition", "offset"])
+    best = {}
+    for r in recs.itertuples(index=False):
+        own = key_time(r.key, "second")
+        prior = best.get(r.partition)
+        ts = own if own is not None else prior
+        if own is not None and (prior is None or own > prior):
+            best[r.partition] = own
+        if ts is None:
+            continue
+        status, ticks = classify(r.key, r.value, ts=ts)
+        if status != "ok":
+            continue
+        for pos, t in enumerate(ticks):
+            out.add((r.partition, r.offset, pos, str(t[0]), ts, float(t[1])))
+    return out
+
+
+def split_lines(body):
+    if body == "":
+        return []
+    lines = re.split(r"\r\n|\r|\n", body)
+    if body.endswith(("\r", "\n")):
+        lines = lines[:-1]
+    return lines
