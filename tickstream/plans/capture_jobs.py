@@ -12,6 +12,7 @@ from tickstream.operators.snapshots import snapshots_of_windows
 from tickstream.operators.windows import (
     collect_windows, greatest_time, is_closed, mark_late, window_feed,
 )
+from tickstream.operators.ordering import BUCKET
 from tickstream.plans import inputs
 from tickstream.session import run_folder
 from tickstream.sources import sinks
@@ -69,7 +70,9 @@ def drop_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each capture late or kept; late ones are also written to a side table."""
     run = run_folder(spark, "drop_late")
     marked = mark_late(inputs.capture_log_captures(spark, data_dir), "1 minute", "1 minute")
-    out = marked.select("partition", "offset", "ticker", "ts", "stream_time", "late")
+    out = marked.dropDuplicates(["partition", BUCKET, "offset"]).select(
+        "partition", "offset", "ticker", "ts", "stream_time", "late"
+    )
     written = sinks.write_and_read(spark, out, f"{run}/marked")
     sinks.write_table(written.filter("late"), f"{run}/late_captures")
     return written
@@ -105,7 +108,7 @@ def late_capture_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and window: late captures, and whether the window was emitted."""
     run = run_folder(spark, "late_capture_report")
     caps = inputs.capture_log_captures(spark, data_dir)
-    marked = mark_late(caps, "1 minute", "1 minute")
+    marked = mark_late(caps, "1 minute", "1 minute").dropDuplicates(["partition", BUCKET, "offset"])
     sinks.write_table(
         marked.filter("late").select("partition", "offset", "ticker", "ts", "window_start", "stream_time"),
         f"{run}/late_captures",

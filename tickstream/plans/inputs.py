@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import schemas
-from tickstream.operators.ordering import BUCKET, by_log_bucket
-from tickstream.session import table_path, use_utc
+from tickstream.operators.ordering import BUCKET, offset_bucket
+from tickstream.session import materialize, table_path, use_utc
 from tickstream.sources.logs import read_log, read_table
 from tickstream.sources.wire import decode_capture_log, decode_snapshot_log, decode_window_log
 
@@ -33,42 +33,46 @@ def sample_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_capture_log(spark: SparkSession, data_dir: str, bucketed: bool = True) -> DataFrame:
-    """Every capture-log record decoded, one row per record, with ``reason``.
+    """Every capture-log record decoded, with ``reason``.
 
-    With ``bucketed`` rows are partitioned by log bucket first, so the
-    de-duplication here and the running maxima and first-level list building
-    downstream share one exchange.
+    Without ``bucketed`` there is one row per record.  With it, copies of a
+    record are kept and the offset bucket is added instead: later steps keyed
+    on ``(partition, bucket)`` remove copies where they group anyway (a
+    running maximum is unchanged by copies, and list building collects a set).
     """
     raw = log(spark, data_dir, "capture_log")
     if bucketed:
-        raw = by_log_bucket(raw)
-        keys = ["partition", BUCKET, "offset"]
-    else:
-        keys = ["partition", "offset"]
-    return decode_capture_log(raw.dropDuplicates(keys))
+        return decode_capture_log(raw.withColumn(BUCKET, offset_bucket("offset")))
+    return decode_capture_log(raw.dropDuplicates(["partition", "offset"]))
 
 
 def capture_log_captures(spark: SparkSession, data_dir: str, bucketed: bool = True) -> DataFrame:
-    """Decodable capture records: ``partition, offset, ticker, ts, price`` (+ bucket)."""
+    """Decodable capture records: ``partition, offset, ticker, ts, price``.
+
+    With ``bucketed`` copies are kept (see :func:`decoded_capture_log`) and the
+    records are checkpointed, so that the running maximum and the rows it
+    annotates are read once.
+    """
     decoded = decoded_capture_log(spark, data_dir, bucketed)
     cols = ["partition", "offset", "ticker", "ts", "price"] + ([BUCKET] if bucketed else [])
-    return decoded.filter(F.col("reason").isNull()).select(*cols)
+    caps = decoded.filter(F.col("reason").isNull()).select(*cols)
+    return materialize(caps) if bucketed else caps
 
 
 def decoded_window_log(spark: SparkSession, data_dir: str, bucketed: bool = True) -> DataFrame:
+    """Every window-log record decoded, with ``reason`` (copies kept when ``bucketed``)."""
     raw = log(spark, data_dir, "window_log")
     if bucketed:
-        raw = by_log_bucket(raw)
-        keys = ["partition", BUCKET, "offset"]
-    else:
-        keys = ["partition", "offset"]
-    return decode_window_log(raw.dropDuplicates(keys))
+        return decode_window_log(raw.withColumn(BUCKET, offset_bucket("offset")))
+    return decode_window_log(raw.dropDuplicates(["partition", "offset"]))
 
 
 def window_records(spark: SparkSession, data_dir: str, bucketed: bool = True) -> DataFrame:
+    """Decodable window-log records, checkpointed by log bucket when ``bucketed``."""
     decoded = decoded_window_log(spark, data_dir, bucketed)
     cols = ["partition", "offset", "label", "snap_time", "window_start", "window_end", "ticker", "captures"]
-    return decoded.filter(F.col("reason").isNull()).select(*cols, *([BUCKET] if bucketed else []))
+    records = decoded.filter(F.col("reason").isNull()).select(*cols, *([BUCKET] if bucketed else []))
+    return materialize(records) if bucketed else records
 
 
 def decoded_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:

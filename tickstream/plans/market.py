@@ -16,7 +16,7 @@ from tickstream.operators.snapshots import snapshots_of_windows
 from tickstream.operators.windows import window_feed
 from tickstream.plans import flatten as fl
 from tickstream.plans import inputs
-from tickstream.session import run_folder
+from tickstream.session import materialize, run_folder
 from tickstream.sources import sinks
 
 ARRIVAL = ("offset", "tick_pos")
@@ -31,7 +31,7 @@ def market_feed_outputs(spark: SparkSession, data_dir: str, run: str) -> dict[st
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
     part = sinks.write_split(spark, fl.split_rows(decoded), f"{run}/frames")
     caps = part("capture").select(*fl.CAPTURE_COLUMNS)
-    staged = by_log_bucket(caps)
+    staged = materialize(by_log_bucket(caps))
     seconds = sinks.write_and_read(spark, window_feed(staged, "1 second", "1 second", ARRIVAL), f"{run}/windows_1s")
     minutes = sinks.write_and_read(spark, window_feed(staged, "1 minute", "1 minute", ARRIVAL), f"{run}/windows_1m")
     snaps = sinks.write_and_read(spark, snapshots_of_windows(minutes, "1 minute", "1 minute"), f"{run}/snapshots_1m")
@@ -45,7 +45,7 @@ def market_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_asset_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets and captures in each minute market snapshot built from the raw frames."""
-    caps = by_log_bucket(_frame_captures(spark, data_dir))
+    caps = materialize(by_log_bucket(_frame_captures(spark, data_dir)))
     snaps = snapshots_of_windows(window_feed(caps, "1 minute", "1 minute", ARRIVAL))
     lists = F.map_values("captures")
     return snaps.select(
@@ -59,14 +59,14 @@ def second_windows_from_frames_job(spark: SparkSession, data_dir: str) -> DataFr
     """Decode frames and collect one-second windows (grace 1 s); both written."""
     run = run_folder(spark, "second_windows_from_frames")
     caps = sinks.write_and_read(spark, _frame_captures(spark, data_dir), f"{run}/captures")
-    wins = window_feed(by_log_bucket(caps), "1 second", "1 second", ARRIVAL)
+    wins = window_feed(materialize(by_log_bucket(caps)), "1 second", "1 second", ARRIVAL)
     return sinks.write_and_read(spark, wins, f"{run}/windows_1s")
 
 
 def second_window_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second windows snapshotted with a one-minute snapshot window: one
     snapshot per second label."""
-    caps = by_log_bucket(_frame_captures(spark, data_dir))
+    caps = materialize(by_log_bucket(_frame_captures(spark, data_dir)))
     return snapshots_of_windows(window_feed(caps, "1 second", "1 second", ARRIVAL), "1 minute", "1 minute")
 
 

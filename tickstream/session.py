@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -21,9 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     driver can reach.  Only a local session without the setting gets a fresh
     folder of its own, which is then registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -47,3 +47,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Cuts the lineage, so that plans reading the same records twice (e.g. a
+    running maximum and the rows it annotates) scan them once, and keeps the
+    rows' partitioning, so that later steps keyed on it do not shuffle again.
+    A lost executor re-reads the checkpoint instead of recomputing upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
