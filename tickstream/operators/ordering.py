@@ -124,3 +124,14 @@ def ordered_collect(
     if flatten_lists:
         merged = F.flatten(merged)
     return level1.groupBy(*group).agg(merged.alias(out), *extra)
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` for which ``condition`` holds.
+
+    Evaluated by a generator instead of a filter: a filter on a decoded column
+    would be pushed below the projection that decodes it, and the decoding would
+    then run twice per row (once for the test, once for the output).
+    """
+    keep = F.when(condition, F.array(F.lit(True)))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")

@@ -12,7 +12,7 @@ from tickstream.operators.snapshots import snapshots_of_windows
 from tickstream.operators.windows import (
     collect_windows, greatest_time, is_closed, mark_late, window_feed,
 )
-from tickstream.operators.ordering import BUCKET
+from tickstream.operators.ordering import BUCKET, keep_where
 from tickstream.plans import inputs
 from tickstream.session import run_folder
 from tickstream.sources import sinks
@@ -26,10 +26,10 @@ def import_captures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "import_captures")
     decoded = inputs.decoded_capture_log(spark, data_dir, bucketed=False)
     sinks.quarantine(
-        decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value"),
+        keep_where(decoded, F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value"),
         f"{run}/quarantine",
     )
-    return decoded.filter(F.col("reason").isNull()).select(*CAPTURE_RECORD)
+    return keep_where(decoded, F.col("reason").isNull()).select(*CAPTURE_RECORD)
 
 
 def window_log_feed_job(spark: SparkSession, data_dir: str, width: str, grace: str) -> DataFrame:
@@ -37,7 +37,7 @@ def window_log_feed_job(spark: SparkSession, data_dir: str, width: str, grace: s
     run = run_folder(spark, "window_feed")
     decoded = inputs.decoded_capture_log(spark, data_dir)
     sinks.quarantine(
-        decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value"),
+        keep_where(decoded, F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value"),
         f"{run}/quarantine",
     )
     caps = inputs.capture_log_captures(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import schemas
-from tickstream.operators.ordering import BUCKET, offset_bucket
+from tickstream.operators.ordering import BUCKET, keep_where, offset_bucket
 from tickstream.session import materialize, table_path, use_utc
 from tickstream.sources.logs import read_log, read_table
 from tickstream.sources.wire import decode_capture_log, decode_snapshot_log, decode_window_log
@@ -55,7 +55,7 @@ def capture_log_captures(spark: SparkSession, data_dir: str, bucketed: bool = Tr
     """
     decoded = decoded_capture_log(spark, data_dir, bucketed)
     cols = ["partition", "offset", "ticker", "ts", "price"] + ([BUCKET] if bucketed else [])
-    caps = decoded.filter(F.col("reason").isNull()).select(*cols)
+    caps = keep_where(decoded, F.col("reason").isNull()).select(*cols)
     return materialize(caps) if bucketed else caps
 
 
@@ -71,7 +71,7 @@ def window_records(spark: SparkSession, data_dir: str, bucketed: bool = True) ->
     """Decodable window-log records, checkpointed by log bucket when ``bucketed``."""
     decoded = decoded_window_log(spark, data_dir, bucketed)
     cols = ["partition", "offset", "label", "snap_time", "window_start", "window_end", "ticker", "captures"]
-    records = decoded.filter(F.col("reason").isNull()).select(*cols, *([BUCKET] if bucketed else []))
+    records = keep_where(decoded, F.col("reason").isNull()).select(*cols, *([BUCKET] if bucketed else []))
     return materialize(records) if bucketed else records
 
 

@@ -49,13 +49,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    continue from the written table.
 
-    Cuts the lineage, so that plans reading the same records twice (e.g. a
-    running maximum and the rows it annotates) scan them once, and keeps the
-    rows' partitioning, so that later steps keyed on it do not shuffle again.
-    A lost executor re-reads the checkpoint instead of recomputing upstream.
+    Cuts the lineage, so that plans reading the same rows twice (e.g. a running
+    maximum and the rows it annotates) compute them once; a lost executor
+    re-reads the table instead of recomputing upstream.  One pass: unlike
+    ``DataFrame.checkpoint``, the rows are not computed a second time to be
+    saved.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/tickstream/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickstream import schemas
 from tickstream.functions.times import add_ms, floor_time, label_time, parse_duration_ms, window_label
+from tickstream.operators.ordering import keep_where
 from tickstream.plans import flatten as fl
 from tickstream.sources.wire import decode_capture_log, decode_window_log
 
@@ -65,7 +66,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 def log_captures_stream(log: DataFrame) -> DataFrame:
     """Decodable records of a capture-log stream."""
     decoded = decode_capture_log(log)
-    return decoded.filter(F.col("reason").isNull()).select("partition", "offset", "ticker", "ts", "price")
+    return keep_where(decoded, F.col("reason").isNull()).select("partition", "offset", "ticker", "ts", "price")
 
 
 def window_stream(captures: DataFrame, width: str, grace: str, order: tuple[str, ...] = ("offset",)) -> DataFrame:
@@ -119,7 +120,7 @@ def snapshot_stream(records: DataFrame, width: str = "1 minute", grace: str = "1
 
 def window_log_stream(log: DataFrame) -> DataFrame:
     decoded = decode_window_log(log)
-    return decoded.filter(F.col("reason").isNull()).select(
+    return keep_where(decoded, F.col("reason").isNull()).select(
         "partition", "offset", "label", "snap_time", "ticker", "captures"
     )
 
