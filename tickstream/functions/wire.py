@@ -84,7 +84,10 @@ def split_snapshot_key(key: Column) -> tuple[Column, Column]:
     long_enough = n > F.lit(8)
     label = F.when(long_enough, F.decode(F.substring(key, F.lit(1), n - F.lit(8)), "UTF-8"))
     tail = F.substring(key, n - F.lit(7), F.lit(8))
-    start_ms = F.when(long_enough, F.conv(F.hex(tail), 16, -10).cast("bigint"))
+    ms = F.conv(F.hex(tail), 16, -10).try_cast("bigint")
+    # Eight bytes that are not a plausible epoch-ms value (e.g. a key without
+    # them, whose tail is label text) give null rather than an overflow.
+    start_ms = F.when(long_enough & (F.abs(ms) < F.lit(int(_MAX_MS))), ms)
     return label, start_ms
 
 
