@@ -179,7 +179,8 @@ def _fill_partition(key, batches, state: GroupState):
     if pdf.empty:
         return
     own = pdf["own_ts"]
-    prior = own.cummax().shift(1)
+    # cummax leaves gaps where the own time is missing; carry the maximum over them.
+    prior = own.cummax().ffill().shift(1)
     if max_ts is not None:
         prior = prior.fillna(pd.Timestamp(max_ts)).clip(lower=pd.Timestamp(max_ts))
     ts = own.where(own.notna(), prior)
