@@ -40,6 +40,17 @@ _STR = r'"(?:[^"\\]|\\.)*"'
 TICK_TYPE_PATTERN = (
     r"^\[" + ",".join([_INT] + [_STR] * 6 + [_INT] + [_STR] * 2 + [_INT, _INT]) + r"\]$"
 )
+# Fast path: a compact ticker payload whose strings hold no quotes, escapes,
+# brackets, commas or control characters and whose last prices are plain
+# decimals.  A payload matching it is a valid JSON array of well-typed ticks, so
+# its ticks can be cut out by text instead of parsed; any other payload takes
+# the general JSON path.  The text after the closing bracket is ignored.
+_SIMPLE = r'"[^"\\\[\],\x00-\x1f]*"'
+_PLAIN_DECIMAL = r'"-?[0-9]{1,30}(?:\.[0-9]{1,30})?"'
+_FAST_TICK = r"\[" + ",".join([_INT, _PLAIN_DECIMAL] + [_SIMPLE] * 5 + [_INT] + [_SIMPLE] * 2 + [_INT, _INT]) + r"\]"
+FAST_TICKER_PATTERN = r"^\[1002,null(?:," + _FAST_TICK + r")*\]"
+# One tick of a fast-path payload: the innermost bracketed groups.
+FAST_TICK_TEXT = r"\[[^\[\]]*\]"
 # A finite decimal number as text (surrounding white space allowed).
 DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 # The channel: an integer right after the payload's first bracket, then , or ].
@@ -82,6 +93,12 @@ def split_tick(tick: Column) -> Column:
     return F.from_json(tick, "array<string>")
 
 
+def fast_ticks(payload_col: Column) -> Column:
+    """Ticks of a fast-path payload, each as its twelve element texts."""
+    texts = F.regexp_extract_all(payload_col, F.lit(FAST_TICK_TEXT), 0)
+    return F.transform(texts, lambda t: F.split(F.regexp_replace(t, r'[\["\]]', ""), ","))
+
+
 def tick_has_length(tick: Column) -> Column:
     return F.coalesce(F.size(split_tick(tick)) == 12, F.lit(False))
 

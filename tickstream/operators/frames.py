@@ -138,19 +138,35 @@ def classify_frames(
 
     Each parse runs once per frame or tick: the payload, its elements and the
     split ticks are materialized as columns before the checks read them.
+    Compact, plainly typed ticker payloads (nearly all of a feed) match one
+    regular expression that proves them well-formed; their ticks are cut out
+    by text, and only the other payloads are parsed as JSON.
     """
     v = F.col(value)
     staged = frames.withColumn("payload", ff.payload(v))
+    staged = staged.withColumn("_fast", F.coalesce(F.col("payload").rlike(ff.FAST_TICKER_PATTERN), F.lit(False)))
+    fast = F.col("_fast")
     staged = staged.withColumns(
-        {"channel": ff.channel(F.col("payload")), "_elements": ff.elements(F.col("payload"))}
+        {
+            "channel": ff.channel(F.col("payload")),
+            "_elements": F.when(~fast, ff.elements(F.col("payload"))),
+        }
+    )
+    staged = staged.withColumn("_tick_texts", F.when(~fast, ff.tick_texts(F.col("_elements"))))
+    staged = staged.withColumn(
+        "ticks",
+        F.when(fast, ff.fast_ticks(F.col("payload"))).otherwise(F.transform("_tick_texts", ff.split_tick)),
     )
-    staged = staged.withColumn("_tick_texts", ff.tick_texts(F.col("_elements")))
-    staged = staged.withColumn("ticks", F.transform("_tick_texts", ff.split_tick))
+
+    def slow_check(check: Column) -> Column:
+        # Fast-path payloads are well-formed by their pattern.
+        return F.when(fast, F.lit(False)).otherwise(check)
+
     staged = staged.withColumns(
         {
-            "_bad_length": F.exists("ticks", lambda p: F.coalesce(F.size(p) != 12, F.lit(True))),
-            "_bad_type": F.exists("_tick_texts", lambda t: ~ff.tick_has_types(t)),
-            "_bad_price": F.exists("ticks", lambda p: ~ff.is_decimal_text(F.get(p, 1))),
+            "_bad_length": slow_check(F.exists("ticks", lambda p: F.coalesce(F.size(p) != 12, F.lit(True)))),
+            "_bad_type": slow_check(F.exists("_tick_texts", lambda t: ~ff.tick_has_types(t))),
+            "_bad_price": slow_check(F.exists("ticks", lambda p: ~ff.is_decimal_text(F.get(p, 1)))),
         }
     )
     el = F.col("_elements")
@@ -163,8 +179,8 @@ def classify_frames(
         .when(F.col("channel").isNull(), "bad_channel")
         .when(F.col("channel") != F.lit(ff.TICKER_CHANNEL), "other_channel")
         .when(F.length("payload") <= F.lit(limit), "short_payload")
-        .when(el.isNull(), "bad_json")
-        .when((F.size(el) < 2) | F.get(el, 1).isNotNull(), "second_not_null")
+        .when(~fast & el.isNull(), "bad_json")
+        .when(~fast & ((F.size(el) < 2) | F.get(el, 1).isNotNull()), "second_not_null")
         .when(F.col("_bad_length"), "tick_length")
         .when(F.col("_bad_type"), "tick_type")
         .when(F.col("_bad_price"), "bad_price")
@@ -174,7 +190,7 @@ def classify_frames(
     return (
         staged.withColumn("status", status)
         .withColumn("rejected", F.col("status").isin(*REJECTED))
-        .drop("_elements", "_tick_texts", "_bad_length", "_bad_type", "_bad_price")
+        .drop("_fast", "_elements", "_tick_texts", "_bad_length", "_bad_type", "_bad_price")
     )
 
 
