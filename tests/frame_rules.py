@@ -180,7 +180,7 @@ def expected_minute_lists(pdf):
     return {k: [p for _, p in sorted(v)] for k, v in groups.items()}
 
 
-def expected_reference_time_captures(pdf):
+def expected_whole_second_captures(pdf):
     """Captures under whole-second key times with the partition-time fallback."""
     out = set()
     recs = records(pdf).sort_values(["partition", "offset"])

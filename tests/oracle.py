@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the raw tables and compare with Spark results."""
+"""Run SQL statements of expected results in DuckDB over the raw tables and compare with Spark results."""
 
 from __future__ import annotations
 

@@ -39,11 +39,11 @@ def test_minute_price_lists(spark, odd, raw_odd):
     assert got == R.expected_minute_lists(raw_odd)
 
 
-def test_reference_time(spark, odd, raw_odd):
-    rows = frame_jobs.flatten_feed_reference_time_job(spark, odd).collect()
+def test_whole_second_times(spark, odd, raw_odd):
+    rows = frame_jobs.flatten_feed_whole_seconds_job(spark, odd).collect()
     got = {(r.partition, r.offset, r.tick_pos, r.ticker, _naive(r.ts), r.price) for r in rows}
     assert len(rows) == len(got)
-    assert got == R.expected_reference_time_captures(raw_odd)
+    assert got == R.expected_whole_second_captures(raw_odd)
 
 
 def test_read_frame_log(spark, odd):

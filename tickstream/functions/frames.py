@@ -123,8 +123,6 @@ def decimal_or_null(text: Column) -> Column:
     return F.when(is_decimal_text(text), text.try_cast("double"))
 
 
-def tick_price_ok(tick: Column) -> Column:
-    return is_decimal_text(F.get(split_tick(tick), 1))
 
 
 def tick_decodes(tick: Column) -> Column:

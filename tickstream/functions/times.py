@@ -53,7 +53,7 @@ def key_event_time(key: Column, precision: str = "fraction") -> Column:
 
     ``precision="fraction"`` accepts 3 to 6 fraction digits and keeps them all.
     ``precision="second"`` accepts exactly three digits and cuts the time to the
-    whole second, as the original feed's partition-time rule did.  A first match
+    whole second, the precision of the partition-time fallback.  A first match
     that is not a valid date-time gives null.  On large tables prefer
     :func:`with_key_time`, which runs the pattern once per row.
     """
@@ -94,9 +94,6 @@ def add_ms(ts: Column, ms: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + ms_col.cast("bigint") * F.lit(1000))
 
 
-def to_epoch_ms(ts: Column) -> Column:
-    """Whole epoch milliseconds of ``ts``; sub-millisecond digits are cut."""
-    return F.unix_millis(ts)
 
 
 def parse_duration_ms(text: str | int) -> int:

@@ -117,9 +117,6 @@ def decode_ticks(ticks: DataFrame, tick: str = "tick", numeric: bool = True) ->
     return good.withColumns({k: cols[k] for k in ordered}).drop("_parts")
 
 
-def frame_event_time(frames: DataFrame, precision: str = "fraction", key: str = "key") -> DataFrame:
-    """Add ``ts``: the frame's event time from its key (see ``with_key_time``)."""
-    return with_key_time(frames, key=key, precision=precision)
 
 
 def classify_frames(

@@ -58,9 +58,6 @@ def rejected_of(decoded: DataFrame, dedup: bool = True) -> DataFrame:
     return out.distinct() if dedup else out
 
 
-def statuses_of(decoded: DataFrame) -> DataFrame:
-    """One row per record: ``partition, offset, status, rejected``."""
-    return decoded.select("partition", "offset", "status", "rejected").distinct()
 
 
 def split_rows(

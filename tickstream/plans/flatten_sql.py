@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw
+"""SQL statements (DuckDB dialect) of what some jobs return, over the raw
 tables registered as views under their own names.  Tests compare the jobs with
 these statements."""
 

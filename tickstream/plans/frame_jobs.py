@@ -39,7 +39,7 @@ def flatten_feed_job(spark: SparkSession, data_dir: str, precision: str = "fract
     return part("capture").select(*fl.CAPTURE_COLUMNS)
 
 
-def flatten_feed_reference_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_feed_whole_seconds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode with whole-second key times and the partition-time fallback."""
     return flatten_feed_job(spark, data_dir, precision="second", fill=True)
 
@@ -81,7 +81,8 @@ def frozen_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_price_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices each ticker printed in each minute, in arrival order, from raw frames."""
-    caps = by_log_bucket(fl.captures_of(fl.decode_feed(inputs.frames(spark, data_dir))))
+    # Copies of a record are removed by the list building itself (a set per chunk).
+    caps = fl.captures_of(fl.decode_feed(inputs.frames(spark, data_dir)), dedup=False)
     wins = ordered_collect(assign_windows(caps, 60_000), ["ticker", "window_start"], ["offset", "tick_pos"], ["price"], "prices")
     return wins.select("window_start", "ticker", "prices", F.size("prices").cast("bigint").alias("n_prices"))
 

@@ -30,8 +30,10 @@ def market_feed_outputs(spark: SparkSession, data_dir: str, run: str) -> dict[st
     """Run every output of the application under ``run``; return the written tables."""
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
     part = sinks.write_split(spark, fl.split_rows(decoded), f"{run}/frames")
+    # The captures are a written table already: both reads of them by the
+    # running maximum are plain scans.
     caps = part("capture").select(*fl.CAPTURE_COLUMNS)
-    staged = materialize(by_log_bucket(caps))
+    staged = by_log_bucket(caps)
     seconds = sinks.write_and_read(spark, window_feed(staged, "1 second", "1 second", ARRIVAL), f"{run}/windows_1s")
     minutes = sinks.write_and_read(spark, window_feed(staged, "1 minute", "1 minute", ARRIVAL), f"{run}/windows_1m")
     snaps = sinks.write_and_read(spark, snapshots_of_windows(minutes, "1 minute", "1 minute"), f"{run}/snapshots_1m")

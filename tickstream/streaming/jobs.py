@@ -21,6 +21,7 @@ from tickstream.session import run_folder
 from tickstream.sources.logs import read_log_stream
 from tickstream.streaming import stages as st
 from tickstream.streaming.replay import replay_log
+from tickstream.sources.wire import decode_capture_log, decode_window_log
 
 SLICES = 4
 WINDOW_SCHEMA = (
@@ -71,9 +72,14 @@ def flatten_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_once(spark: SparkSession, run: str) -> None:
-    caps = st.log_captures_stream(_source(spark, f"{run}/landing"))
+    src = _source(spark, f"{run}/landing")
+    caps = st.log_captures_stream(src)
     wins = st.window_stream(caps, "1 minute", "1 minute")
-    _finish([st._sink(wins, f"{run}/windows", f"{run}/checkpoints/windows", True)])
+    bad = st.log_quarantine_stream(decode_capture_log(src))
+    _finish([
+        st._sink(wins, f"{run}/windows", f"{run}/checkpoints/windows", True),
+        st._sink(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
+    ])
 
 
 def window_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +104,13 @@ def snapshot_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market snapshots of the window log as a stream."""
     run = run_folder(spark, "snapshot_feed_stream")
     _land(spark, data_dir, "window_log", f"{run}/landing")
-    records = st.window_log_stream(_source(spark, f"{run}/landing"))
-    snaps = st.snapshot_stream(records, "1 minute", "1 minute")
-    _finish([st._sink(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True)])
+    src = _source(spark, f"{run}/landing")
+    snaps = st.snapshot_stream(st.window_log_stream(src), "1 minute", "1 minute")
+    bad = st.log_quarantine_stream(decode_window_log(src))
+    _finish([
+        st._sink(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True),
+        st._sink(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
+    ])
     return spark.read.parquet(f"{run}/snapshots")
 
 

@@ -63,6 +63,11 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def log_quarantine_stream(decoded: DataFrame) -> DataFrame:
+    """Rejected records of a decoded log stream, with their reason."""
+    return keep_where(decoded, F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
+
+
 def log_captures_stream(log: DataFrame) -> DataFrame:
     """Decodable records of a capture-log stream."""
     decoded = decode_capture_log(log)
