@@ -198,3 +198,31 @@ def test_idempotent_append(spark):
     more = rows.withColumn("offset", F.col("offset") + 10)
     sinks.append_new_rows(spark, more.unionByName(rows), path, keys)
     assert spark.read.parquet(path).count() == 4
+
+
+def test_fail_fast_names_the_record(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from tickstream.plans.flatten import captures_of, validate_frames
+
+    # A frame made up for the test, with a price that is not a number.
+    bad = '[1002,null,[125,"abc","0.11","0.09","0.01","10.5","99.5",0,"0.12","0.08",0,0]]'
+    frames = spark.createDataFrame(
+        [(3, 17, "2021-02-20T17:30:43.182 UTC", bad)], "partition int, offset bigint, key string, value string"
+    )
+    with pytest.raises(PySparkException, match="partition 3, offset 17"):
+        captures_of(validate_frames(frames, on_error="fail")).collect()
+    assert captures_of(validate_frames(frames)).count() == 0
+
+
+def test_summarize_snapshots(spark):
+    from tickstream.operators.snapshots import summarize_snapshots
+
+    caps = [(T0, 1.0), (T0, 2.0)]
+    snaps = spark.createDataFrame(
+        [("L1", {"a": caps, "b": caps[:1]}), ("L2", {})],
+        "label string, captures map<string,array<struct<ts:timestamp,price:double>>>",
+    )
+    got = {r.label: (r.n_assets, r.n_captures) for r in summarize_snapshots(snaps).collect()}
+    assert got == {"L1": (2, 3), "L2": (0, 0)}

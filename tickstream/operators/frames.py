@@ -231,3 +231,11 @@ def to_captures(ticks: DataFrame) -> DataFrame:
     return ticks.filter(F.col("ts").isNotNull() & F.col("last_price").isNotNull()).withColumns(
         {"ticker": F.col("pair_id").cast("string"), "price": F.col("last_price")}
     )
+
+
+def stamp_frames(frames: DataFrame, received_at: str = "log_time") -> DataFrame:
+    """Key each frame by its receive time as text, ``yyyy-MM-ddTHH:mm:ss.SSS UTC``
+    (milliseconds cut), the form that :func:`with_key_time` reads back."""
+    from tickstream.functions.times import format_key_time
+
+    return frames.withColumn("key", format_key_time(F.col(received_at)))

@@ -93,3 +93,12 @@ def snapshots_of_windows(
     newest = staged.agg(F.max("snap_time")).scalar()
     closed = staged.filter(add_ms(F.col("snap_window_start"), width_ms + grace_ms) <= newest)
     return build_snapshots(closed, ("label", "snap_time", "snap_window_start")).drop("n_assets")
+
+
+def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Assets and captures in each snapshot of a snapshot table."""
+    return snapshots.select(
+        "*",
+        F.size("captures").alias("n_assets"),
+        F.aggregate(F.map_values("captures"), F.lit(0).cast("bigint"), lambda acc, l: acc + F.size(l)).alias("n_captures"),
+    )

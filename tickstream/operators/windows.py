@@ -105,3 +105,22 @@ def window_feed(
         window_label(F.col("window_end")).alias("label"),
         "window_start", "window_end", "ticker", "captures", "last_ts",
     )
+
+
+def drop_late(
+    captures: DataFrame, width: int | str = "1 minute", grace: int | str = "1 minute",
+    width_buckets: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Captures that are not late (see :func:`mark_late`)."""
+    return mark_late(captures, width, grace, width_buckets=width_buckets).filter(~F.col("late"))
+
+
+def closed_windows(
+    captures: DataFrame, width: int | str = "1 minute", grace: int | str = "1 minute"
+) -> DataFrame:
+    """One row per ticker and window holding a capture, with ``closed``: whether
+    the window end plus grace has been reached by the greatest event time of the
+    input.  Only closed windows are final."""
+    grace_ms = parse_duration_ms(grace)
+    wins = assign_windows(captures, width).select("ticker", "window_start", "window_end").distinct()
+    return wins.withColumn("closed", is_closed(F.col("window_end"), grace_ms, greatest_time(captures)))

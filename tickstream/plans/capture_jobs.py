@@ -10,7 +10,7 @@ from tickstream.operators import sampling as so
 from tickstream.operators.event_time import assign_windows
 from tickstream.operators.snapshots import snapshots_of_windows
 from tickstream.operators.windows import (
-    collect_windows, greatest_time, is_closed, mark_late, window_feed,
+    closed_windows, collect_windows, greatest_time, is_closed, mark_late, window_feed,
 )
 from tickstream.operators.ordering import BUCKET, keep_where
 from tickstream.plans import inputs
@@ -79,9 +79,7 @@ def drop_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    caps = inputs.capture_log_captures(spark, data_dir, bucketed=False)
-    wins = assign_windows(caps, "1 minute").select("ticker", "window_start", "window_end").distinct()
-    return wins.withColumn("closed", is_closed(F.col("window_end"), 60_000, greatest_time(caps)))
+    return closed_windows(inputs.capture_log_captures(spark, data_dir, bucketed=False), "1 minute", "1 minute")
 
 
 def collect_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,13 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 def recording_rows(decoded_lines: DataFrame) -> DataFrame:
     """Captures and rejected lines of recorded files, split by ``kind``."""
     return split_rows(decoded_lines, keys=("file_name", "line_no"), texts=("value",))
+
+
+def validate_frames(frames: DataFrame, on_error: str = "quarantine", precision: str = "fraction") -> DataFrame:
+    """Validate frames (see :func:`decode_feed`).  ``on_error="quarantine"``
+    keeps rejected frames with their status for a quarantine table;
+    ``on_error="fail"`` stops the job at the first rejected frame."""
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    decoded = decode_feed(frames, precision)
+    return fail_on_rejected(decoded) if on_error == "fail" else decoded

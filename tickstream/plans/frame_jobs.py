@@ -123,9 +123,7 @@ def flatten_recordings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every frame by its receive (log) time in the feed's key format."""
-    return _records(spark, data_dir).select(
-        "partition", "offset", format_key_time(F.col("log_time")).alias("key"), "value"
-    )
+    return fo.stamp_frames(_records(spark, data_dir)).select("partition", "offset", "key", "value")
 
 
 def extract_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:

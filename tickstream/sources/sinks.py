@@ -18,6 +18,28 @@ def write_table(
     writer.parquet(path)
 
 
+def write_log(
+    df: DataFrame, path: str, checkpoint: str | None = None, partition_by: Sequence[str] = (),
+    available_now: bool = False,
+):
+    """Append a stage's output to a table: a batch append, or for a streaming
+    DataFrame an append-mode file sink with its checkpoint (returns the query)."""
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming write needs a checkpoint location")
+        writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start(path)
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return None
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` and return the written table; this also cuts the lineage."""
     write_table(df, path, partition_by)

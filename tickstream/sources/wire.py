@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import wire as fw
+from tickstream.operators.ordering import keep_where
 from tickstream.functions.times import add_ms, label_time, window_label
 
 MINUTE_MS = 60_000
@@ -161,3 +162,25 @@ def export_snapshots(snapshots: DataFrame) -> DataFrame:
         {"key": fw.snapshot_key(F.col("label"), F.col("snap_window_start")), "value": value}
     )
 
+
+
+def import_captures(log: DataFrame) -> DataFrame:
+    """Decodable records of a capture log: ``partition, offset, ticker, ts, price``."""
+    decoded = decode_capture_log(log)
+    return keep_where(decoded, F.col("reason").isNull()).select("partition", "offset", "ticker", "ts", "price")
+
+
+def import_windows(log: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
+    """Decodable records of a window log, bounds restored from the label."""
+    decoded = decode_window_log(log, width_ms)
+    return keep_where(decoded, F.col("reason").isNull()).select(
+        "partition", "offset", "label", "window_start", "window_end", "ticker", "captures"
+    )
+
+
+def import_snapshots(log: DataFrame) -> DataFrame:
+    """Decodable records of a snapshot log, the binary key split into label and start."""
+    decoded = decode_snapshot_log(log)
+    return keep_where(decoded, F.col("reason").isNull()).select(
+        "partition", "offset", "label", "snap_time", "snap_window_start", "captures"
+    )
