@@ -35,7 +35,11 @@ def flatten_feed_job(spark: SparkSession, data_dir: str, precision: str = "fract
     """Decode the frame log into the capture table; rejected frames go to quarantine."""
     run = run_folder(spark, "flatten_feed")
     decoded = fl.decode_feed(inputs.frames(spark, data_dir), precision, fill)
-    part = sinks.write_split(spark, fl.split_rows(decoded), f"{run}/outputs")
+    # With the fallback the frames are already partitioned by log bucket;
+    # keeping the bucket in the rows lets the de-duplication reuse that.
+    keys = ("partition", "offset", "ts", BUCKET) if fill else ("partition", "offset", "ts")
+    rows = fl.split_rows(decoded, keys=keys)
+    part = sinks.write_split(spark, rows.drop(BUCKET) if fill else rows, f"{run}/outputs")
     return part("capture").select(*fl.CAPTURE_COLUMNS)
 
 
