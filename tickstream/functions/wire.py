@@ -38,12 +38,36 @@ def wire_capture(item: Column) -> Column:
     )
 
 
+def convert_captures(items: Column) -> Column:
+    """A wire list to a capture list, element by element: an invalid element
+    becomes null.  Each text is cast once."""
+    nums = F.transform(
+        items,
+        lambda c: F.struct(
+            c["timeStamp"].try_cast("double").alias("t"), c["value"].try_cast("double").alias("v")
+        ),
+    )
+
+    def capture(n: Column) -> Column:
+        t, v = n["t"], n["v"]
+        ok_t = ~F.isnan(t) & (F.abs(t) < F.lit(_MAX_MS)) & (t == F.floor(t))
+        ok_v = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+        return F.when(
+            ok_t & ok_v, F.struct(F.timestamp_millis(t.cast("bigint")).alias("ts"), v.alias("price"))
+        )
+
+    return F.transform(nums, capture)
+
+
+def all_present(converted: Column) -> Column:
+    """True when a converted list exists and none of its elements is null."""
+    return converted.isNotNull() & F.forall(converted, lambda c: c.isNotNull())
+
+
 def wire_captures(items: Column) -> Column:
     """A wire list to a capture list; null when the list or any element is invalid."""
-    converted = F.transform(items, wire_capture)
-    return F.when(
-        items.isNotNull() & F.forall(converted, lambda c: c.isNotNull()), converted
-    )
+    converted = convert_captures(items)
+    return F.when(all_present(converted), converted)
 
 
 def parse_capture(value: Column) -> Column:
@@ -58,13 +82,20 @@ def parse_snapshot(value: Column) -> Column:
     return F.from_json(value, schemas.WIRE_SNAPSHOT)
 
 
+def convert_snapshot_map(parsed: Column) -> Column:
+    """The ticker-to-captures map of a parsed snapshot, lists converted element
+    by element (see :func:`convert_captures`)."""
+    return F.transform_values(parsed["capture"], lambda k, v: convert_captures(v))
+
+
+def map_all_present(converted: Column) -> Column:
+    return converted.isNotNull() & F.forall(F.map_values(converted), all_present)
+
+
 def snapshot_map(parsed: Column) -> Column:
     """The ticker-to-captures map of a parsed snapshot; null when any list is invalid."""
-    m = parsed["capture"]
-    converted = F.transform_values(m, lambda k, v: wire_captures(v))
-    return F.when(
-        m.isNotNull() & F.forall(F.map_values(converted), lambda l: l.isNotNull()), converted
-    )
+    converted = convert_snapshot_map(parsed)
+    return F.when(map_all_present(converted), converted)
 
 
 def capture_to_wire(c: Column) -> Column:

@@ -35,12 +35,8 @@ def import_captures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_log_feed_job(spark: SparkSession, data_dir: str, width: str, grace: str) -> DataFrame:
     """Closed per-ticker windows of the capture log, written with a quarantine."""
     run = run_folder(spark, "window_feed")
-    decoded = inputs.decoded_capture_log(spark, data_dir)
-    sinks.quarantine(
-        keep_where(decoded, F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value"),
-        f"{run}/quarantine",
-    )
-    caps = inputs.capture_log_captures(spark, data_dir)
+    caps, rejected = inputs.capture_log_split(spark, data_dir)
+    sinks.quarantine(rejected, f"{run}/quarantine")
     return sinks.write_and_read(spark, window_feed(caps, width, grace), f"{run}/windows")
 
 

@@ -78,3 +78,28 @@ def window_records(spark: SparkSession, data_dir: str, bucketed: bool = True) ->
 def decoded_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = log(spark, data_dir, "snapshot_log").dropDuplicates(["partition", "offset"])
     return decode_snapshot_log(raw)
+
+
+def _split(decoded: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Decode once: write the decoded records, then read the good ones and the
+    rejected ones (with their reason) from the written table."""
+    bad = F.col("reason").isNotNull()
+    # Raw key and value are kept for rejected records only.
+    stored = materialize(
+        decoded.select(*cols, F.when(bad, F.col("key")).alias("key"), F.when(bad, F.col("value")).alias("value"), "reason")
+    )
+    good = keep_where(stored, F.col("reason").isNull()).select(*cols)
+    bad = keep_where(stored, F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
+    return good, bad
+
+
+def capture_log_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(captures with their log bucket, rejected records) from one decode."""
+    cols = ["partition", "offset", "ticker", "ts", "price", BUCKET]
+    return _split(decoded_capture_log(spark, data_dir, bucketed=True), cols)
+
+
+def window_log_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(window records with their log bucket, rejected records) from one decode."""
+    cols = ["partition", "offset", "label", "snap_time", "window_start", "window_end", "ticker", "captures", BUCKET]
+    return _split(decoded_window_log(spark, data_dir, bucketed=True), cols)

@@ -26,8 +26,11 @@ def decode_capture_log(log: DataFrame) -> DataFrame:
     """
     parsed = fw.parse_capture(F.col("value"))
     staged = log.withColumn("_c", parsed)
-    ms = fw.whole_ms(F.col("_c.timeStamp"))
-    price = fw.finite_number(F.col("_c.value"))
+    staged = staged.withColumns(
+        {"_ms": fw.whole_ms(F.col("_c.timeStamp")), "_price": fw.finite_number(F.col("_c.value"))}
+    )
+    ms = F.col("_ms")
+    price = F.col("_price")
     reason = (
         F.when(F.col("key").isNull(), "null_key")
         .when(F.col("value").isNull(), "null_value")
@@ -54,14 +57,18 @@ def decode_window_log(log: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
     """
     parsed = fw.parse_window(F.col("value"))
     staged = log.withColumn("_w", parsed).withColumn("_t", label_time(F.col("key")))
-    caps = fw.wire_captures(F.col("_w.captureWindow.captures"))
+    # Materialized once: the reason and the output both read the converted list.
+    staged = staged.withColumn("_converted", fw.convert_captures(F.col("_w.captureWindow.captures")))
     reason = (
         F.when(F.col("_t").isNull(), "bad_label")
         .when(F.col("value").isNull(), "null_value")
         .when(F.col("_w").isNull(), "bad_json")
         .when(F.col("_w.ticker").isNull(), "no_ticker")
-        .when(caps.isNull(), "bad_captures")
+        .when(~fw.all_present(F.col("_converted")), "bad_captures")
     )
+    staged = staged.withColumn("_reason", reason)
+    caps = F.when(F.col("_reason").isNull(), F.col("_converted"))
+    reason = F.col("_reason")
     return staged.select(
         *[c for c in log.columns],
         F.col("key").alias("label"),
@@ -86,14 +93,17 @@ def decode_snapshot_log(log: DataFrame) -> DataFrame:
     staged = log.withColumns(
         {"_label": label, "_start": start_ms, "_s": fw.parse_snapshot(F.col("value"))}
     ).withColumn("_t", label_time(F.col("_label")))
-    caps = fw.snapshot_map(F.col("_s"))
+    staged = staged.withColumn("_converted", fw.convert_snapshot_map(F.col("_s")))
     reason = (
         F.when(F.col("_label").isNull(), "short_key")
         .when(F.col("_t").isNull(), "bad_label")
         .when(F.col("value").isNull(), "null_value")
         .when(F.col("_s").isNull() | F.col("_s.capture").isNull(), "bad_json")
-        .when(caps.isNull(), "bad_captures")
+        .when(~fw.map_all_present(F.col("_converted")), "bad_captures")
     )
+    staged = staged.withColumn("_reason", reason)
+    caps = F.when(F.col("_reason").isNull(), F.col("_converted"))
+    reason = F.col("_reason")
     return staged.select(
         *[c for c in log.columns],
         F.col("_label").alias("label"),
