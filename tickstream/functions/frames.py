@@ -93,10 +93,11 @@ def split_tick(tick: Column) -> Column:
     return F.from_json(tick, "array<string>")
 
 
-def fast_ticks(payload_col: Column) -> Column:
-    """Ticks of a fast-path payload, each as its twelve element texts."""
-    texts = F.regexp_extract_all(payload_col, F.lit(FAST_TICK_TEXT), 0)
-    return F.transform(texts, lambda t: F.split(F.regexp_replace(t, r'[\["\]]', ""), ","))
+def split_fast_tick(tick: Column) -> Column:
+    """The twelve element texts of a fast-path tick: its strings hold no
+    brackets, quotes or commas, so removing those and splitting at commas is
+    exact."""
+    return F.split(F.regexp_replace(tick, r'[\["\]]', ""), ",")
 
 
 def tick_has_length(tick: Column) -> Column:

@@ -125,9 +125,9 @@ def classify_frames(
     event_time: Column | None = None,
     value: str = "value",
 ) -> DataFrame:
-    """Validate every frame: add ``payload``, ``channel``, ``ticks`` (each tick's
-    elements as text), ``status`` (the first of :data:`STATUSES` that applies)
-    and ``rejected``.
+    """Validate every frame: add ``payload``, ``channel``, ``tick_texts`` (each
+    tick's text), ``_fast`` (the payload took the fast path), ``status`` (the
+    first of :data:`STATUSES` that applies) and ``rejected``.
 
     ``event_time`` is the column holding each frame's event time (``ts`` when
     not given); pass a non-null literal to validate frames that carry no time,
@@ -149,21 +149,24 @@ def classify_frames(
             "_elements": F.when(~fast, ff.elements(F.col("payload"))),
         }
     )
-    staged = staged.withColumn("_tick_texts", F.when(~fast, ff.tick_texts(F.col("_elements"))))
     staged = staged.withColumn(
-        "ticks",
-        F.when(fast, ff.fast_ticks(F.col("payload"))).otherwise(F.transform("_tick_texts", ff.split_tick)),
+        "tick_texts",
+        F.when(fast, F.regexp_extract_all(F.col("payload"), F.lit(ff.FAST_TICK_TEXT), 0)).otherwise(
+            ff.tick_texts(F.col("_elements"))
+        ),
     )
+    # Only payloads off the fast path are parsed tick by tick and checked here;
+    # the fast path's pattern already proves length, types and prices.
+    staged = staged.withColumn("_parsed", F.when(~fast, F.transform("tick_texts", ff.split_tick)))
 
     def slow_check(check: Column) -> Column:
-        # Fast-path payloads are well-formed by their pattern.
         return F.when(fast, F.lit(False)).otherwise(check)
 
     staged = staged.withColumns(
         {
-            "_bad_length": slow_check(F.exists("ticks", lambda p: F.coalesce(F.size(p) != 12, F.lit(True)))),
-            "_bad_type": slow_check(F.exists("_tick_texts", lambda t: ~ff.tick_has_types(t))),
-            "_bad_price": slow_check(F.exists("ticks", lambda p: ~ff.is_decimal_text(F.get(p, 1)))),
+            "_bad_length": slow_check(F.exists("_parsed", lambda p: F.coalesce(F.size(p) != 12, F.lit(True)))),
+            "_bad_type": slow_check(F.exists("tick_texts", lambda t: ~ff.tick_has_types(t))),
+            "_bad_price": slow_check(F.exists("_parsed", lambda p: ~ff.is_decimal_text(F.get(p, 1)))),
         }
     )
     el = F.col("_elements")
@@ -187,20 +190,27 @@ def classify_frames(
     return (
         staged.withColumn("status", status)
         .withColumn("rejected", F.col("status").isin(*REJECTED))
-        .drop("_fast", "_elements", "_tick_texts", "_bad_length", "_bad_type", "_bad_price")
+        .drop("_elements", "_parsed", "_bad_length", "_bad_type", "_bad_price")
     )
 
 
+def tick_parts(tick: Column, fast: Column) -> Column:
+    """A tick's twelve elements as text: cut from the text on the fast path,
+    parsed as JSON otherwise."""
+    return F.when(fast, ff.split_fast_tick(tick)).otherwise(ff.split_tick(tick))
+
+
 def accepted_ticks(classified: DataFrame, keep: list[str]) -> DataFrame:
     """One row per tick of each frame with status ``ok``: ``keep`` columns,
     ``tick_pos`` and the tick's elements as text in ``_parts``.
 
     The status test sits inside the generator rather than in a filter, so the
     optimizer cannot copy the whole validation into a pushed-down predicate
-    and run it twice.
+    and run it twice; each tick is split after the explode, per row.
     """
-    ok_ticks = F.when(F.col("status") == "ok", F.col("ticks"))
-    return classified.select(*keep, F.posexplode(ok_ticks).alias("tick_pos", "_parts"))
+    ok_ticks = F.when(F.col("status") == "ok", F.col("tick_texts"))
+    rows = classified.select(*keep, "_fast", F.posexplode(ok_ticks).alias("tick_pos", "_tick"))
+    return rows.withColumn("_parts", tick_parts(F.col("_tick"), F.col("_fast"))).drop("_fast", "_tick")
 
 
 def capture_columns(parts: str | Column = "_parts") -> dict[str, Column]:

@@ -62,41 +62,54 @@ def rejected_of(decoded: DataFrame, dedup: bool = True) -> DataFrame:
 
 def split_rows(
     decoded: DataFrame,
-    with_statuses: bool = False,
     tick_table: bool = False,
     keys: tuple[str, ...] = ("partition", "offset", "ts"),
     texts: tuple[str, ...] = ("key", "value"),
 ) -> DataFrame:
     """Every output of a decode in one pass: one row per capture (``kind`` =
-    ``capture``, or ``tick`` with the full tick fields), one per rejected record
-    (``quarantine``) and optionally one status row per record (``status``).
+    ``capture``, or ``tick`` with the full tick fields) and one per rejected
+    record (``quarantine``, with its raw text).
 
     Written partitioned by ``kind``, this produces all outputs from a single
-    scan and decode; copies of a record are removed once, by ``distinct``.
+    scan and decode; copies of a record are removed once, by ``distinct``.  A
+    rejected frame contributes one empty tick slot, which becomes its
+    quarantine row, so a single explode yields every row.
     """
     fields = fo.tick_table_columns if tick_table else fo.capture_columns
     kind = "tick" if tick_table else "capture"
-
-    def tick_item(p: Column, i: Column) -> Column:
-        cols = fields(p)
-        return F.struct(F.lit(kind).alias("kind"), i.alias("tick_pos"), *[v.alias(k) for k, v in cols.items()],
-                        F.lit(None).cast("string").alias("status"))
-
-    null_fields = [F.lit(None).cast(t).alias(k) for k, t in _field_types(tick_table).items()]
-    quarantine = F.struct(F.lit("quarantine").alias("kind"), F.lit(None).cast("int").alias("tick_pos"),
-                          *null_fields, F.col("status").alias("status"))
-    status_row = F.struct(F.lit("status").alias("kind"), F.lit(None).cast("int").alias("tick_pos"),
-                          *null_fields, F.col("status").alias("status"))
-    items = F.when(F.col("status") == "ok", F.transform("ticks", tick_item)).otherwise(F.array())
-    items = F.when(F.col("rejected"), F.array_union(items, F.array(quarantine))).otherwise(items)
-    if with_statuses:
-        items = F.concat(items, F.array(status_row))
+    ok = F.col("status") == "ok"
+    slots = (
+        F.when(ok, F.col("tick_texts"))
+        .when(F.col("rejected"), F.array(F.lit(None).cast("string")))
+        .otherwise(F.array().cast("array<string>"))
+    )
     keep_text = F.col("rejected")
     rows = decoded.select(
         *keys, *[F.when(keep_text, F.col(c)).alias(c) for c in texts],
-        F.col("rejected"), F.inline(items),
+        "status", "rejected", "_fast", F.posexplode(slots).alias("_pos", "_tick"),
+    )
+    is_tick = F.col("status") == "ok"
+    rows = rows.withColumn("_parts", F.when(is_tick, fo.tick_parts(F.col("_tick"), F.col("_fast"))))
+    cols = fields("_parts")
+    out = rows.select(
+        *keys, *texts, "rejected",
+        F.when(is_tick, F.lit(kind)).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(is_tick, F.col("_pos").cast("int")).alias("tick_pos"),
+        *[c.alias(k) for k, c in cols.items()],
+        F.when(~is_tick, F.col("status")).alias("status"),
     )
-    return rows.distinct()
+    return out.distinct()
+
+
+def status_rows(decoded: DataFrame) -> DataFrame:
+    """One row per record with its status; rejected records keep their raw key
+    and value, so that writing these rows partitioned by ``rejected`` yields the
+    status table and the quarantine in one pass."""
+    bad = F.col("rejected")
+    return decoded.select(
+        "partition", "offset", "status", "rejected",
+        F.when(bad, F.col("key")).alias("key"), F.when(bad, F.col("value")).alias("value"),
+    ).distinct()
 
 
 def _field_types(tick_table: bool) -> dict[str, str]:
