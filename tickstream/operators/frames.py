@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
 from tickstream.functions.times import with_key_time
+from tickstream.operators.ordering import keep_where
 
 # Validation outcomes, in the order they are tested; the first that applies wins.
 STATUSES = [
@@ -102,9 +103,9 @@ def decode_ticks(ticks: DataFrame, tick: str = "tick", numeric: bool = True) ->
     decimal number); otherwise they are kept exactly as sent.
     """
     t = F.col(tick)
-    parts = ff.split_tick(t)
-    good = ticks.filter(ff.tick_decodes(t)).withColumn("_parts", parts)
+    staged = ticks.withColumn("_parts", ff.split_tick(t))
     p = F.col("_parts")
+    good = keep_where(staged, F.coalesce(F.size(p) == 12, F.lit(False)) & ff.tick_has_types(t))
     cols = {"pair_id": F.get(p, 0).try_cast("bigint")}
     for pos, name in ff.DECIMAL_POSITIONS:
         text = F.get(p, pos)
@@ -238,7 +239,7 @@ def to_captures(ticks: DataFrame) -> DataFrame:
     """Project decoded ticks (``pair_id``, numeric ``last_price``, ``ts``) to
     captures: ticker text, event time and last price.  Ticks without a time or a
     finite price are dropped; frozen and repeated ticks stay."""
-    return ticks.filter(F.col("ts").isNotNull() & F.col("last_price").isNotNull()).withColumns(
+    return keep_where(ticks, F.col("ts").isNotNull() & F.col("last_price").isNotNull()).withColumns(
         {"ticker": F.col("pair_id").cast("string"), "price": F.col("last_price")}
     )
 

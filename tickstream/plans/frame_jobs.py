@@ -28,7 +28,10 @@ RECORD = ["partition", "offset"]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_per_record(inputs.frames(spark, data_dir), RECORD)
+    """The frame log with copies of a record still in it; jobs end with
+    ``distinct`` on their own narrow output, which removes the copies with a
+    hash aggregate instead of sorting whole frames."""
+    return inputs.frames(spark, data_dir)
 
 
 def flatten_feed_job(spark: SparkSession, data_dir: str, precision: str = "fraction", fill: bool = False) -> DataFrame:
@@ -109,7 +112,7 @@ def append_capture_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frame log read with its declared schema, one row per record."""
-    return _records(spark, data_dir)
+    return _records(spark, data_dir).distinct()
 
 
 def read_frame_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,23 +130,23 @@ def flatten_recordings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every frame by its receive (log) time in the feed's key format."""
-    return fo.stamp_frames(_records(spark, data_dir)).select("partition", "offset", "key", "value")
+    return fo.stamp_frames(_records(spark, data_dir)).select("partition", "offset", "key", "value").distinct()
 
 
 def extract_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fo.extract_payloads(_records(spark, data_dir)).select("partition", "offset", "payload")
+    return fo.extract_payloads(_records(spark, data_dir)).select("partition", "offset", "payload").distinct()
 
 
 def decode_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.decode_frames(_records(spark, data_dir)).select(
         "partition", "offset", "channel", "n_ticks", "ticks"
-    )
+    ).distinct()
 
 
 def filter_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.filter_channel(fo.decode_frames(_records(spark, data_dir))).select(
         "partition", "offset", "n_ticks"
-    )
+    ).distinct()
 
 
 def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,17 +157,17 @@ def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _exploded(spark, data_dir).select("partition", "offset", "tick_pos", "pair_id", "ts")
+    return _exploded(spark, data_dir).select("partition", "offset", "tick_pos", "pair_id", "ts").distinct()
 
 
 def decode_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = fo.decode_ticks(_exploded(spark, data_dir).drop("pair_id"))
-    return ticks.select("partition", "offset", "tick_pos", *fo.ff.TICK_FIELDS)
+    return ticks.select("partition", "offset", "tick_pos", *fo.ff.TICK_FIELDS).distinct()
 
 
 def to_captures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = fo.decode_ticks(_exploded(spark, data_dir).drop("pair_id"))
-    return fo.to_captures(ticks).select(*fl.CAPTURE_COLUMNS)
+    return fo.to_captures(ticks).select(*fl.CAPTURE_COLUMNS).distinct()
 
 
 def validate_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,28 +182,28 @@ def validate_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per hour of arrival (log time) and validation status."""
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
-    per_record = one_per_record(decoded.select("partition", "offset", "log_time", "status"), RECORD)
+    per_record = decoded.select("partition", "offset", "log_time", "status").distinct()
     return per_record.groupBy(F.date_trunc("hour", "log_time").alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("n_records")
     )
 
 
 def drop_control_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fo.drop_control_frames(_records(spark, data_dir)).select("partition", "offset", "key", "value")
+    return fo.drop_control_frames(_records(spark, data_dir)).select("partition", "offset", "key", "value").distinct()
 
 
 def drop_short_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.drop_short_frames(_records(spark, data_dir), ff.SHORT_LIMIT).select(
         "partition", "offset", "key", "value"
-    )
+    ).distinct()
 
 
 def event_time_from_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_key_time(_records(spark, data_dir)).select("partition", "offset", "ts")
+    return with_key_time(_records(spark, data_dir)).select("partition", "offset", "ts").distinct()
 
 
 def event_time_from_key_seconds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_key_time(_records(spark, data_dir), precision="second").select("partition", "offset", "ts")
+    return with_key_time(_records(spark, data_dir), precision="second").select("partition", "offset", "ts").distinct()
 
 
 def fill_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
