@@ -33,7 +33,7 @@ def test_running_max_matches_brute_force(spark):
                 rows.append((p, o, v))  # a copy of the record
     df = spark.createDataFrame(rows, "partition int, offset bigint, v int")
     for inclusive in (True, False):
-        got = running_max(df, "v", "m", inclusive=inclusive, width=16).select("partition", "offset", "m").distinct()
+        got = running_max(df, "v", "m", inclusive=inclusive, width=4).select("partition", "offset", "m").distinct()
         got = {(r.partition, r.offset): r.m for r in got.collect()}
         for p, o, _ in rows:
             seen = [v for pp, oo, v in rows if pp == p and (oo <= o if inclusive else oo < o) and v is not None]

@@ -53,33 +53,41 @@ def running_max(
     offset: str = "offset",
     inclusive: bool = True,
     width: int = DEFAULT_BUCKET_WIDTH,
+    levels: int = 2,
+    bucket: str = BUCKET,
 ) -> DataFrame:
     """Add ``out`` = greatest ``value`` among rows of the same ``partition`` whose
     ``offset`` is at or below (``inclusive``) or strictly below the row's own.
 
-    Two passes instead of one window over a whole log partition: the greatest
-    value of every earlier bucket comes from a small per-bucket table, and the
-    rest from a window over the row's own bucket.  Nulls are ignored; the result
-    is null when no such row has a value.  ``df`` must carry the ``_bucket``
-    column of :func:`by_log_bucket` for the same ``width``.
+    No window ever spans a whole log partition: the rest of the row's own
+    bucket comes from a window over that bucket, and the greatest value of all
+    earlier buckets from the per-bucket maxima.  That prefix maximum is itself a
+    running maximum over the (``width`` times smaller) per-bucket table, built
+    the same way one level up; after ``levels`` levels a single window per
+    partition covers ``width ** levels`` offsets per row.  Nulls are ignored;
+    the result is null when no such row has a value.
     """
-    if BUCKET not in df.columns:
-        df = df.withColumn(BUCKET, offset_bucket(offset, width))
-    per_bucket = df.groupBy(partition, BUCKET).agg(F.max(value).alias("_bucket_max"))
-    earlier = Window.partitionBy(partition).orderBy(BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = per_bucket.select(
-        partition, BUCKET, F.max("_bucket_max").over(earlier).alias("_prior_max")
-    )
-    within = Window.partitionBy(partition, BUCKET).orderBy(offset).rangeBetween(
+    if bucket not in df.columns:
+        df = df.withColumn(bucket, offset_bucket(offset, width))
+    bucket_max, prior_max = f"{bucket}_max", f"{bucket}_prior"
+    per_bucket = df.groupBy(partition, bucket).agg(F.max(value).alias(bucket_max))
+    if levels > 1:
+        prior = running_max(
+            per_bucket, bucket_max, prior_max, partition=partition, offset=bucket,
+            inclusive=False, width=width, levels=levels - 1, bucket=f"{bucket}_up",
+        ).select(partition, bucket, prior_max)
+    else:
+        earlier = Window.partitionBy(partition).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        prior = per_bucket.select(partition, bucket, F.max(bucket_max).over(earlier).alias(prior_max))
+    within = Window.partitionBy(partition, bucket).orderBy(offset).rangeBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
+    within_max = f"{bucket}_within"
     return (
-        df.withColumn("_within_max", F.max(value).over(within))
-        .join(prior, [partition, BUCKET], "left")
-        .withColumn(out, F.greatest("_within_max", "_prior_max"))
-        .drop("_within_max", "_prior_max")
+        df.withColumn(within_max, F.max(value).over(within))
+        .join(prior, [partition, bucket], "left")
+        .withColumn(out, F.greatest(within_max, prior_max))
+        .drop(within_max, prior_max)
     )
 
 
