@@ -36,11 +36,21 @@ def mark_late(
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``stream_time`` and ``late``."""
     width_ms, grace_ms = parse_duration_ms(width), parse_duration_ms(grace)
-    df = running_max(captures, ts, "stream_time", inclusive=True, width=width_buckets)
+    # A stream time computed once (see with_stream_time) serves every width.
+    if "stream_time" in captures.columns:
+        df = captures
+    else:
+        df = with_stream_time(captures, ts, width_buckets)
     df = assign_windows(df, width_ms, ts)
     return df.withColumn("late", add_ms(F.col("window_end"), grace_ms) <= F.col("stream_time"))
 
 
+def with_stream_time(captures: DataFrame, ts: str = "ts", width_buckets: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``stream_time``: the greatest ``ts`` of the log partition up to and
+    including each record's offset."""
+    return running_max(captures, ts, "stream_time", inclusive=True, width=width_buckets)
+
+
 def is_closed(window_end: Column, grace_ms: int, until: Column) -> Column:
     return add_ms(window_end, grace_ms) <= until
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickstream.operators import sampling as so
 from tickstream.operators.ordering import BUCKET, by_log_bucket
 from tickstream.operators.snapshots import snapshots_of_windows
-from tickstream.operators.windows import window_feed
+from tickstream.operators.windows import window_feed, with_stream_time
 from tickstream.plans import flatten as fl
 from tickstream.plans import inputs
 from tickstream.session import materialize, run_folder
@@ -30,10 +30,9 @@ def market_feed_outputs(spark: SparkSession, data_dir: str, run: str) -> dict[st
     """Run every output of the application under ``run``; return the written tables."""
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
     part = sinks.write_split(spark, fl.split_rows(decoded), f"{run}/frames")
-    # The captures are a written table already: both reads of them by the
-    # running maximum are plain scans.
+    # Stream time is computed once, written, and serves both window widths.
     caps = part("capture").select(*fl.CAPTURE_COLUMNS)
-    staged = by_log_bucket(caps)
+    staged = materialize(with_stream_time(by_log_bucket(caps)), "timed_captures")
     seconds = sinks.write_and_read(spark, window_feed(staged, "1 second", "1 second", ARRIVAL), f"{run}/windows_1s")
     minutes = sinks.write_and_read(spark, window_feed(staged, "1 minute", "1 minute", ARRIVAL), f"{run}/windows_1m")
     snaps = sinks.write_and_read(spark, snapshots_of_windows(minutes, "1 minute", "1 minute"), f"{run}/snapshots_1m")
