@@ -1,9 +1,9 @@
 """Sampling requests: a watch list of tickers, a daily session in UTC and a
 bucket interval anchored at the session start.
 
-Requests join captures on equality keys only - ticker, and the hour of day the
-capture falls in (plus the date for dated requests) - so no request is paired
-with every capture; the exact session bounds are then a filter.
+Requests join captures on equality keys only - ticker and the hour of day the
+capture falls in - so no request is paired with every capture; the date of a
+dated request and the exact session bounds are then a filter.
 """
 
 from __future__ import annotations
@@ -74,20 +74,24 @@ def _spec_hours(specs: DataFrame) -> DataFrame:
 
 
 def _session_join(captures: DataFrame, spec_hours: DataFrame, extra_keys: list[str]) -> DataFrame:
-    """Pair captures with the requests whose session holds them."""
+    """Pair captures with the requests whose session holds them.
+
+    One equi-join on the hour of day (and ``extra_keys``) against the small,
+    size-checked table of request hours; the date (for dated requests) and the
+    exact session bounds are then a filter.  Each capture is read once.
+    """
     cols = ["spec_id", "start_ms", "end_ms", "day_ms", "interval_ms"] + [
         k for k in extra_keys if k not in ("_hour",)
     ]
-    dated = spec_hours.filter(F.col("day_ms").isNotNull()).select(
-        *cols, "_hour", F.col("day_ms").alias("_day_ms")
-    )
-    undated = spec_hours.filter(F.col("day_ms").isNull()).select(*cols, "_hour")
     keys = [k for k in extra_keys if k != "_hour"]
     keyed = _with_time_keys(captures)
-    in_session = (F.col("_tod") >= F.col("start_ms")) & (F.col("_tod") < F.col("end_ms"))
-    a = keyed.join(_bounded(dated), keys + ["_hour", "_day_ms"]).filter(in_session)
-    b = keyed.join(_bounded(undated), keys + ["_hour"]).filter(in_session)
-    return a.unionByName(b.select(*a.columns))
+    joined = keyed.join(_bounded(spec_hours.select(*cols, "_hour")), keys + ["_hour"])
+    in_session = (
+        (F.col("day_ms").isNull() | (F.col("day_ms") == F.col("_day_ms")))
+        & (F.col("_tod") >= F.col("start_ms"))
+        & (F.col("_tod") < F.col("end_ms"))
+    )
+    return joined.filter(in_session)
 
 
 def spec_assets(specs: DataFrame) -> DataFrame:
