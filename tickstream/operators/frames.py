@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
-from tickstream.functions.times import with_key_time
 from tickstream.operators.ordering import keep_where
 
 # Validation outcomes, in the order they are tested; the first that applies wins.

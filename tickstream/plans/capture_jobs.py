@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.functions.times import add_ms, parse_duration_ms, window_label
+from tickstream.functions.times import window_label
 from tickstream.operators import sampling as so
 from tickstream.operators.event_time import assign_windows
 from tickstream.operators.snapshots import snapshots_of_windows

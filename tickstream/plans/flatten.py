@@ -7,13 +7,13 @@ reported with a reason.  A frame with one bad tick is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
 from tickstream.operators import frames as fo
 from tickstream.operators.event_time import fill_event_time
-from tickstream.operators.ordering import BUCKET, by_log_bucket, one_per_record
+from tickstream.operators.ordering import by_log_bucket
 from tickstream.functions.times import with_key_time
 
 CAPTURE_COLUMNS = ["partition", "offset", "tick_pos", "ticker", "ts", "price"]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
-from tickstream.functions.times import format_key_time, with_key_time
+from tickstream.functions.times import with_key_time
 from tickstream.operators import frames as fo
 from tickstream.operators.event_time import fill_event_time
-from tickstream.operators.ordering import BUCKET, by_log_bucket, one_per_record, ordered_collect
+from tickstream.operators.ordering import BUCKET, by_log_bucket, ordered_collect
 from tickstream.operators.event_time import assign_windows
 from tickstream.plans import flatten as fl
 from tickstream.plans import inputs
@@ -24,7 +24,6 @@ from tickstream.sources import sinks
 from tickstream.sources.recordings import read_frame_log
 from tickstream.sources.wire import export_captures
 
-RECORD = ["partition", "offset"]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import sampling as so
-from tickstream.operators.ordering import BUCKET, by_log_bucket
+from tickstream.operators.ordering import by_log_bucket
 from tickstream.operators.snapshots import snapshots_of_windows
 from tickstream.operators.windows import window_feed, with_stream_time
 from tickstream.plans import flatten as fl

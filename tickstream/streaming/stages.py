@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickstream import schemas
-from tickstream.functions.times import add_ms, floor_time, label_time, parse_duration_ms, window_label
+from tickstream.functions.times import label_time, parse_duration_ms, window_label
 from tickstream.operators.ordering import keep_where
 from tickstream.plans import flatten as fl
 from tickstream.sources.wire import decode_capture_log, decode_window_log
