@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tickstream.operators.ordering import running_max
 
 
-def replay_log(log: DataFrame, landing: str, n_files: int, start: int = 0, stop: int | None = None) -> None:
-    """Append the log to ``landing`` as ``n_files`` files, one after another, in
-    the order the records arrived.
+def replay_log(
+    log: DataFrame, landing: str, n_files: int, start: int = 0, stop: int | None = None, files_per_slice: int = 1
+) -> None:
+    """Append the log to ``landing`` as ``n_files`` slices, one after another, in
+    the order the records arrived; each slice is ``files_per_slice`` files, a log
+    partition's rows kept in one of them (read with ``maxFilesPerTrigger`` equal
+    to ``files_per_slice`` to take one slice per micro-batch).
 
     A record's slice is set by the greatest log (write) time of its partition
     up to its offset, which never decreases along a partition: every log
@@ -27,4 +31,5 @@ def replay_log(log: DataFrame, landing: str, n_files: int, start: int = 0, stop:
         *log.columns, "_slice"
     )
     for k in range(start, n_files if stop is None else stop):
-        sliced.filter(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("append").parquet(landing)
+        part = sliced.filter(F.col("_slice") == k).drop("_slice")
+        part.repartition(files_per_slice, "partition").write.mode("append").parquet(landing)
