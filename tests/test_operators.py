@@ -226,3 +226,22 @@ def test_summarize_snapshots(spark):
     )
     got = {r.label: (r.n_assets, r.n_captures) for r in summarize_snapshots(snaps).collect()}
     assert got == {"L1": (2, 3), "L2": (0, 0)}
+
+
+def test_read_log_rejects_misfit_files(spark):
+    import pytest
+
+    from tickstream.sources.logs import SchemaMismatch, read_log
+
+    folder = run_folder(spark, "misfit_test")
+    good = spark.createDataFrame(
+        [(0, 1, "k", "v", T0)], "partition int, offset bigint, key string, value string, log_time timestamp"
+    )
+    good.write.parquet(f"{folder}/good")
+    assert read_log(spark, f"{folder}/good").count() == 1
+    good.withColumn("offset", F.col("offset").cast("string")).write.parquet(f"{folder}/bad_type")
+    with pytest.raises(SchemaMismatch, match="offset"):
+        read_log(spark, f"{folder}/bad_type")
+    good.drop("log_time").write.parquet(f"{folder}/missing")
+    with pytest.raises(SchemaMismatch, match="log_time"):
+        read_log(spark, f"{folder}/missing")
