@@ -23,15 +23,21 @@ def decode_feed(frames: DataFrame, precision: str = "fraction", fill: bool = Fal
     """Validate frames and give each its event time ``ts``.
 
     With ``fill`` a key without its own time takes the greatest own time of an
-    earlier record of the same log partition (records with no such time are
-    dropped as skipped, not rejected); rows are then partitioned by log
-    bucket, which later record-level steps reuse.
+    earlier record of the same log partition; records with no such time are
+    dropped as skipped, not rejected.  Only the narrow ``(partition, offset,
+    own time)`` rows are shuffled to compute the fallback, and only the few
+    frames without an own time are joined with it; the others keep their own
+    time and are never shuffled.
     """
-    if fill:
-        staged = with_key_time(by_log_bucket(frames), out="own_ts", precision=precision)
-        staged = fill_event_time(staged, own="own_ts", out="ts").filter(F.col("ts").isNotNull())
-    else:
-        staged = with_key_time(frames, precision=precision)
+    if not fill:
+        return fo.classify_frames(with_key_time(frames, precision=precision))
+    own = with_key_time(frames, out="own_ts", precision=precision)
+    times = by_log_bucket(own.select("partition", "offset", "own_ts"))
+    fallback = fill_event_time(times, own="own_ts", out="ts").filter(F.col("filled"))
+    fallback = fallback.select("partition", "offset", "ts").distinct()
+    timed = own.filter(F.col("own_ts").isNotNull()).withColumn("ts", F.col("own_ts"))
+    untimed = own.filter(F.col("own_ts").isNull()).drop("own_ts").join(fallback, ["partition", "offset"])
+    staged = timed.drop("own_ts").unionByName(untimed)
     return fo.classify_frames(staged)
 
 
