@@ -58,3 +58,20 @@ def test_late_stream_marks_batch_late_rows(spark, sf001):
     cols = ["partition", "offset", "ticker", "ts", "stream_time"]
     assert sorted(late.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     assert late.filter(F.col("price").isNull()).count() == 0
+
+
+def test_market_stream_matches_batch_where_nothing_is_late(spark, sf001):
+    from tickstream.operators.windows import mark_late as late_marks
+    from tickstream.plans import flatten as fl
+    from tickstream.plans import market
+    from tickstream.functions.times import window_label
+
+    key = ["label"]
+    batch = _rows(market.market_feed_job(spark, sf001), key)
+    caps = fl.captures_of(fl.decode_feed(inputs.frames(spark, sf001)))
+    marked = late_marks(caps, "1 minute", "1 minute").filter("late")
+    reached = {r.label for r in marked.select(window_label(F.col("window_end")).alias("label")).collect()}
+    stream = _rows(jobs.market_feed_stream_job(spark, sf001), key)
+    for k, row in batch.items():
+        if k[0] not in reached:
+            assert stream.get(k) == row, k
