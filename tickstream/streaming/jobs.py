@@ -77,8 +77,8 @@ def _window_once(spark: SparkSession, run: str) -> None:
     wins = st.window_stream(caps, "1 minute", "1 minute")
     bad = st.log_quarantine_stream(decode_capture_log(src))
     _finish([
-        st._sink(wins, f"{run}/windows", f"{run}/checkpoints/windows", True),
-        st._sink(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
+        st.append_stream(wins, f"{run}/windows", f"{run}/checkpoints/windows", True),
+        st.append_stream(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
     ])
 
 
@@ -108,8 +108,8 @@ def snapshot_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = st.snapshot_stream(st.window_log_stream(src), "1 minute", "1 minute")
     bad = st.log_quarantine_stream(decode_window_log(src))
     _finish([
-        st._sink(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True),
-        st._sink(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
+        st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True),
+        st.append_stream(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
     ])
     return spark.read.parquet(f"{run}/snapshots")
 
@@ -122,9 +122,9 @@ def _market_once(spark: SparkSession, run: str) -> None:
     caps = st.read_table_stream(spark, f"{run}/out/captures", caps_schema, max_files=None).drop("batch_id")
     order = ("offset", "tick_pos")
     _finish([
-        st._sink(st.window_stream(caps, "1 second", "1 second", order), f"{run}/out/windows_1s",
+        st.append_stream(st.window_stream(caps, "1 second", "1 second", order), f"{run}/out/windows_1s",
                  f"{run}/checkpoints/windows_1s", True),
-        st._sink(st.window_stream(caps, "1 minute", "1 minute", order), f"{run}/out/windows_1m",
+        st.append_stream(st.window_stream(caps, "1 minute", "1 minute", order), f"{run}/out/windows_1m",
                  f"{run}/checkpoints/windows_1m", True),
     ])
     minutes = st.read_table_stream(
@@ -132,7 +132,7 @@ def _market_once(spark: SparkSession, run: str) -> None:
         max_files=None,
     )
     snaps = st.snapshot_stream(st.windows_as_records(minutes), "1 minute", "1 minute")
-    _finish([st._sink(snaps, f"{run}/out/snapshots_1m", f"{run}/checkpoints/snapshots_1m", True)])
+    _finish([st.append_stream(snaps, f"{run}/out/snapshots_1m", f"{run}/checkpoints/snapshots_1m", True)])
 
 
 def market_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def chained_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame
     _land(spark, data_dir, "feed_frames", f"{run}/landing")
     caps = fl.captures_of(fl.decode_feed(_source(spark, f"{run}/landing")), dedup=False)
     snaps = st.chained_snapshot_stream(caps, "1 minute", "1 minute")
-    _finish([st._sink(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True)])
+    _finish([st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True)])
     return spark.read.parquet(f"{run}/snapshots")
 
 
@@ -168,7 +168,7 @@ def fill_event_time_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "fill_event_time_stream")
     _land(spark, data_dir, "feed_frames", f"{run}/landing")
     filled = st.fill_event_time_stream(_source(spark, f"{run}/landing"))
-    _finish([st._sink(filled, f"{run}/filled", f"{run}/checkpoints/filled", True)])
+    _finish([st.append_stream(filled, f"{run}/filled", f"{run}/checkpoints/filled", True)])
     return spark.read.parquet(f"{run}/filled")
 
 
@@ -178,14 +178,14 @@ def late_captures_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "late_captures_stream")
     _land(spark, data_dir, "capture_log", f"{run}/landing")
     marked = st.mark_late_stream(st.log_captures_stream(_source(spark, f"{run}/landing")), "1 minute", "1 minute")
-    _finish([st._sink(marked, f"{run}/marked", f"{run}/checkpoints/marked", True)])
+    _finish([st.append_stream(marked, f"{run}/marked", f"{run}/checkpoints/marked", True)])
     marked_stream = st.read_table_stream(
         spark, f"{run}/marked", spark.read.schema(MARKED_SCHEMA).parquet(f"{run}/marked").schema, max_files=None
     )
     late = marked_stream.filter(F.col("late")).drop("late")
     kept = marked_stream.filter(~F.col("late")).select("partition", "offset", "ticker", "ts", "price")
     _finish([
-        st._sink(late, f"{run}/late_captures", f"{run}/checkpoints/late_captures", True),
-        st._sink(st.window_stream(kept, "1 minute", "1 minute"), f"{run}/windows", f"{run}/checkpoints/windows", True),
+        st.append_stream(late, f"{run}/late_captures", f"{run}/checkpoints/late_captures", True),
+        st.append_stream(st.window_stream(kept, "1 minute", "1 minute"), f"{run}/windows", f"{run}/checkpoints/windows", True),
     ])
     return spark.read.parquet(f"{run}/late_captures")

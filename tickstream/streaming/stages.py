@@ -9,13 +9,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickstream import schemas
 from tickstream.functions.times import label_time, parse_duration_ms, window_label
 from tickstream.operators.ordering import keep_where
 from tickstream.plans import flatten as fl
 from tickstream.sources.wire import decode_capture_log, decode_window_log
 
-def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
+
+def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
+    """Append a streaming DataFrame to a Parquet table, with its checkpoint.
+    ``available_now`` consumes what has landed and stops; otherwise it runs on."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -266,5 +268,3 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, max_
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(path)
 
-
-CAPTURES_SCHEMA = schemas.CAPTURE_TABLE
