@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import frame_rules as R
+from tickstream.operators import frames as fo
 from tickstream.plans import frame_jobs, flatten as fl
 from tickstream.plans import inputs
 
@@ -24,10 +25,11 @@ def _raw(spark, folder):
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_validate_frames_matches_rules(spark, folder_fixture, request):
     folder = request.getfixturevalue(folder_fixture)
-    got = {
-        (r.partition, r.offset): r.status
-        for r in frame_jobs.validate_frames_job(spark, folder).collect()
-    }
+    statuses = frame_jobs.validate_frames_job(spark, folder)
+    assert statuses.dtypes == [("partition", "int"), ("offset", "bigint"), ("status", "string"), ("rejected", "boolean")]
+    rows = statuses.collect()
+    assert all(r.rejected == (r.status in fo.REJECTED) for r in rows)
+    got = {(r.partition, r.offset): r.status for r in rows}
     want = R.expected_statuses(_raw(spark, folder))
     diff = {k: (got.get(k), v) for k, v in want.items() if got.get(k) != v}
     assert not diff, list(diff.items())[:10]

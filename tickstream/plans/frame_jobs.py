@@ -169,9 +169,11 @@ def validate_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every frame record; rejected ones are written to quarantine."""
     run = run_folder(spark, "validate_frames")
     decoded = fl.decode_feed(inputs.frames(spark, data_dir))
-    fl.status_rows(decoded).write.partitionBy("rejected").parquet(f"{run}/statuses")
+    rows = fl.status_rows(decoded)
+    rows.write.partitionBy("rejected").parquet(f"{run}/statuses")
     # The quarantine is the rejected=true part of the written status table.
-    return spark.read.parquet(f"{run}/statuses").select("partition", "offset", "status", "rejected")
+    written = spark.read.schema(rows.schema).parquet(f"{run}/statuses")
+    return written.select("partition", "offset", "status", "rejected")
 
 
 def frame_quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
