@@ -80,3 +80,25 @@ def test_flatten_recordings(spark, odd):
                     want.add((r.file_name, i + 1, pos, str(t[0]), float(t[1])))
     rows = frame_jobs.flatten_recordings_job(spark, odd).collect()
     assert {(r.file_name, r.line_no, r.tick_pos, r.ticker, r.price) for r in rows} == want
+
+
+def test_frozen_pairs(spark, odd, raw_odd):
+    from collections import defaultdict
+
+    agg = defaultdict(lambda: [0, 0, None, None])
+    for r in R.records(raw_odd).itertuples(index=False):
+        status, ticks = R.classify(r.key, r.value)
+        if status != "ok":
+            continue
+        ts = R.key_time(r.key)
+        for t in ticks:
+            a = agg[t[0]]
+            a[1] += 1
+            if t[7] > 0:
+                a[0] += 1
+                a[2] = ts if a[2] is None or ts < a[2] else a[2]
+                a[3] = ts if a[3] is None or ts > a[3] else a[3]
+    want = {k: tuple(v) for k, v in agg.items() if v[0] > 0}
+    rows = frame_jobs.frozen_pairs_job(spark, odd).collect()
+    got = {r.pair_id: (r.n_frozen, r.n_ticks, _naive(r.first_ts), _naive(r.last_ts)) for r in rows}
+    assert got == want

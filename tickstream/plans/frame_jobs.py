@@ -67,7 +67,13 @@ def tick_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs reported frozen: how often, out of how many ticks, first and last time."""
-    ticks = fl.tick_rows_of(fl.decode_feed(inputs.frames(spark, data_dir)))
+    decoded = fl.decode_feed(inputs.frames(spark, data_dir))
+    cols = fo.tick_table_columns()
+    # Only the columns the report needs, one row per tick (copies once).
+    ticks = fo.accepted_ticks(decoded, ["partition", "offset", "ts"]).select(
+        "partition", "offset", "tick_pos", "ts",
+        cols["pair_id"].alias("pair_id"), cols["is_frozen"].alias("is_frozen"),
+    ).distinct()
     frozen = F.col("is_frozen")
     return (
         ticks.groupBy("pair_id")
