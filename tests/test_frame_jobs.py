@@ -102,3 +102,38 @@ def test_frozen_pairs(spark, odd, raw_odd):
     rows = frame_jobs.frozen_pairs_job(spark, odd).collect()
     got = {r.pair_id: (r.n_frozen, r.n_ticks, _naive(r.first_ts), _naive(r.last_ts)) for r in rows}
     assert got == want
+
+
+def test_tick_table(spark, odd, raw_odd):
+    want = set()
+    for r in R.records(raw_odd).itertuples(index=False):
+        status, ticks = R.classify(r.key, r.value)
+        if status != "ok":
+            continue
+        ts = R.key_time(r.key)
+        for pos, t in enumerate(ticks):
+            want.add((r.partition, r.offset, pos, ts, t[0], *t[1:7], t[7] > 0, t[8], t[9]))
+    rows = frame_jobs.tick_table_job(spark, odd).collect()
+    got = {
+        (r.partition, r.offset, r.tick_pos, _naive(r.ts), r.pair_id, r.last_price, r.lowest_ask, r.highest_bid,
+         r.pct_change, r.base_volume, r.quote_volume, r.is_frozen, r.high_24h, r.low_24h)
+        for r in rows
+    }
+    assert len(rows) == len(got)
+    assert got == want
+
+
+def test_to_captures_drops_only_bad_ticks(spark, odd, raw_odd):
+    want = set()
+    for r in R.records(raw_odd).itertuples(index=False):
+        fe = R.frame_elements(r.value)
+        ts = R.key_time(r.key)
+        if fe is None or fe[0] != 1002 or ts is None:
+            continue
+        for pos, t in enumerate(fe[1]):
+            if R.tick_decodes(t) and R.is_decimal(t[1]):
+                want.add((r.partition, r.offset, pos, str(t[0]), ts, float(t[1])))
+    rows = frame_jobs.to_captures_job(spark, odd).collect()
+    got = {(r.partition, r.offset, r.tick_pos, r.ticker, _naive(r.ts), r.price) for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
