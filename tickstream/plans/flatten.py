@@ -33,8 +33,10 @@ def decode_feed(frames: DataFrame, precision: str = "fraction", fill: bool = Fal
         return fo.classify_frames(with_key_time(frames, precision=precision))
     own = with_key_time(frames, out="own_ts", precision=precision)
     times = by_log_bucket(own.select("partition", "offset", "own_ts"))
+    # Copies of a record may repeat here and in the join below; the outputs'
+    # own de-duplication removes them, so no extra exchange is spent on it.
     fallback = fill_event_time(times, own="own_ts", out="ts").filter(F.col("filled"))
-    fallback = fallback.select("partition", "offset", "ts").distinct()
+    fallback = fallback.select("partition", "offset", "ts")
     timed = own.filter(F.col("own_ts").isNotNull()).withColumn("ts", F.col("own_ts"))
     untimed = own.filter(F.col("own_ts").isNull()).drop("own_ts").join(fallback, ["partition", "offset"])
     staged = timed.drop("own_ts").unionByName(untimed)
