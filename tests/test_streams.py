@@ -75,3 +75,27 @@ def test_market_stream_matches_batch_where_nothing_is_late(spark, sf001):
     for k, row in batch.items():
         if k[0] not in reached:
             assert stream.get(k) == row, k
+
+
+def test_replay_keeps_partition_order(spark):
+    import datetime as dt
+
+    from tickstream.session import run_folder
+    from tickstream.streaming.replay import replay_log
+
+    base = dt.datetime(2026, 3, 2)
+    # A made-up log whose write times dip behind the partition's latest one.
+    rows = [
+        (p, o, None, f"v{o}", base + dt.timedelta(minutes=(o * 7 + p) % 50 if o % 9 else o))
+        for p in range(2) for o in range(60)
+    ]
+    rows.append(rows[5])  # a copy of one record
+    log = spark.createDataFrame(rows, "partition int, offset bigint, key string, value string, log_time timestamp")
+    landing = f"{run_folder(spark, 'replay_test')}/landing"
+    replay_log(log, landing, 4)
+    files = spark.read.parquet(landing).withColumn("file", F.input_file_name())
+    spans = files.groupBy("partition", "file").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    assert files.count() == len(rows)
+    for p in range(2):
+        ranges = sorted((r.lo, r.hi) for r in spans if r.partition == p)
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
