@@ -9,46 +9,37 @@ batch drawn from a bucket has no padding and no sequence crosses documents.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from tickstream.llm.word_ids import BLANK, SPACE, WordIds, keep_contractions
+from tickstream.llm.merges import MergeTable, byte_symbols
 
+#: How byte-level tokenizer files split a text into words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = "start long, length long, doc_tokens long, ids binary"
 
 
-class ByteLevelIds(WordIds):
-    """Ids as a byte-level tokenizer file with the common contraction pattern gives them."""
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        super().__init__({t.content: n for n, t in self.tokenizer.get_added_tokens_decoder().items()})
-
-    def begins(self, codes: np.ndarray, kind: np.ndarray, edge: np.ndarray) -> np.ndarray:
-        """Runs of one kind; the last character of a run of spaces leaves it, and a blank joins the next word."""
-        begins = edge.copy()
-        begins[1:] |= kind[1:] != kind[:-1]
-        after = np.flatnonzero((kind[1:] != SPACE) & (kind[:-1] == SPACE) & ~edge[1:]) + 1
-        begins[after - 1] = True
-        begins[after[codes[after - 1] == BLANK]] = False
-        keep_contractions(begins, codes, kind, edge)
-        return begins
-
-    def encode_new(self, words: list[str]) -> Iterable[bytes]:
-        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(found.ids, dtype=np.uint32).tobytes()
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoding:
+    """A byte-level tokenizer file whose ids follow its merges; one per Python worker."""
+    table = MergeTable(path)
+    letters = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(letters[c] for c in token): n for token, n in table.ids.items() if token not in table.special}
+    return Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=table.special)
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> ByteLevelIds:
-    """One encoder per Python worker, shared by its tasks."""
-    return ByteLevelIds(path)
+def encode(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' ids end to end, each text closed by ``end_id``, and every text's number of ids."""
+    tokenizer, end = encoder(path), np.array([end_id], dtype=np.uint32)
+    rows = [tokenizer.encode_to_numpy(text or "", allowed_special="all") for text in texts.to_pylist()]
+    ids = np.concatenate([part for row in rows for part in (row, end)]) if rows else end[:0]
+    return ids.astype("<u4"), np.array([len(row) + 1 for row in rows], dtype=np.int64)
 
 
 def power_of_two_lengths(size: int, longest: int) -> list[int]:
@@ -82,16 +73,14 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, offsets = encoder(path).encode(batch.column(len(keys)), gaps=True)
-            ids = np.insert(ids, offsets[1:], end_id)
-            sizes = np.diff(offsets) + 1
+            ids, sizes = encode(batch.column(len(keys)), path, end_id)
             pieces = [power_of_two_lengths(int(size), longest) for size in sizes]
             owner = np.repeat(np.arange(len(pieces)), [*map(len, pieces)])
             lengths = np.fromiter((n for p in pieces for n in p), dtype=np.int64, count=len(owner))
             bounds = np.append(0, np.cumsum(lengths))
             start = bounds[:-1] - (np.cumsum(sizes) - sizes)[owner]
             stored = pa.Array.from_buffers(
-                pa.large_binary(), len(owner), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype("<u4"))]
+                pa.large_binary(), len(owner), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)]
             ).cast(pa.binary())
             columns = [batch.column(i).take(pa.array(owner)) for i in range(len(keys))]
             columns += [pa.array(start), pa.array(lengths), pa.array(sizes[owner]), stored]

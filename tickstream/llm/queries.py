@@ -51,6 +51,7 @@ def pack_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's word-level token ids and of the text decoded from them."""
     docs = _documents(spark, data_dir)
+    bound_batches(spark, rows=1000, size="4m")  # a word takes many times its size while it is looked up
     coded = docs.select("doc_id", encode_words(docs["text"]).alias("ids"))
     return coded.select(
         "doc_id",

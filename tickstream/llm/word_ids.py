@@ -1,8 +1,8 @@
 """Token ids of whole texts, looked up word by word.
 
-Both kinds of tokenizer file split a text into words first and encode each word
-on its own, so a text's ids are its words' ids in a row.  A worker keeps the ids
-of words it has met; subclasses say where words begin and how new ones are encoded.
+Tokenizer files split a text into words first and encode each word on its own, so a
+text's ids are its words' ids in a row.  A worker keeps the ids of words it has met;
+subclasses say where words begin and how new ones are encoded.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import regex
 #: Characters of words, with their ids, that a worker keeps at most.
 KEPT_CHARACTERS = 4_000_000
 SPACE, LETTER, NUMBER, OTHER = range(4)
-QUOTE, BLANK = 0x27, 0x20
+QUOTE = 0x27
 
 
 @lru_cache(maxsize=1)
@@ -67,7 +67,7 @@ class WordIds:
         """The ids of each of the sorted words, as little-endian 32-bit numbers."""
         raise NotImplementedError
 
-    def words(self, parts: list[str], special: list[int], gaps: bool) -> tuple[list[str], np.ndarray]:
+    def words(self, parts: list[str], special: list[int]) -> tuple[list[str], np.ndarray]:
         """All parts' words, and how many begin before each part and in all; ``special`` parts are one word."""
         text = "".join(parts)
         sizes = np.cumsum([0, *map(len, parts)])
@@ -80,16 +80,12 @@ class WordIds:
         begins[len(text) :] = False
         at = np.flatnonzero(begins)
         ends = np.append(at[1:], len(text))
-        if not gaps:
-            kept = kind[at] != SPACE
-            at, ends = at[kept], ends[kept]
+        solid = kind[at] != SPACE
+        at, ends = at[solid], ends[solid]
         return [text[a:b] for a, b in zip(at.tolist(), ends.tolist(), strict=True)], np.searchsorted(at, sizes)
 
-    def encode(self, texts: pa.Array, gaps: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and the n + 1 offsets between them; null reads as empty.
-
-        ``gaps``: white space is encoded too.
-        """
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and the n + 1 offsets between them; null reads as empty."""
         if self.kept > KEPT_CHARACTERS:
             self.known, self.kept = dict(self.special), 0
         parts, special, first = [], [], [0]
@@ -103,7 +99,7 @@ class WordIds:
             else:
                 parts.append(self.normal(text))
             first.append(len(parts))
-        words, counts = self.words(parts, special, gaps)
+        words, counts = self.words(parts, special)
         found = [*map(self.known.get, words)]
         missing = [i for i, ids in enumerate(found) if ids is None]
         new = sorted({words[i] for i in missing})
