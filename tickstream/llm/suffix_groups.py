@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickstream.llm.batches import (
     NUMBERS,
@@ -35,8 +36,6 @@ from tickstream.llm.batches import (
 
 #: Suffixes that one group holds in memory.
 GROUP_SUFFIXES = 2_000_000
-#: Words to a block; places within one are 16-bit numbers.
-BLOCK = 1 << 16
 #: Bytes of a window's hash that are sent; its group tells it apart further.
 SENT_BYTES = 7
 
@@ -60,27 +59,41 @@ def _suffixes(batch: pa.RecordBatch, window: int, frequent: np.ndarray) -> tuple
     return row[at], place[at], codes, mix(prefix)
 
 
-def repeated_places(rows: DataFrame, window: int, groups: int, frequent: list[int]) -> DataFrame:
-    """``key``, ``tag``, ``block``, ``places``: where windows begin that a smaller key's text holds too.
-
-    ``rows`` has a long ``key``, an int ``tag`` and the text.  ``places`` are 16-bit
-    numbers of words within the ``block``.
+def store_marks(key: np.ndarray, tag: np.ndarray, place: np.ndarray, parts: int) -> tuple[list[int], list[bytes]]:
+    """Marked places as one blob for each part of the texts."""
+    part = (key ^ tag) % parts
+    order = np.lexsort((place, tag, key, part))
+    columns = [key[order], tag[order].astype(np.int32), place[order].astype(np.uint32)]
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    held = np.flatnonzero(np.diff(bounds))
+    cut = [[c[bounds[p] : bounds[p + 1]] for c in columns] for p in held]
+    return held.tolist(), [b"".join(planes(np.diff(c, prepend=c.dtype.type(0))) for c in blob) for blob in cut]
+
+
+def read_marks(blobs: list[bytes]) -> dict[tuple[int, int], np.ndarray]:
+    """The marked places of each text, by its key and tag."""
+    columns: list[list[np.ndarray]] = [[], [], []]
+    for blob in blobs:
+        n = len(blob) // 16
+        for column, a, b, dtype in zip(columns, (0, 8, 12), (8, 12, 16), (np.int64, np.int32, np.uint32), strict=True):
+            column.append(np.cumsum(from_planes(blob[a * n : b * n], dtype), dtype=dtype))
+    if not blobs:
+        return {}
+    key, tag, place = map(np.concatenate, columns)
+    order = np.lexsort((tag, key))
+    key, tag, place = key[order], tag[order], place[order]
+    first = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(tag) != 0)))
+    names = zip(key[first].tolist(), tag[first].tolist(), strict=True)
+    return dict(zip(names, np.split(place, first[1:]), strict=True))
+
+
+def repeated_places(rows: DataFrame, window: int, groups: int, parts: int, frequent: list[int]) -> DataFrame:
+    """``part`` and ``marks``: where windows begin that a smaller key's text holds too.
+
+    ``rows`` has a long ``key``, an int ``tag`` and the text.
     """
     often = np.array(frequent, dtype=np.int64).view(np.uint64)
-    marks = "key long, tag int, block int, places binary"
-
-    def found(key: np.ndarray, tag: np.ndarray, place: np.ndarray, more: dict | None = None) -> pa.RecordBatch:
-        """One row for each text and block."""
-        block = place // BLOCK
-        order = np.lexsort((place, block, tag, key))
-        key, tag, block, place = key[order], tag[order], block[order], place[order]
-        new = np.append(True, (np.diff(key) != 0) | (np.diff(tag) != 0) | (np.diff(block) != 0)) if len(key) else np.zeros(0, bool)
-        at = np.flatnonzero(new)
-        bounds = (np.append(at, len(key)) * 2).astype(np.int32)
-        places = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer((place % BLOCK).astype("<u2"))])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key[at]), pa.array(tag[at], pa.int32()), pa.array(block[at], pa.int32()), places], names=["key", "tag", "block", "places"]
-        )
+    names = ["group", "part", "marks", "places", "codes", "texts"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each group that the batch has suffixes for, and rows of places that the batch settles itself."""
@@ -96,10 +109,11 @@ def repeated_places(rows: DataFrame, window: int, groups: int, frequent: list[in
             smallest = np.empty(len(row), dtype=np.int64)
             smallest[order] = key[row[order[np.flatnonzero(new)]]][np.cumsum(new) - 1]
             later = key[row] > smallest
-            settled = found(key[row[later]], tag[row[later]], place[later])
+            held, marks = store_marks(key[row[later]], tag[row[later]], place[later], parts)
+            rest = pa.nulls(len(held), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(settled)) % groups, pa.int32()), *settled.columns, *[pa.nulls(len(settled), pa.binary())] * 2],
-                names=["group", "key", "tag", "block", "places", "codes", "texts"],
+                [pa.array([p % groups for p in held], pa.int32()), pa.array(held, pa.int32()), pa.array(marks, pa.binary()), rest, rest, rest],
+                names=names,
             )
             row, place, codes, group = row[~later], place[~later], codes[~later], (prefix[~later] % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
@@ -113,16 +127,14 @@ def repeated_places(rows: DataFrame, window: int, groups: int, frequent: list[in
                 about = [planes(np.diff(key[texts], prepend=0)), planes(tag[texts]), planes(counts.astype(np.uint32))]
                 sent.append((int(g), planes(steps), planes(codes[a:b], SENT_BYTES), b"".join(about)))
             group_, places, codes_, texts_ = zip(*sent, strict=True) if sent else ((), (), (), ())
-            none = pa.nulls(len(sent), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group_, pa.int32()), none, none.cast(pa.int32()), none.cast(pa.int32()), *(pa.array(x, pa.binary()) for x in (places, codes_, texts_))],
-                names=["group", "key", "tag", "block", "places", "codes", "texts"],
-            )
+            blobs = [pa.array(x, pa.binary()) for x in (places, codes_, texts_)]
+            rest = [pa.nulls(len(sent), pa.int32()), pa.nulls(len(sent), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(group_, pa.int32()), *rest, *blobs], names=names)
 
     def subtree(table: pa.Table) -> pa.Table:
         """The group's nodes at window depth, and the suffixes under each that are not of its smallest text."""
         sent = table.filter(pa.compute.is_valid(table["codes"]))
-        settled = table.filter(pa.compute.is_null(table["codes"])).select(["key", "tag", "block", "places"])
+        settled = table.filter(pa.compute.is_null(table["codes"])).select(["part", "marks"])
         if not len(sent):
             return settled
         codes = np.concatenate([from_planes(x, np.uint64, SENT_BYTES) for x in sent["codes"].to_pylist()])
@@ -139,22 +151,22 @@ def repeated_places(rows: DataFrame, window: int, groups: int, frequent: list[in
         nodes = np.append(True, np.diff(codes[order]) != 0)
         smallest = np.minimum.reduceat(key[order], np.flatnonzero(nodes))[np.cumsum(nodes) - 1]
         later = order[key[order] > smallest]
-        return pa.concat_tables([settled, pa.Table.from_batches([found(key[later], tag[later], place[later].astype(np.int64))])])
+        held, marks = store_marks(key[later], tag[later], place[later], parts)
+        return pa.concat_tables([settled, pa.table([pa.array(held, pa.int32()), pa.array(marks, pa.binary())], names=["part", "marks"])])
 
-    sent = rows.mapInArrow(send, f"group int, {marks}, codes binary, texts binary")
-    return sent.groupBy("group").applyInArrow(subtree, marks)
+    sent = rows.mapInArrow(send, "group int, part int, marks binary, places binary, codes binary, texts binary")
+    return sent.groupBy("group").applyInArrow(subtree, "part int, marks binary")
 
 
-def without(text: str | None, window: int, marks: list[dict] | None) -> tuple[int, int, str]:
+def without(text: str | None, window: int, places: np.ndarray | None) -> tuple[int, int, str]:
     """Number of words, number removed, and the kept words joined by one space."""
     words = (text or "").encode().split()
-    if not marks:
+    if places is None:
         return len(words), 0, b" ".join(words).decode()
     change = np.zeros(len(words) + 1, dtype=np.int64)
-    for mark in marks:
-        at = np.unique(np.frombuffer(mark["places"], dtype="<u2")).astype(np.int64) + mark["block"] * BLOCK
-        change[at] += 1
-        change[at + window] -= 1
+    at = np.unique(places).astype(np.int64)
+    change[at] += 1
+    change[at + window] -= 1
     keep = np.cumsum(change[:-1]) == 0
     return len(words), int(len(words) - keep.sum()), b" ".join(compress(words, keep.tolist())).decode()
 
@@ -166,26 +178,29 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     with a smaller key; what is repeated is judged on the texts as given.  Words are
     runs of anything but ASCII white space, and those kept are joined by one space.
     Null texts become empty.  Rows with a null key stay whole and are compared with
-    none; rows with equal keys do not cut each other.
+    none; rows with equal keys do not cut each other.  Columns named ``n_words`` or
+    ``n_removed`` are replaced.
     """
     spark = docs.sparkSession
-    tagged = docs.withColumn("__tag", F.hash(docs[text]))
-    rows = tagged.where(tagged[key].isNotNull() & tagged[text].isNotNull()).select(tagged[key].cast("long").alias("key"), F.col("__tag").alias("tag"), tagged[text])
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total, frequent = frequent_words(rows.select(text), groups)
-    marks = repeated_places(rows, window, max(groups, total // GROUP_SUFFIXES), frequent)
-    marks = marks.groupBy("key", "tag").agg(F.collect_list(F.struct("block", "places")).alias("__marks"))
-    marks = marks.select(F.col("key").alias("__key"), F.col("tag").alias("__mark_tag"), "__marks")
-
-    @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
-    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        done = [without(t.as_py(), window, m.as_py()) for t, m in zip(texts, marks, strict=True)]
+    docs = docs.drop("n_words", "n_removed")
+    number, tag = docs[key].cast("long"), F.hash(docs[text])
+    rows = docs.where(docs[key].isNotNull() & docs[text].isNotNull()).select(number.alias("key"), tag.alias("tag"), docs[text])
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total, frequent = frequent_words(rows.select(text), least)
+    groups = max(least, total // GROUP_SUFFIXES)
+    marks = repeated_places(rows, window, groups, groups, frequent)
+    # Texts are dealt by key and tag, so that many copies of one text are spread too.
+    part = F.pmod(F.coalesce(number, F.lit(0)).bitwiseXOR(tag.cast("long")), F.lit(groups)).cast("int")
+    dealt = docs.select(part.alias("__part"), number.alias("__key"), tag.alias("__tag"), *docs.columns)
+    own = docs.schema.names
+
+    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        places = read_marks(marks["marks"].to_pylist())
+        names = zip(texts["__key"].to_pylist(), texts["__tag"].to_pylist(), strict=True)
+        done = [without(t.as_py(), window, places.get(name)) for t, name in zip(texts[text], names, strict=True)]
         n_words, n_removed, kept = zip(*done, strict=True) if done else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"]
-        )
-
-    joined = tagged.join(marks, (tagged[key] == F.col("__key")) & (F.col("__tag") == F.col("__mark_tag")), "left")
-    joined = joined.withColumn("__cut", cut(tagged[text], "__marks"))
-    others = [joined[c] for c in docs.columns if c not in (text, "n_words", "n_removed")]
-    return joined.select(*others, F.col("__cut.kept").alias(text), "__cut.n_words", "__cut.n_removed")
+        columns = [pa.array(kept, pa.string()) if c == text else texts[c] for c in own]
+        return pa.table([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=[*own, "n_words", "n_removed"])
+
+    schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    return dealt.groupBy("__part").cogroup(marks.groupBy("part")).applyInArrow(cut, schema)
