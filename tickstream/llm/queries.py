@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.batches import bound_batches
 from tickstream.llm.language_model import score_texts
+from tickstream.llm.licences import find_licences
 from tickstream.llm.packing import pack_documents
 from tickstream.llm.prefix_hashes import fingerprint, likeness, with_next
 from tickstream.llm.quality import learn_quality, score_quality
@@ -104,3 +105,18 @@ def language_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("held_out", ~F.col("training")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def scan_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its first confirmed or likeliest licence notice, and how many paragraphs hold one."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    order = F.struct("confirmed", "probability", -F.col("paragraph"), "family", "paragraph")
+    found = find_licences(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max(order).alias("best"), F.count("*").alias("n"))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["id"]), "left").select(
+        "doc_id",
+        F.coalesce("best.family", F.lit("none")).alias("licence"),
+        "best.probability",
+        F.coalesce("best.confirmed", F.lit(False)).alias("confirmed"),
+        "best.paragraph",
+        F.coalesce("n", F.lit(0)).alias("n_notices"),
+    )
