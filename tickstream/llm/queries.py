@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.batches import bound_batches
+from tickstream.llm.embedding_links import vector_links
 from tickstream.llm.language_model import score_texts
 from tickstream.llm.licences import find_licences
 from tickstream.llm.packing import pack_documents
@@ -120,3 +121,9 @@ def scan_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "best.paragraph",
         F.coalesce("n", F.lit(0)).alias("n_notices"),
     )
+
+
+def embedding_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near-duplicate vectors of each vector, its group, and whether it stands for the group."""
+    linked = vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.9)
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
