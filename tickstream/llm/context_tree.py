@@ -16,7 +16,7 @@ kept the next shorter one predicts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import lgamma
 
 import numpy as np
@@ -29,6 +29,7 @@ from tickstream.session import materialize
 DEPTH = 5
 #: Byte strings of all lengths that the scoring tree holds at most.
 CAPACITY = 800_000
+KEPT_SCORES = 2_000_000
 END = b"\n"
 LOG_GAMMA_HALF = lgamma(0.5)
 
@@ -73,9 +74,28 @@ class ContextTree:
     nodes: list[np.ndarray]
     one: list[np.ndarray]
     weight: list[np.ndarray]
+    known: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.uint64))
+    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte given the bytes before it."""
+        """Log10 probability of each byte given the bytes before it; ``codes`` must rise.
+
+        A worker keeps the scores that it has computed, up to a bound.
+        """
+        at = np.minimum(np.searchsorted(self.known, codes), max(len(self.known) - 1, 0))
+        new = codes[self.known[at] != codes] if len(self.known) else codes
+        if len(new):
+            fresh = self._log10(new)
+            if len(self.known) + len(new) > KEPT_SCORES:
+                self.known, self.scores = new[:0], fresh[:0]
+                if len(new) < len(codes):
+                    new, fresh = codes, self._log10(codes)
+            self.known, self.scores = np.concatenate([self.known, new]), np.concatenate([self.scores, fresh])
+            order = np.argsort(self.known, kind="stable")
+            self.known, self.scores = self.known[order], self.scores[order]
+        return self.scores[np.searchsorted(self.known, codes)]
+
+    def _log10(self, codes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(codes))
         context, byte = codes >> np.uint64(8), codes & np.uint64(255)
         for place in range(8):
