@@ -17,7 +17,7 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 NUMBERS = np.random.default_rng(13).integers(1, 1 << 63, size=4096, dtype=np.uint64) * 2 + 1
 
 
-def bound_batches(spark: SparkSession, rows: int = 4000, size: str = "16m") -> None:
+def bound_batches(spark: SparkSession, rows: int = 1500, size: str = "6m") -> None:
     """Bound what one Python task holds at a time, by rows and by bytes."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

@@ -64,7 +64,7 @@ def score_texts(
     uses = _count(learned, often)
     groups = max(groups, total // 2 // GROUP_WORDS)
     about = docs.select(F.monotonically_increasing_id().alias("row"), docs[key], docs[training], docs[text])
-    names = ["group", *(part.split()[0] for part in PARTIAL.split(", ")), "key", "training", "codes", "uses", "texts"]
+    names = ["group", "part", *(part.split()[0] for part in PARTIAL.split(", ")), "key", "training", "codes", "uses", "texts"]
     key_type = docs.schema[key].dataType.simpleString()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def score_texts(
             none = pa.nulls(n, pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(row % groups, pa.int32()), pa.array(row), pa.array(np.diff(first) + 1), pa.array(known), pa.array(base.astype(np.float64)),
+                    *[pa.array(row % groups, pa.int32())] * 2, pa.array(row), pa.array(np.diff(first) + 1), pa.array(known), pa.array(base.astype(np.float64)),
                     pa.array(score.astype(np.float64)), pa.array(np.zeros(n, np.int64)), batch.column(1), pa.array(learn), none, none, none,
                 ],
                 names=names,
@@ -106,14 +106,15 @@ def score_texts(
                 about = planes(np.diff(row[texts] * 2 + learn[texts], prepend=0)) + planes(counts.astype(np.uint32))
                 sent.append((planes(codes[a:b]), planes(times[a:b]), about))
             codes_, times_, texts_ = zip(*sent, strict=True) if sent else ((), (), ())
-            empty = [pa.nulls(len(sent), t) for t in (pa.int64(),) * 3 + (pa.float64(),) * 2 + (pa.int64(), batch.column(1).type, pa.bool_())]
+            empty = [pa.nulls(len(sent), t) for t in (pa.int32(),) + (pa.int64(),) * 3 + (pa.float64(),) * 2 + (pa.int64(), batch.column(1).type, pa.bool_())]
             blobs = [pa.array(x, pa.binary()) for x in (codes_, times_, texts_)]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *empty, *blobs], names=names)
 
     def look_up(table: pa.Table) -> pa.Table:
         """Sums over each text's words in this group, and the number of distinct words learned."""
         valid = pa.compute.is_valid(table["codes"])
-        ready, sent = table.filter(pa.compute.invert(valid)).select(names[1:9]), table.filter(valid)
+        ready, sent = table.filter(pa.compute.invert(valid)).select(names[1:10]), table.filter(valid)
+        ready = ready.append_column("sums", pa.nulls(len(ready), pa.binary()))
         if not len(sent):
             return ready
         codes = np.concatenate([from_planes(x, np.uint64) for x in sent["codes"].to_pylist()])
@@ -129,18 +130,35 @@ def score_texts(
         texts, owner = np.unique(row >> 1, return_inverse=True)
         known = np.bincount(owner, times * (used[at] > 0)).astype(np.int64)
         base = np.bincount(owner, times * np.log10(used[at] + 1.0))
-        rows = np.append(texts, -1)
-        distinct = np.append(np.zeros(len(texts), np.int64), np.count_nonzero(used))
-        zero = np.zeros(len(rows))
-        found = [pa.array(x) for x in (rows, zero.astype(np.int64), np.append(known, 0), np.append(base, 0.0), zero, distinct)]
-        found += [pa.nulls(len(rows), ready.schema.field(f).type) for f in ("key", "training")]
-        return pa.concat_tables([ready, pa.table(found, schema=ready.schema)])
+        # One row for each part of the texts, not for each text.
+        order = np.argsort(texts % groups, kind="stable")
+        bounds = np.searchsorted(texts[order] % groups, np.arange(groups + 1))
+        parts = np.flatnonzero(np.diff(bounds))
+        cuts = [order[bounds[p] : bounds[p + 1]] for p in parts]
+        sums = [texts[c].tobytes() + known[c].tobytes() + base[c].astype(np.float64).tobytes() for c in cuts]
+        distinct = np.zeros(len(parts), np.int64)
+        distinct[0] = np.count_nonzero(used)
+        found = {"part": pa.array(parts, pa.int32()), "distinct": pa.array(distinct), "sums": pa.array(sums, pa.binary())}
+        return pa.concat_tables([ready, pa.table({f.name: found.get(f.name, pa.nulls(len(parts), f.type)) for f in ready.schema})])
+
+    def total(table: pa.Table) -> pa.Table:
+        """One row for each text of the part, and one without a text for the distinct words."""
+        texts = table.filter(pa.compute.is_valid(table["row"])).sort_by("row").select(names[2:10])
+        row, known, base = texts["row"].to_numpy(), texts["n_known"].to_numpy().copy(), texts["base"].to_numpy().copy()
+        for sums in table["sums"].drop_null().to_pylist():
+            n = len(sums) // 24
+            at = np.searchsorted(row, np.frombuffer(sums, np.int64, n))
+            known[at] += np.frombuffer(sums, np.int64, n, 8 * n)
+            base[at] += np.frombuffer(sums, np.float64, n, 16 * n)
+        texts = texts.set_column(2, "n_known", pa.array(known)).set_column(3, "base", pa.array(base))
+        distinct = pa.compute.sum(table["distinct"]).as_py() or 0
+        rest = {"row": pa.array([-1]), "distinct": pa.array([distinct])}
+        return pa.concat_tables([texts, pa.table({f.name: rest.get(f.name, pa.nulls(1, f.type)) for f in texts.schema})])
 
     middle = f"{PARTIAL}, key {key_type}, training boolean"
-    sent = about.mapInArrow(send, f"group int, {middle}, codes binary, uses binary, texts binary")
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score", "distinct")]
-    sums += [F.max("key").alias(key), F.max("training").alias(training)]
-    scored = materialize(sent.groupBy("group").applyInArrow(look_up, middle).groupBy("row").agg(*sums), "scores")
+    sent = about.mapInArrow(send, f"group int, part int, {middle}, codes binary, uses binary, texts binary")
+    counted = sent.groupBy("group").applyInArrow(look_up, f"part int, {middle}, sums binary")
+    scored = materialize(counted.groupBy("part").applyInArrow(total, middle).withColumnsRenamed({"key": key, "training": training}), "scores")
     learned_rows = F.col(training) & (F.col("row") >= 0)
     n, ends, distinct = scored.agg(
         F.coalesce(F.sum(F.when(learned_rows, F.col("n_tokens"))), F.lit(0)), F.count(F.when(learned_rows, 1)), F.coalesce(F.sum("distinct"), F.lit(0))
