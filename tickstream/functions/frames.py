@@ -35,7 +35,8 @@ DECIMAL_POSITIONS = [
 ]
 
 _INT = r"-?(?:0|[1-9][0-9]*)"
-_STR = r'"(?:[^"\\]|\\.)*"'
+# Possessive repeats take long texts and many ticks without recursion.
+_STR = r'"(?:[^"\\]|\\.)*+"'
 # Wire types of a tick in compact JSON: integers at 0, 7, 10 and 11, strings elsewhere.
 TICK_TYPE_PATTERN = (
     r"^\[" + ",".join([_INT] + [_STR] * 6 + [_INT] + [_STR] * 2 + [_INT, _INT]) + r"\]$"
@@ -48,8 +49,10 @@ TICK_TYPE_PATTERN = (
 _SIMPLE = r'"[^"\\\[\],\x00-\x1f]*"'
 _PLAIN_DECIMAL = r'"-?[0-9]{1,30}(?:\.[0-9]{1,30})?"'
 _FAST_TICK = r"\[" + ",".join([_INT, _PLAIN_DECIMAL] + [_SIMPLE] * 5 + [_INT] + [_SIMPLE] * 2 + [_INT, _INT]) + r"\]"
-FAST_TICKER_PATTERN = r"^\[1002,null(?:," + _FAST_TICK + r")*\]"
-# One tick of a fast-path payload: the innermost bracketed groups.
+FAST_TICKER_PATTERN = r"^\[1002,null(?:," + _FAST_TICK + r")*+\]"
+# What stands before the first tick of a fast-path payload.
+FAST_HEAD = "[1002,null"
+# One tick of a fast-path payload: the innermost bracketed groups after the head.
 FAST_TICK_TEXT = r"\[[^\[\]]*\]"
 # A finite decimal number as text (surrounding white space allowed).
 DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
@@ -69,7 +72,7 @@ def payload(value: Column) -> Column:
     """
     start = F.instr(value, "[")
     cut = F.substring(value, start, F.lit(2147483647))
-    return F.when(start > 0, F.regexp_replace(cut, r"[\x00-\x20]+$", ""))
+    return F.when(start > 0, F.regexp_replace(cut, r"[\x00-\x20]+\z", ""))
 
 
 def channel(payload_col: Column) -> Column:

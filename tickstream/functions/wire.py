@@ -11,20 +11,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickstream import schemas
+from tickstream.functions.frames import DECIMAL_PATTERN
 
 _MAX_MS = 9.0e15  # well inside the range where doubles hold whole numbers exactly
 
 
+def number(text: Column) -> Column:
+    """Decimal text as double; null for other forms that a cast would take, such as ``1.5d``."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def whole_ms(text: Column) -> Column:
     """A whole number of epoch ms (``123``, ``123.0``, ``"123"``) as bigint, else null."""
-    d = text.try_cast("double")
+    d = number(text)
     ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_MAX_MS)) & (d == F.floor(d))
     return F.when(ok, d.cast("bigint"))
 
 
 def finite_number(text: Column) -> Column:
     """A finite number (JSON number or numeric text) as double, else null."""
-    d = text.try_cast("double")
+    d = number(text)
     return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -44,7 +50,7 @@ def convert_captures(items: Column) -> Column:
     nums = F.transform(
         items,
         lambda c: F.struct(
-            c["timeStamp"].try_cast("double").alias("t"), c["value"].try_cast("double").alias("v")
+            number(c["timeStamp"]).alias("t"), number(c["value"]).alias("v")
         ),
     )
 
@@ -113,12 +119,12 @@ def split_snapshot_key(key: Column) -> tuple[Column, Column]:
     Both are null when the key is 8 bytes or shorter."""
     n = F.length(key)
     long_enough = n > F.lit(8)
-    label = F.when(long_enough, F.decode(F.substring(key, F.lit(1), n - F.lit(8)), "UTF-8"))
+    label = F.when(long_enough, F.try_validate_utf8(F.substring(key, F.lit(1), n - F.lit(8)).cast("string")))
     tail = F.substring(key, n - F.lit(7), F.lit(8))
     ms = F.conv(F.hex(tail), 16, -10).try_cast("bigint")
     # Eight bytes that are not a plausible epoch-ms value (e.g. a key without
     # them, whose tail is label text) give null rather than an overflow.
-    start_ms = F.when(long_enough & (F.abs(ms) < F.lit(int(_MAX_MS))), ms)
+    start_ms = F.when(long_enough & ms.between(-int(_MAX_MS), int(_MAX_MS)), ms)
     return label, start_ms
 
 

@@ -141,7 +141,9 @@ def classify_frames(
     """
     v = F.col(value)
     staged = frames.withColumn("payload", ff.payload(v))
-    staged = staged.withColumn("_fast", F.coalesce(F.col("payload").rlike(ff.FAST_TICKER_PATTERN), F.lit(False)))
+    # The array alone, without any text after its closing bracket.
+    staged = staged.withColumn("_array", F.regexp_extract("payload", ff.FAST_TICKER_PATTERN, 0))
+    staged = staged.withColumn("_fast", F.coalesce(F.col("_array") != "", F.lit(False)))
     fast = F.col("_fast")
     staged = staged.withColumns(
         {
@@ -151,7 +153,7 @@ def classify_frames(
     )
     staged = staged.withColumn(
         "tick_texts",
-        F.when(fast, F.regexp_extract_all(F.col("payload"), F.lit(ff.FAST_TICK_TEXT), 0)).otherwise(
+        F.when(fast, F.regexp_extract_all(F.substr("_array", F.lit(len(ff.FAST_HEAD) + 1)), F.lit(ff.FAST_TICK_TEXT), 0)).otherwise(
             ff.tick_texts(F.col("_elements"))
         ),
     )
@@ -190,7 +192,7 @@ def classify_frames(
     return (
         staged.withColumn("status", status)
         .withColumn("rejected", F.col("status").isin(*REJECTED))
-        .drop("_elements", "_parsed", "_bad_length", "_bad_type", "_bad_price")
+        .drop("_array", "_elements", "_parsed", "_bad_length", "_bad_type", "_bad_price")
     )
 
 

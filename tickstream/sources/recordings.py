@@ -32,7 +32,7 @@ def read_frame_log(recordings: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     lines = F.split(body, r"\r\n|\r|\n")
-    ends_with_break = body.rlike(r"[\r\n]$")
+    ends_with_break = body.rlike(r"[\r\n]\z")
     kept = (
         F.when(body == "", F.array().cast("array<string>"))
         .when(ends_with_break, F.slice(lines, 1, F.size(lines) - 1))
