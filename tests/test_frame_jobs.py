@@ -8,6 +8,7 @@ from tests import frame_rules as R
 from tests.test_frames import _naive, _raw
 from tickstream.plans import frame_jobs
 from tickstream.plans import inputs
+from tickstream.session import run_folder
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,9 @@ def test_to_captures_drops_only_bad_ticks(spark, odd, raw_odd):
     got = {(r.partition, r.offset, r.tick_pos, r.ticker, _naive(r.ts), r.price) for r in rows}
     assert len(rows) == len(got)
     assert got == want
+
+
+def test_append_capture_log_twice(spark, sf001):
+    table = f"{run_folder(spark, 'append_twice_test')}/captures"
+    once = frame_jobs.append_capture_log_job(spark, sf001, table).count()
+    assert frame_jobs.append_capture_log_job(spark, sf001, table).count() == once > 0

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from tickstream import schemas
 from tickstream.operators.windows import mark_late
 from tickstream.plans import capture_jobs, frame_jobs, inputs
-from tickstream.streaming import jobs
+from tickstream.session import run_folder
+from tickstream.sources.logs import read_log_stream
+from tickstream.streaming import jobs, stages
+from tickstream.streaming.replay import land_slice, stage_slices
 
 
 def _rows(df, key):
@@ -29,7 +35,7 @@ def test_flatten_restart_equals_batch(spark, sf001):
 
 def test_fill_stream_equals_batch(spark, sf001):
     key = ["partition", "offset"]
-    assert _rows(jobs.fill_event_time_stream_job(spark, sf001), key) == _rows(
+    assert _rows(jobs.fill_event_time_stream_job(spark, sf001, stops=2), key) == _rows(
         frame_jobs.fill_event_time_job(spark, sf001), key
     )
 
@@ -53,7 +59,7 @@ def test_window_stream_matches_batch_where_nothing_is_late(spark, sf001):
 
 
 def test_late_stream_marks_batch_late_rows(spark, sf001):
-    late = jobs.late_captures_stream_job(spark, sf001)
+    late = jobs.late_captures_stream_job(spark, sf001, stops=2)
     batch = capture_jobs.drop_late_job(spark, sf001).filter("late")
     cols = ["partition", "offset", "ticker", "ts", "stream_time"]
     assert sorted(late.select(*cols).collect()) == sorted(batch.select(*cols).collect())
@@ -77,25 +83,49 @@ def test_market_stream_matches_batch_where_nothing_is_late(spark, sf001):
             assert stream.get(k) == row, k
 
 
-def test_replay_keeps_partition_order(spark):
-    import datetime as dt
-
-    from tickstream.session import run_folder
-    from tickstream.streaming.replay import replay_log
-
+def _made_up_log(spark):
+    """A log whose write times dip behind the partition's latest one, with one record twice."""
     base = dt.datetime(2026, 3, 2)
-    # A made-up log whose write times dip behind the partition's latest one.
     rows = [
         (p, o, None, f"v{o}", base + dt.timedelta(minutes=(o * 7 + p) % 50 if o % 9 else o))
         for p in range(2) for o in range(60)
     ]
-    rows.append(rows[5])  # a copy of one record
-    log = spark.createDataFrame(rows, "partition int, offset bigint, key string, value string, log_time timestamp")
-    landing = f"{run_folder(spark, 'replay_test')}/landing"
-    replay_log(log, landing, 4)
-    files = spark.read.parquet(landing).withColumn("file", F.input_file_name())
-    spans = files.groupBy("partition", "file").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    assert files.count() == len(rows)
-    for p in range(2):
-        ranges = sorted((r.lo, r.hi) for r in spans if r.partition == p)
-        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    return spark.createDataFrame([*rows, rows[5]], schemas.LOG_SCHEMA)
+
+
+def test_replay_keeps_partition_order(spark):
+    log, run = _made_up_log(spark), run_folder(spark, "replay_test")
+    assert stage_slices(log, f"{run}/slices", rows_per_slice=31) == 4
+    ends, landed = {}, 0
+    for number in range(4):
+        land_slice(log, f"{run}/slices", number, f"{run}/landing-{number}")
+        rows = spark.read.parquet(f"{run}/landing-{number}").collect()
+        landed += len(rows)
+        assert all(r.offset > ends.get(r.partition, -1) for r in rows)
+        ends |= {p: max(r.offset for r in rows if r.partition == p) for p in {r.partition for r in rows}}
+    assert landed == log.count()
+
+
+def test_replay_of_an_empty_log(spark):
+    log, run = _made_up_log(spark).limit(0), run_folder(spark, "replay_test")
+    assert stage_slices(log, f"{run}/slices") == 1
+    land_slice(log, f"{run}/slices", 0, f"{run}/landing")
+    assert spark.read.schema(log.schema).parquet(f"{run}/landing").count() == 0
+
+
+def test_copies_in_later_batches_are_written_once(spark):
+    run = run_folder(spark, "copies_test")
+
+    def frame(offset, price):
+        # Made-up frames: a price that is no number is rejected.
+        tick = f'[125,"{price}","1.1","0.9","0.1","5","6",0,"1.2","0.8",0,0]'
+        return 0, offset, "2026-03-02T10:00:00.000 UTC", f"[1002,null,{tick}]", dt.datetime(2026, 3, 2, 10)
+
+    good, bad = frame(0, "1.5"), frame(1, "none")
+    for batch in ([good, bad], [good, bad, frame(2, "2.5")], [frame(2, "2.5"), bad], [frame(3, "3.5")]):
+        spark.createDataFrame(batch, schemas.LOG_SCHEMA).write.mode("append").parquet(f"{run}/landing")
+        source = read_log_stream(spark, f"{run}/landing")
+        stages.start_flatten(source, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    written = spark.read.schema(stages.DECODED).parquet(f"{run}/out/decoded")
+    assert sorted((r.offset, r.price) for r in stages.decoded_captures(written).collect()) == [(0, 1.5), (2, 2.5), (3, 3.5)]
+    assert [r.offset for r in stages.decoded_quarantine(written).collect()] == [1]

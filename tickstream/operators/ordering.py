@@ -55,9 +55,12 @@ def running_max(
     width: int = DEFAULT_BUCKET_WIDTH,
     levels: int = 2,
     bucket: str = BUCKET,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out`` = greatest ``value`` among rows of the same ``partition`` whose
     ``offset`` is at or below (``inclusive``) or strictly below the row's own.
+    Where rows that share an offset have an order of their own, ``ties`` names
+    the columns that give it.
 
     No window ever spans a whole log partition: the rest of the row's own
     bucket comes from a window over that bucket, and the greatest value of all
@@ -79,9 +82,8 @@ def running_max(
     else:
         earlier = Window.partitionBy(partition).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
         prior = per_bucket.select(partition, bucket, F.max(bucket_max).over(earlier).alias(prior_max))
-    within = Window.partitionBy(partition, bucket).orderBy(offset).rangeBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1
-    )
+    within = Window.partitionBy(partition, bucket).orderBy(offset, *ties)
+    within = (within.rowsBetween if ties else within.rangeBetween)(Window.unboundedPreceding, 0 if inclusive else -1)
     within_max = f"{bucket}_within"
     return (
         df.withColumn(within_max, F.max(value).over(within))
@@ -101,10 +103,11 @@ def ordered_collect(
     split: Sequence[str] = ("partition", BUCKET),
     flatten_lists: bool = False,
     extra: Sequence[Column] = (),
+    repeats: bool = False,
 ) -> DataFrame:
     """One row per ``group`` with ``out`` = array of ``struct(fields)`` sorted by
     ``split`` then ``order``; copies of a row (equal in split, order and fields)
-    count once.
+    count once, or each time with ``repeats``.
 
     Built in two levels so that a hot group is never sorted in one task: the
     first level collects a sorted chunk per ``group + split`` (copies removed
@@ -124,7 +127,7 @@ def ordered_collect(
         return F.struct(*[x[c].alias(c) for c in fields])
 
     level1 = df.groupBy(*(group + split)).agg(
-        F.transform(F.array_sort(F.collect_set(item)), strip).alias("_chunk")
+        F.transform(F.array_sort((F.collect_list if repeats else F.collect_set)(item)), strip).alias("_chunk")
     )
     level1 = level1.withColumn("_n", F.size("_chunk"))
     chunk = F.struct(*[F.col(c) for c in split], F.col("_chunk").alias("_chunk"))

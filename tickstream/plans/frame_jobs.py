@@ -62,7 +62,8 @@ def tick_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows.write.partitionBy("kind", "day").parquet(f"{run}/outputs")
     cols = ["partition", "offset", "tick_pos", "ts", *fo.tick_table_columns().keys()]
-    return spark.read.parquet(f"{run}/outputs/kind=tick").select(*cols)
+    written = spark.read.schema(rows.schema).parquet(f"{run}/outputs")
+    return written.where("kind = 'tick'").select(*cols)
 
 
 def frozen_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +97,19 @@ def minute_price_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_captures_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capture table as a ticker-keyed JSON log."""
+    """Write the capture table as a ticker-keyed JSON log."""
+    run = run_folder(spark, "export_captures")
     caps = fl.captures_of(fl.decode_feed(inputs.frames(spark, data_dir)))
-    return export_captures(caps).select("partition", "offset", "tick_pos", "key", "value")
+    log = export_captures(caps).select("partition", "offset", "tick_pos", "key", "value")
+    sinks.write_log(log, f"{run}/log")
+    return spark.read.schema(log.schema).parquet(f"{run}/log")
 
 
-def append_capture_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append captures to a table partitioned by UTC date; re-runs add nothing."""
-    run = run_folder(spark, "append_capture_log")
+def append_capture_log_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append captures to ``table`` (a new one when not given), partitioned by UTC
+    date; running the same input again adds nothing."""
     caps = fl.captures_of(fl.decode_feed(inputs.frames(spark, data_dir))).withColumn("day", F.to_date("ts"))
-    path = f"{run}/captures"
+    path = table or f"{run_folder(spark, 'append_capture_log')}/captures"
     keys = ["partition", "offset", "tick_pos"]
     sinks.append_new_rows(spark, caps, path, keys)
     return spark.read.parquet(path).select(*fl.CAPTURE_COLUMNS, "day")

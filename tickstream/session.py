@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,11 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/tickstream/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder name for one run of ``job`` under the checkpoint
+    root; the first write to it creates it."""
+    return f"{checkpoint_root(spark)}/tickstream/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickstream.session import materialize
 
 
 def write_table(
@@ -70,13 +73,17 @@ def append_new_rows(
 
     Re-running the same input, or retrying after a failed write (which commits
     nothing), leaves the table unchanged; a disjoint set of records adds only
-    its own rows.  The key includes the partition columns, so the anti-join
-    reads only the partitions that the new rows fall in.
+    its own rows.  Only the table's partitions that the new rows fall in are
+    read; their values (days) are few and go into the plan.
     """
     keys = list(dict.fromkeys(list(partition_by) + list(keys)))
     new = rows.dropDuplicates(keys)
     existing = read_if_exists(spark, path)
     if existing is not None:
+        new = materialize(new, "appended")
+        for column in partition_by:
+            values = [r[0] for r in new.select(column).distinct().collect()]
+            existing = existing.where(F.col(column).isin(values))
         new = new.join(existing.select(*keys), keys, "left_anti")
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 

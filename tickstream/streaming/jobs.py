@@ -1,29 +1,30 @@
 """Streaming jobs over a folder of tables.
 
-Each job replays the stored log into a landing folder (see ``replay_log``),
-runs its streaming queries until the landed input is consumed
-(``availableNow``) and returns the table its final stage appended to.  The
-``*_restart`` jobs stop after part of the input and resume from the same
-checkpoints once the rest has landed.
+Each job replays the stored log into a landing folder, one slice after another
+in arrival order.  After each slice its streaming queries run until they have
+consumed what has landed (``availableNow``) and stop; the next slice resumes
+them from their checkpoints.  The job returns the table its final stage
+appended to.  The ``*_restart`` jobs stop at least twice on the way, whatever
+the size of the log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream import schemas
 from tickstream.plans import flatten as fl
 from tickstream.plans import inputs
 from tickstream.session import run_folder
 from tickstream.sources.logs import read_log_stream
 from tickstream.streaming import stages as st
-from tickstream.streaming.replay import replay_log
+from tickstream.streaming.replay import land_slice, stage_slices
 from tickstream.sources.wire import decode_capture_log, decode_window_log
 
-SLICES = 4
+STOPS = 2
 WINDOW_SCHEMA = (
     "label string, window_start timestamp, window_end timestamp, ticker string, "
     "captures array<struct<ts:timestamp,price:double>>, last_ts timestamp"
@@ -41,38 +42,38 @@ def _finish(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
-def _source(spark: SparkSession, landing: str) -> DataFrame:
-    return read_log_stream(spark, landing, max_files_per_trigger=1)
+def _source(spark: SparkSession, run: str) -> DataFrame:
+    return read_log_stream(spark, f"{run}/landing")
 
 
-def _land(spark: SparkSession, data_dir: str, table: str, landing: str, start: int = 0, stop: int | None = None) -> None:
-    replay_log(inputs.log(spark, data_dir, table), landing, SLICES, start, stop)
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, run: str, consume: Callable[[SparkSession, str], None], stops: int = 0
+) -> None:
+    """Land the log slice by slice; ``consume`` runs the job's queries on each."""
+    log = inputs.log(spark, data_dir, table)
+    for number in range(stage_slices(log, f"{run}/slices", at_least=stops + 1)):
+        land_slice(log, f"{run}/slices", number, f"{run}/landing")
+        consume(spark, run)
 
 
 def _flatten_once(spark: SparkSession, run: str) -> None:
-    _finish(st.start_flatten(_source(spark, f"{run}/landing"), f"{run}/out", f"{run}/checkpoints"))
+    _finish([st.start_flatten(_source(spark, run), f"{run}/out", f"{run}/checkpoints/flatten")])
 
 
-def flatten_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """Decode the frame log as a stream: captures and quarantine appended."""
     run = run_folder(spark, "flatten_feed_stream")
-    _land(spark, data_dir, "feed_frames", f"{run}/landing")
-    _flatten_once(spark, run)
-    return st.read_batches(spark, f"{run}/out/captures")
+    _replay(spark, data_dir, "feed_frames", run, _flatten_once, stops)
+    return st.decoded_captures(spark.read.schema(st.DECODED).parquet(f"{run}/out/decoded"))
 
 
 def flatten_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the streaming decode half-way and resume it from its checkpoints."""
-    run = run_folder(spark, "flatten_feed_restart")
-    _land(spark, data_dir, "feed_frames", f"{run}/landing", 0, SLICES // 2)
-    _flatten_once(spark, run)
-    _land(spark, data_dir, "feed_frames", f"{run}/landing", SLICES // 2)
-    _flatten_once(spark, run)
-    return st.read_batches(spark, f"{run}/out/captures")
+    """Stop the streaming decode on the way and resume it from its checkpoint."""
+    return flatten_feed_stream_job(spark, data_dir, STOPS)
 
 
 def _window_once(spark: SparkSession, run: str) -> None:
-    src = _source(spark, f"{run}/landing")
+    src = _source(spark, run)
     caps = st.log_captures_stream(src)
     wins = st.window_stream(caps, "1 minute", "1 minute")
     bad = st.log_quarantine_stream(decode_capture_log(src))
@@ -82,44 +83,38 @@ def _window_once(spark: SparkSession, run: str) -> None:
     ])
 
 
-def window_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """One-minute windows (grace 1 min) of the capture log as a stream."""
     run = run_folder(spark, "window_feed_stream")
-    _land(spark, data_dir, "capture_log", f"{run}/landing")
-    _window_once(spark, run)
+    _replay(spark, data_dir, "capture_log", run, _window_once, stops)
     return spark.read.parquet(f"{run}/windows")
 
 
 def window_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the window stream half-way; open windows survive in its state."""
-    run = run_folder(spark, "window_feed_restart")
-    _land(spark, data_dir, "capture_log", f"{run}/landing", 0, SLICES // 2)
-    _window_once(spark, run)
-    _land(spark, data_dir, "capture_log", f"{run}/landing", SLICES // 2)
-    _window_once(spark, run)
-    return spark.read.parquet(f"{run}/windows")
+    """Stop the window stream on the way; open windows survive in its state."""
+    return window_feed_stream_job(spark, data_dir, STOPS)
 
 
-def snapshot_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market snapshots of the window log as a stream."""
-    run = run_folder(spark, "snapshot_feed_stream")
-    _land(spark, data_dir, "window_log", f"{run}/landing")
-    src = _source(spark, f"{run}/landing")
+def _snapshot_once(spark: SparkSession, run: str) -> None:
+    src = _source(spark, run)
     snaps = st.snapshot_stream(st.window_log_stream(src), "1 minute", "1 minute")
     bad = st.log_quarantine_stream(decode_window_log(src))
     _finish([
         st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True),
         st.append_stream(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
     ])
+
+
+def snapshot_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market snapshots of the window log as a stream."""
+    run = run_folder(spark, "snapshot_feed_stream")
+    _replay(spark, data_dir, "window_log", run, _snapshot_once)
     return spark.read.parquet(f"{run}/snapshots")
 
 
 def _market_once(spark: SparkSession, run: str) -> None:
     _flatten_once(spark, run)
-    caps_schema = T.StructType(schemas.CAPTURE_TABLE.fields + [T.StructField("batch_id", T.LongType())])
-    # Each trigger takes every new file, so whole upstream batches arrive
-    # together and in order.
-    caps = st.read_table_stream(spark, f"{run}/out/captures", caps_schema, max_files=None).drop("batch_id")
+    caps = st.decoded_captures(st.read_table_stream(spark, f"{run}/out/decoded", st.DECODED))
     order = ("offset", "tick_pos")
     _finish([
         st.append_stream(st.window_stream(caps, "1 second", "1 second", order), f"{run}/out/windows_1s",
@@ -127,65 +122,63 @@ def _market_once(spark: SparkSession, run: str) -> None:
         st.append_stream(st.window_stream(caps, "1 minute", "1 minute", order), f"{run}/out/windows_1m",
                  f"{run}/checkpoints/windows_1m", True),
     ])
-    minutes = st.read_table_stream(
-        spark, f"{run}/out/windows_1m", spark.read.schema(WINDOW_SCHEMA).parquet(f"{run}/out/windows_1m").schema,
-        max_files=None,
-    )
+    minutes = st.read_table_stream(spark, f"{run}/out/windows_1m", WINDOW_SCHEMA)
     snaps = st.snapshot_stream(st.windows_as_records(minutes), "1 minute", "1 minute")
     _finish([st.append_stream(snaps, f"{run}/out/snapshots_1m", f"{run}/checkpoints/snapshots_1m", True)])
 
 
-def market_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """The full application as streams; returns the minute snapshots."""
     run = run_folder(spark, "market_feed_stream")
-    _land(spark, data_dir, "feed_frames", f"{run}/landing")
-    _market_once(spark, run)
+    _replay(spark, data_dir, "feed_frames", run, _market_once, stops)
     return spark.read.parquet(f"{run}/out/snapshots_1m")
 
 
 def market_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full streaming application stopped half-way and resumed."""
-    run = run_folder(spark, "market_feed_restart")
-    _land(spark, data_dir, "feed_frames", f"{run}/landing", 0, SLICES // 2)
-    _market_once(spark, run)
-    _land(spark, data_dir, "feed_frames", f"{run}/landing", SLICES // 2)
-    _market_once(spark, run)
-    return spark.read.parquet(f"{run}/out/snapshots_1m")
+    """The full streaming application stopped on the way and resumed."""
+    return market_feed_stream_job(spark, data_dir, STOPS)
+
+
+def _chained_once(spark: SparkSession, run: str) -> None:
+    caps = fl.captures_of(fl.decode_feed(_source(spark, run)), dedup=False)
+    snaps = st.chained_snapshot_stream(caps, "1 minute", "1 minute")
+    _finish([st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True)])
 
 
 def chained_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows and snapshots in one streaming query."""
     run = run_folder(spark, "chained_snapshot_stream")
-    _land(spark, data_dir, "feed_frames", f"{run}/landing")
-    caps = fl.captures_of(fl.decode_feed(_source(spark, f"{run}/landing")), dedup=False)
-    snaps = st.chained_snapshot_stream(caps, "1 minute", "1 minute")
-    _finish([st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True)])
+    _replay(spark, data_dir, "feed_frames", run, _chained_once)
     return spark.read.parquet(f"{run}/snapshots")
 
 
-def fill_event_time_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fill_once(spark: SparkSession, run: str) -> None:
+    filled = st.fill_event_time_stream(_source(spark, run))
+    _finish([st.append_stream(filled, f"{run}/filled", f"{run}/checkpoints/filled", True)])
+
+
+def fill_event_time_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """Partition-time fallback on a stream, with the greatest time in state."""
     run = run_folder(spark, "fill_event_time_stream")
-    _land(spark, data_dir, "feed_frames", f"{run}/landing")
-    filled = st.fill_event_time_stream(_source(spark, f"{run}/landing"))
-    _finish([st.append_stream(filled, f"{run}/filled", f"{run}/checkpoints/filled", True)])
+    _replay(spark, data_dir, "feed_frames", run, _fill_once, stops)
     return spark.read.parquet(f"{run}/filled")
 
 
-def late_captures_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route captures too late for their window to a side table while the
-    windows of the kept ones are emitted; returns the late captures."""
-    run = run_folder(spark, "late_captures_stream")
-    _land(spark, data_dir, "capture_log", f"{run}/landing")
-    marked = st.mark_late_stream(st.log_captures_stream(_source(spark, f"{run}/landing")), "1 minute", "1 minute")
+def _late_once(spark: SparkSession, run: str) -> None:
+    marked = st.mark_late_stream(st.log_captures_stream(_source(spark, run)), "1 minute", "1 minute")
     _finish([st.append_stream(marked, f"{run}/marked", f"{run}/checkpoints/marked", True)])
-    marked_stream = st.read_table_stream(
-        spark, f"{run}/marked", spark.read.schema(MARKED_SCHEMA).parquet(f"{run}/marked").schema, max_files=None
-    )
+    marked_stream = st.read_table_stream(spark, f"{run}/marked", MARKED_SCHEMA)
     late = marked_stream.filter(F.col("late")).drop("late")
     kept = marked_stream.filter(~F.col("late")).select("partition", "offset", "ticker", "ts", "price")
     _finish([
         st.append_stream(late, f"{run}/late_captures", f"{run}/checkpoints/late_captures", True),
         st.append_stream(st.window_stream(kept, "1 minute", "1 minute"), f"{run}/windows", f"{run}/checkpoints/windows", True),
     ])
+
+
+def late_captures_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
+    """Route captures too late for their window to a side table while the
+    windows of the kept ones are emitted; returns the late captures."""
+    run = run_folder(spark, "late_captures_stream")
+    _replay(spark, data_dir, "capture_log", run, _late_once, stops)
     return spark.read.parquet(f"{run}/late_captures")

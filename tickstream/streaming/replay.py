@@ -1,35 +1,43 @@
-"""Backfill: replay a stored log dump into a landing folder as a sequence of files."""
+"""Backfill: replay a stored log dump as a stream, slice by slice in arrival order."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickstream.operators.ordering import BUCKET, running_max
 
-from tickstream.operators.ordering import running_max
+# Log records that one micro-batch of a replay takes on average.
+ROWS_PER_SLICE = 500_000_000
 
 
-def replay_log(
-    log: DataFrame, landing: str, n_files: int, start: int = 0, stop: int | None = None, files_per_slice: int = 1
-) -> None:
-    """Append the log to ``landing`` as ``n_files`` slices, one after another, in
-    the order the records arrived; each slice is ``files_per_slice`` files, a log
-    partition's rows kept in one of them (read with ``maxFilesPerTrigger`` equal
-    to ``files_per_slice`` to take one slice per micro-batch).
+def stage_slices(log: DataFrame, path: str, at_least: int = 1, rows_per_slice: int = ROWS_PER_SLICE) -> int:
+    """Write the log to ``path`` cut into slices by arrival, and return how many
+    slices there are: as many as the log's size asks for, or ``at_least``.
 
     A record's slice is set by the greatest log (write) time of its partition
     up to its offset, which never decreases along a partition: every log
-    partition stays in offset order, copies of a record land together, and the
-    partitions advance through time side by side.  ``start`` and ``stop``
-    select a range of slices, to replay part of the log now and the rest later.
+    partition stays in offset order from slice to slice, copies of a record lie
+    in the same slice, and the partitions advance through time side by side.
+    All slices come from one pass, spread over tasks by offset bucket.
     """
-    timed = running_max(log, "log_time", "_arrival").withColumn("_us", F.unix_micros("_arrival"))
-    bounds = log.agg(F.min(F.unix_micros("log_time")).alias("lo"), F.max(F.unix_micros("log_time")).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = F.floor((hi - lo) / F.lit(n_files)) + F.lit(1)
-    sliced = timed.withColumn("_slice", F.floor((F.col("_us") - lo) / width).cast("int")).select(
-        *log.columns, "_slice"
-    )
-    for k in range(start, n_files if stop is None else stop):
-        part = sliced.filter(F.col("_slice") == k).drop("_slice")
-        part.repartition(files_per_slice, "partition").write.mode("append").parquet(landing)
+    written = F.unix_micros("log_time")
+    size = log.agg(F.count(F.lit(1)).alias("rows"), F.min(written).alias("first"), F.max(written).alias("last")).first()
+    slices = max(at_least, ceil(size.rows / rows_per_slice), 1)
+    first, last = size["first"] or 0, size["last"] or 0
+    width = (last - first) // slices + 1
+    arrival = F.unix_micros("_arrival") - F.lit(first)
+    timed = running_max(log, "log_time", "_arrival").drop(BUCKET)
+    sliced = timed.withColumn("slice", F.floor(arrival / F.lit(width)).cast("int")).drop("_arrival")
+    sliced.write.partitionBy("slice").parquet(path)
+    return slices
+
+
+def land_slice(log: DataFrame, path: str, number: int, landing: str) -> None:
+    """Append one slice of the ``log`` staged in ``path`` to the folder that a stream reads."""
+    schema = T.StructType([*log.schema.fields, T.StructField("slice", T.IntegerType())])
+    staged = log.sparkSession.read.schema(schema).parquet(path)
+    staged.where(F.col("slice") == number).drop("slice").write.mode("append").parquet(landing)

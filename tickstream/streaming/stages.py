@@ -25,44 +25,59 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.start(path)
 
 
-def _batch_writer(path: str, build):
-    """foreachBatch body: write ``build(batch)`` to its own ``batch_id=N``
-    folder, replacing it if the batch is run again, so the table ends with each
-    batch once."""
+# How far each log partition has been decoded.
+REACHED = "partition int, reached bigint"
+DECODED = (
+    "partition int, offset bigint, ts timestamp, key string, value string, rejected boolean, tick_pos int, "
+    "ticker string, price double, status string, batch_id bigint, kind string"
+)
+
+
+def _decode_batch(out: str):
+    """foreachBatch body of :func:`start_flatten`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        if batch_id:
+            before = spark.read.schema(REACHED).parquet(f"{out}/reached/batch_id={batch_id - 1}")
+        else:
+            before = spark.createDataFrame([], REACHED)
+        new = batch.join(before, "partition", "left").where("reached IS NULL OR offset > reached").drop("reached")
+        rows = fl.split_rows(fl.decode_feed(new))
+        rows.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/decoded/batch_id={batch_id}")
+        ends = batch.groupBy("partition").agg(F.max("offset").alias("reached")).unionByName(before)
+        ends = ends.groupBy("partition").agg(F.max("reached").alias("reached"))
+        ends.write.mode("overwrite").parquet(f"{out}/reached/batch_id={batch_id}")
 
     return write
 
 
-def start_flatten(frames: DataFrame, out: str, checkpoints: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Append captures to ``out/captures`` and rejected frames to
-    ``out/quarantine``, one query and checkpoint per output.
+def start_flatten(frames: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append captures and rejected frames to the table ``out/decoded``, decoding
+    each frame once; read them with :func:`decoded_captures` and
+    :func:`decoded_quarantine`.
 
-    Copies of a log record arrive together (a replay repeats a record in place),
-    so each micro-batch removes its copies before decoding; committed source
-    offsets keep a record from arriving in two batches.  Each batch is written
-    to its own folder, replaced when the batch is retried.
+    Each log partition arrives in offset order, so a record at or below the
+    highest offset of the batches before is a copy and is dropped; copies within
+    a batch are removed there.  Every batch has its own folders, replaced when
+    the batch is run again after a failure, and looks only at earlier batches:
+    each record is written once however often the job stops.
     """
-    outputs = {
-        "captures": lambda b: fl.captures_of(fl.decode_feed(b)),
-        "quarantine": lambda b: fl.rejected_of(fl.decode_feed(b)),
-    }
-    queries = []
-    for name, build in outputs.items():
-        writer = (
-            frames.writeStream.foreachBatch(_batch_writer(f"{out}/{name}", build))
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    return queries
+    writer = frames.writeStream.foreachBatch(_decode_batch(out)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by :func:`start_flatten`, without its batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def decoded_captures(decoded: DataFrame) -> DataFrame:
+    """The captures of a table (or stream) that :func:`start_flatten` writes."""
+    return decoded.where("kind = 'capture'").select(*fl.CAPTURE_COLUMNS)
+
+
+def decoded_quarantine(decoded: DataFrame) -> DataFrame:
+    """The rejected frames of a table that :func:`start_flatten` writes, with their reason."""
+    return decoded.where("kind = 'quarantine'").select(
+        "partition", "offset", F.col("status").alias("reason"), "key", "value"
+    )
 
 
 def log_quarantine_stream(decoded: DataFrame) -> DataFrame:
@@ -261,10 +276,7 @@ def mark_late_stream(captures: DataFrame, width: str = "1 minute", grace: str =
     )
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = 1) -> DataFrame:
-    """A table as a stream of its new files (batch folders are discovered)."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path)
-
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table as a stream: each trigger takes every new file, so whole upstream
+    batches arrive together and in order (batch folders are discovered)."""
+    return spark.readStream.schema(schema).format("parquet").load(path)
