@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tickstream.functions import frames as ff
 from tickstream.functions.wire import finite_number, split_snapshot_key
-from tickstream.operators.frames import classify_frames
+from tickstream.operators.frames import capture_columns, classify_frames
+from tickstream.sources.wire import decode_window_log
 
 TICK = '[121,"{}","2","1","0.1","5","6",0,"9","1",0,0]'
 
@@ -41,3 +42,18 @@ def test_bad_snapshot_keys_give_null(spark):
     rows = spark.createDataFrame([(bytearray(b"\xff\xfe" + b"\x00" * 8),), (bytearray(b"ab\x80" + b"\x00" * 7),)], "k binary")
     label, start = split_snapshot_key(F.col("k"))
     assert [tuple(r) for r in rows.select(label, start).collect()] == [(None, 0), ("ab", None)]
+
+
+def test_window_tickers_are_text(spark):
+    """Made-up window records: a number or null is no ticker."""
+    values = ['{"ticker":%s,"captureWindow":{"captures":[]}}' % t for t in ('"125"', "125", "null", '"B\\u00e9"')]
+    rows = [(0, n, "2026-03-02:1000:00", v, None) for n, v in enumerate(values)]
+    decoded = decode_window_log(spark.createDataFrame(rows, "partition int, offset bigint, key string, value string, log_time timestamp"))
+    got = {r.offset: (r.ticker, r.reason) for r in decoded.collect()}
+    assert got == {0: ("125", None), 1: (None, "no_ticker"), 2: (None, "no_ticker"), 3: ("B\u00e9", None)}
+
+
+def test_pair_id_beyond_64_bits(spark):
+    big = "123456789012345678901234567890"
+    parts = spark.createDataFrame([([big, "1.5"],), (["125", "2.5"],)], "_parts array<string>")
+    assert [r.ticker for r in parts.select(capture_columns()["ticker"].alias("ticker")).collect()] == [big, "125"]

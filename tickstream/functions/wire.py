@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickstream import schemas
 from tickstream.functions.frames import DECIMAL_PATTERN
 
-_MAX_MS = 9.0e15  # well inside the range where doubles hold whole numbers exactly
+_MAX_MS = (2**63 - 1) // 1000  # what a timestamp holds, in microseconds
 
 
 def number(text: Column) -> Column:
@@ -24,7 +24,7 @@ def number(text: Column) -> Column:
 def whole_ms(text: Column) -> Column:
     """A whole number of epoch ms (``123``, ``123.0``, ``"123"``) as bigint, else null."""
     d = number(text)
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_MAX_MS)) & (d == F.floor(d))
+    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float(_MAX_MS))) & (d == F.floor(d))
     return F.when(ok, d.cast("bigint"))
 
 
@@ -56,7 +56,7 @@ def convert_captures(items: Column) -> Column:
 
     def capture(n: Column) -> Column:
         t, v = n["t"], n["v"]
-        ok_t = ~F.isnan(t) & (F.abs(t) < F.lit(_MAX_MS)) & (t == F.floor(t))
+        ok_t = ~F.isnan(t) & (F.abs(t) < F.lit(float(_MAX_MS))) & (t == F.floor(t))
         ok_v = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
         return F.when(
             ok_t & ok_v, F.struct(F.timestamp_millis(t.cast("bigint")).alias("ts"), v.alias("price"))
@@ -124,7 +124,7 @@ def split_snapshot_key(key: Column) -> tuple[Column, Column]:
     ms = F.conv(F.hex(tail), 16, -10).try_cast("bigint")
     # Eight bytes that are not a plausible epoch-ms value (e.g. a key without
     # them, whose tail is label text) give null rather than an overflow.
-    start_ms = F.when(long_enough & ms.between(-int(_MAX_MS), int(_MAX_MS)), ms)
+    start_ms = F.when(long_enough & ms.between(-_MAX_MS, _MAX_MS), ms)
     return label, start_ms
 
 

@@ -219,7 +219,8 @@ def capture_columns(parts: str | Column = "_parts") -> dict[str, Column]:
     """Ticker (pair id as decimal text) and last price (double) of a decoded tick."""
     p = F.col(parts) if isinstance(parts, str) else parts
     return {
-        "ticker": F.get(p, 0).try_cast("bigint").cast("string"),
+        # An id beyond 64 bits keeps its own text.
+        "ticker": F.coalesce(F.get(p, 0).try_cast("bigint").cast("string"), F.get(p, 0)),
         "price": F.get(p, 1).try_cast("double"),
     }
 

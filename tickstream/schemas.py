@@ -69,7 +69,7 @@ CAPTURE_TABLE = T.StructType(
 # whole numbers and finiteness themselves.
 WIRE_CAPTURE = "struct<timeStamp:string,value:string>"
 WIRE_WINDOW = (
-    "struct<ticker:string,captureWindow:struct<captures:"
+    "struct<ticker:variant,captureWindow:struct<captures:"
     "array<struct<timeStamp:string,value:string>>>>"
 )
 WIRE_SNAPSHOT = "struct<capture:map<string,array<struct<timeStamp:string,value:string>>>>"

@@ -57,13 +57,15 @@ def decode_window_log(log: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
     """
     parsed = fw.parse_window(F.col("value"))
     staged = log.withColumn("_w", parsed).withColumn("_t", label_time(F.col("key")))
+    is_text = F.schema_of_variant("_w.ticker") == "STRING"
+    staged = staged.withColumn("_ticker", F.when(is_text, F.try_variant_get("_w.ticker", "$", "string")))
     # Materialized once: the reason and the output both read the converted list.
     staged = staged.withColumn("_converted", fw.convert_captures(F.col("_w.captureWindow.captures")))
     reason = (
         F.when(F.col("_t").isNull(), "bad_label")
         .when(F.col("value").isNull(), "null_value")
         .when(F.col("_w").isNull(), "bad_json")
-        .when(F.col("_w.ticker").isNull(), "no_ticker")
+        .when(F.col("_ticker").isNull(), "no_ticker")
         .when(~fw.all_present(F.col("_converted")), "bad_captures")
     )
     staged = staged.withColumn("_reason", reason)
@@ -75,7 +77,7 @@ def decode_window_log(log: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
         F.col("_t").alias("snap_time"),
         add_ms(F.col("_t"), -int(width_ms)).alias("window_start"),
         F.col("_t").alias("window_end"),
-        F.col("_w.ticker").alias("ticker"),
+        F.col("_ticker").alias("ticker"),
         caps.alias("captures"),
         reason.alias("reason"),
     )
