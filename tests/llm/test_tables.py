@@ -102,3 +102,11 @@ def test_licences_are_told_from_talk_about_them(spark):
     texts = ["x\nReleased under the MIT License.", "You need a license to fish here.", None, "Licensed under the Apache License, Version 2.0."]
     found = find_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in found) == [(0, 1, "MIT", True), (3, 0, "Apache", True)]
+
+
+def test_language_scores_of_no_rows_and_of_rows_without_training(spark, docs):
+    assert score_texts(docs.selectExpr("doc_id", "text", "true training").limit(0), "training").collect() == []
+    scored = score_texts(docs.selectExpr("doc_id", "text", "false training"), "training").collect()
+    # Nothing is known: every byte is one of 256.
+    assert len(scored) == docs.count() and all(r.n_known == 0 and r.train_tokens == 0 for r in scored)
+    assert max(r.score for r in scored) == pytest.approx(-math.log10(256))

@@ -4,19 +4,20 @@ A byte is predicted as eight binary decisions.  For each decision there is one n
 for every context of the preceding 0 to ``depth`` bytes, which counts zeros and ones
 and estimates by Krichevsky-Trofimov.  A node mixes its own estimate with that of
 the next longer context, in proportion to how well each has coded the training text,
-so the prediction weighs all tree sources up to the full depth.
-
-Counting covers the whole training text: batches count their distinct byte strings,
-which are shuffled on the two bytes nearest the predicted one, so each group holds
-whole subtrees.  The tree that scores has a fixed capacity, so it can be sent to
-every executor whatever the corpus; it keeps the most frequent contexts whole, and where one is not
-kept the next shorter one predicts.
+so the prediction weighs all tree sources up to the full depth.  Contexts that the
+training text lacks leave the prediction to the longest one that it holds.
+
+The tree holds every context of the training text and is never in one place.  Texts are
+kept in chunks; each chunk sends its distinct byte strings to groups by the two bytes
+nearest the predicted one, so a group holds whole subtrees, and gets back what each
+string scores.  Only the nodes of contexts of 0 and 1 bytes, at most 65,536 strings, go to
+every executor; their weights are those of a tree two bytes deep.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from math import lgamma
 
 import numpy as np
@@ -24,12 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.session import materialize
+from tickstream.llm.batches import from_planes, planes
 
 DEPTH = 5
-#: Byte strings of all lengths that the scoring tree holds at most.
-CAPACITY = 800_000
-KEPT_SCORES = 2_000_000
+#: Bytes of context by which strings are grouped; the nodes of shorter contexts are shared.
+NEAREST = 2
 END = b"\n"
 LOG_GAMMA_HALF = lgamma(0.5)
 
@@ -39,20 +39,24 @@ def normal(text: bytes | None) -> bytes:
     return b" ".join((text or b"").lower().split()) + END
 
 
-def strings(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``depth`` bytes before it as one number, and where each text begins.
+def strings(forms: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the given forms with the ``depth`` bytes before it as one number, and where each form begins.
 
-    The byte itself is lowest; before a text's start stand ends of text.
+    The nearest byte before is highest and the byte itself lowest; before a form's start stand ends.
     """
-    forms = [normal(text) for text in texts.cast(pa.binary()).to_pylist()]
-    stream = np.frombuffer((END * depth).join([b"", *forms]), dtype=np.uint8)
-    codes = np.zeros(len(stream), dtype=np.uint64)
-    for back in range(depth + 1):
-        codes[back:] |= stream[: len(stream) - back].astype(np.uint64) << np.uint64(8 * back)
-    sizes = np.array([*map(len, forms)], dtype=np.int64)
-    starts = np.cumsum(sizes) - sizes
-    own = np.repeat(depth * np.arange(1, len(sizes) + 1), sizes) + np.arange(sizes.sum())
-    return codes[own], starts
+    stream = np.frombuffer(END * depth + forms.replace(END, END * (depth + 1)), dtype=np.uint8)
+    codes = stream.astype(np.uint64)
+    for back in range(1, depth + 1):
+        codes[back:] |= stream[: len(stream) - back].astype(np.uint64) << np.uint64(8 * (depth + 1 - back))
+    ends = np.flatnonzero(np.frombuffer(forms, dtype=np.uint8) == END[0]) + 1
+    sizes = np.diff(ends, prepend=0)
+    own = np.repeat(depth * np.arange(1, len(sizes) + 1), sizes) + np.arange(len(forms))
+    return codes[own], ends - sizes
+
+
+def without_farthest(codes: np.ndarray) -> np.ndarray:
+    """The same strings with one byte of context less."""
+    return codes >> np.uint64(16) << np.uint64(8) | codes & np.uint64(255)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -68,137 +72,164 @@ def log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class ContextTree:
-    """Nodes of each depth in order of (context, bits so far), with the estimate of a one and its weight."""
-
-    nodes: list[np.ndarray]
-    one: list[np.ndarray]
-    weight: list[np.ndarray]
-    known: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.uint64))
-    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte given the bytes before it; ``codes`` must rise.
-
-        A worker keeps the scores that it has computed, up to a bound.
-        """
-        at = np.minimum(np.searchsorted(self.known, codes), max(len(self.known) - 1, 0))
-        new = codes[self.known[at] != codes] if len(self.known) else codes
-        if len(new):
-            fresh = self._log10(new)
-            if len(self.known) + len(new) > KEPT_SCORES:
-                self.known, self.scores = new[:0], fresh[:0]
-                if len(new) < len(codes):
-                    new, fresh = codes, self._log10(codes)
-            self.known, self.scores = np.concatenate([self.known, new]), np.concatenate([self.scores, fresh])
-            order = np.argsort(self.known, kind="stable")
-            self.known, self.scores = self.known[order], self.scores[order]
-        return self.scores[np.searchsorted(self.known, codes)]
-
-    def _log10(self, codes: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(codes))
-        context, byte = codes >> np.uint64(8), codes & np.uint64(255)
-        for place in range(8):
-            bits = (np.uint64(256) | byte) >> np.uint64(8 - place)
-            chance, found = np.full(len(codes), 0.5), np.zeros(len(codes), dtype=bool)
-            for depth in reversed(range(len(self.nodes))):
-                if not len(self.nodes[depth]):
-                    continue
-                key = (context & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8) | bits
-                at = np.minimum(np.searchsorted(self.nodes[depth], key), len(self.nodes[depth]) - 1)
-                known = self.nodes[depth][at] == key
-                weight = np.where(found, self.weight[depth][at], 1.0)
-                chance = np.where(known, weight * self.one[depth][at] + (1 - weight) * chance, chance)
-                found |= known
-            one = (byte >> np.uint64(7 - place) & np.uint64(1)).astype(bool)
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
-
-
-def build_tree(depths: np.ndarray, codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> ContextTree:
-    """The tree of the given byte strings: ``codes`` of a length name a context and the byte after it."""
-    nodes, one, weight = [np.zeros(0, np.uint64)] * (depth + 1), [np.zeros(0)] * (depth + 1), [np.zeros(0)] * (depth + 1)
-    below: tuple | None = None
-    for d in reversed(range(depth + 1)):
-        own, n = codes[depths == d].astype(np.uint64), counts[depths == d].astype(np.float64)
-        byte, context = own & np.uint64(255), own >> np.uint64(8) << np.uint64(8)
-        keys = np.concatenate([context | (np.uint64(256) | byte) >> np.uint64(8 - place) for place in range(8)])
-        ones = np.concatenate([n * (byte >> np.uint64(7 - place) & np.uint64(1)).astype(float) for place in range(8)])
-        nodes[d], index = np.unique(keys, return_inverse=True)
-        a1, all_ = np.bincount(index, ones, len(nodes[d])), np.bincount(index, np.tile(n, 8), len(nodes[d]))
-        alone = log_block(all_ - a1, a1)
-        split = np.zeros(len(nodes[d]))
-        left0, left1 = all_ - a1, a1.copy()
-        if below is not None and len(below[0]):
-            # A longer context's node belongs to the one without its farthest byte.
-            bits, longer = below[0] & np.uint64(255), below[0] >> np.uint64(8) & np.uint64((1 << 8 * d) - 1)
-            at = np.minimum(np.searchsorted(nodes[d], longer << np.uint64(8) | bits), max(len(nodes[d]) - 1, 0))
-            split += np.bincount(at, below[1], len(nodes[d]))
-            left0 -= np.bincount(at, below[2], len(nodes[d]))
-            left1 -= np.bincount(at, below[3], len(nodes[d]))
-            split += log_block(np.maximum(left0, 0), np.maximum(left1, 0))
-            mixed = np.logaddexp(alone, split) - np.log(2)
-            weight[d] = np.exp(alone - np.log(2) - mixed)
-        else:
-            mixed, weight[d] = alone, np.ones(len(nodes[d]))
-        one[d] = (a1 + 0.5) / (all_ + 1)
-        below = (nodes[d], mixed, all_ - a1, a1)
-    return ContextTree(nodes, [x.astype(np.float32) for x in one], [x.astype(np.float32) for x in weight])
+class Level:
+    """Sorted strings of one length, how often each is learned, and its place among those one byte shorter."""
 
+    codes: np.ndarray
+    counts: np.ndarray
+    shorter: np.ndarray
 
-def count_strings(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``depth``, ``code`` and ``n`` of every byte string of up to ``depth`` + 1 bytes in one column of texts.
 
-    ``context_n`` is the count of the string without its last byte, as that byte's context.
+@dataclass
+class Mixture:
+    """For each string, what contexts so far add to its next bit's chance.
+
+    ``sure`` is their weighted part, ``rest`` the weight left for longer contexts, and
+    ``whole`` the chance if no longer context is known.
     """
-    groups = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    sure: np.ndarray
+    rest: np.ndarray
+    whole: np.ndarray
+
+
+NOTHING = Mixture(np.zeros(1), np.ones(1), np.full(1, 0.5))
+
+
+def levels(codes: np.ndarray, counts: np.ndarray, longest: int, shortest: int) -> list[Level]:
+    """The sorted, distinct strings with ``longest`` bytes of context and all their shorter forms, shortest first."""
+    found = []
+    for depth in range(longest, shortest, -1):
+        fewer, at = np.unique(without_farthest(codes), return_inverse=True)
+        found.append(Level(codes, counts, at))
+        codes, counts = fewer, np.bincount(at, counts, len(fewer))
+    above = without_farthest(codes).astype(np.int64) if shortest else np.zeros(len(codes), dtype=np.int64)
+    return [*reversed([*found, Level(codes, counts, above)])]
+
+
+def mix(tree: list[Level], place: int, above: Mixture, until: int) -> Mixture:
+    """The chance of bit ``place`` of every string of the level ``until``, mixed over the tree's levels up to there."""
+    nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    longer = None
+    for level in reversed(tree):
+        prefix = level.codes >> np.uint64(8 - place)
+        first = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
+        node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(prefix))))
+        bit = (level.codes >> np.uint64(7 - place) & np.uint64(1)).astype(bool)
+        every, ones = np.add.reduceat(level.counts, first), np.add.reduceat(level.counts * bit, first)
+        mixed, weight = log_block(every - ones, ones), np.ones(len(first))
+        if longer is not None:
+            alone, split = mixed, np.bincount(node[longer[0]], longer[1], len(first))
+            mixed = np.logaddexp(alone, split) - np.log(2)
+            weight = np.exp(alone - np.log(2) - mixed)
+        longer = level.shorter[first], mixed
+        same = np.where(bit, ones[node], (every - ones)[node])
+        nodes.append(((same + 0.5) / (every[node] + 1), weight[node], every[node] > 0))
+    for level, (own, weight, known) in zip(tree[: until + 1], reversed(nodes), strict=False):
+        sure, rest, whole = (x[level.shorter] for x in (above.sure, above.rest, above.whole))
+        above = Mixture(sure + rest * weight * own, rest * (1 - weight), np.where(known, sure + rest * own, whole))
+    return above
+
+
+def shared_nodes(codes: np.ndarray, counts: np.ndarray) -> list[Mixture]:
+    """For each of the eight bits, the mixture at every string of one byte of context, learned from strings of two."""
+    pairs = np.arange(1 << 16, dtype=np.uint64)
+    every = np.concatenate([codes, pairs >> np.uint64(8) << np.uint64(16) | pairs & np.uint64(255)])
+    every, at = np.unique(every, return_inverse=True)
+    tree = levels(every, np.bincount(at, np.append(counts, np.zeros(len(pairs)))), NEAREST, 0)
+    return [mix(tree, place, NOTHING, NEAREST - 1) for place in range(8)]
+
+
+def log10_of(codes: np.ndarray, counts: np.ndarray, shared: list[Mixture], depth: int) -> np.ndarray:
+    """Log10 probability of each string's last byte after the others; ``codes`` are sorted and hold whole subtrees."""
+    tree = levels(codes, counts.astype(np.float64), depth, NEAREST)
+    return sum(np.log10(mix(tree, place, shared[place], len(tree) - 1).whole) for place in range(8))
+
+
+def distinct_strings(forms: bytes, learned: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted strings of some forms, and how often each occurs in those that are learned from."""
+    codes, starts = strings(forms, depth)
+    learn = np.repeat(learned, np.diff(np.append(starts, len(codes))))
+    known, times = np.unique(codes[learn], return_counts=True)
+    every = np.union1d(known, codes[~learn])
+    counts = np.zeros(len(every), dtype=np.uint32)
+    counts[np.searchsorted(every, known)] = times
+    return every, counts
+
+
+def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
+    """The group of each string, by its nearest bytes."""
+    nearest = codes >> np.uint64(8 * (depth + 1 - NEAREST))
+    return (nearest * np.uint64(40503) >> np.uint64(4)) % np.uint64(groups)
+
+
+def unpack(row: dict) -> bytes:
+    """The forms that a chunk keeps compressed."""
+    return pa.decompress(row["forms"], row["size"], codec="zstd", asbytes=True)
+
+
+def learn_shared(chunks: DataFrame) -> list[Mixture]:
+    """Count the strings with two bytes of context in all chunks, which are at most 2**24."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, counts = np.unique(strings(batch.column(0), depth)[0], return_counts=True)
-            group = ((codes >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40503) >> np.uint64(4)) % np.uint64(groups)
-            order = np.argsort(group, kind="stable")
-            bounds = np.searchsorted(group[order], np.arange(groups + 1))
-            held = [g for g in range(groups) if bounds[g] < bounds[g + 1]]
-            parts = [order[bounds[g] : bounds[g + 1]] for g in held]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(held, pa.int32()),
-                    pa.array([codes[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
-                ],
-                names=["group", "codes", "counts"],
-            )
-
-    def merge(table: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(table["codes"].to_pylist()), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint32).astype(np.float64)
-        found = []
-        for d in reversed(range(depth + 1)):
-            codes, index = np.unique(codes & np.uint64((1 << 8 * (d + 1)) - 1), return_inverse=True)
-            counts = np.bincount(index, counts)
-            _, context = np.unique(codes >> np.uint64(8), return_inverse=True)
-            whole = np.bincount(context, counts)[context] if len(codes) else counts
-            found.append((np.full(len(codes), d), *(x.astype(np.int64) for x in (codes, counts, whole))))
-        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=["depth", "code", "n", "context_n"])
-
-    counted = texts.mapInArrow(count, "group int, codes binary, counts binary")
-    counted = counted.groupBy("group").applyInArrow(merge, "depth long, code long, n long, context_n long")
-    counted = materialize(counted, "strings")
-    # Groups hold whole contexts of two bytes and more; shorter ones are spread over them.
-    short = counted.where("depth < 2").groupBy("depth", "code").agg(F.sum("n").alias("n"), F.sum("context_n").alias("context_n"))
-    return counted.where("depth >= 2").union(short)
-
-
-def learn_tree(texts: DataFrame, depth: int = DEPTH, capacity: int = CAPACITY) -> ContextTree:
-    """Count all of ``texts`` and build the tree of its most frequent contexts, with at most ``capacity`` byte strings."""
-    counted = count_strings(texts, depth)
-    sizes = counted.groupBy(F.floor(F.log2("context_n")).cast("int").alias("size")).count().collect()
-    least, room = 64, capacity
-    for row in sorted(sizes, key=lambda row: -row["size"]):
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["size"]
-    kept = counted.where(F.col("context_n") >= F.lit(2.0**least)).toArrow()
-    return build_tree(*(kept[name].to_numpy() for name in ("depth", "code", "n")), depth)
+            for row in batch.to_pylist():
+                codes, counts = distinct_strings(unpack(row), np.array(row["learned"], dtype=bool), NEAREST)
+                used = counts > 0
+                yield pa.RecordBatch.from_arrays([pa.array(codes[used].astype(np.int64)), pa.array(counts[used].astype(np.int64))], names=["code", "n"])
+
+    counted = chunks.select("forms", "size", "learned").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    return shared_nodes(counted["code"].to_numpy().astype(np.uint64), counted["n"].to_numpy().astype(np.float64))
+
+
+def score_strings(chunks: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """For every ``chunk``, ``found``: each group with the log10 probabilities of the chunk's strings in it, in order.
+
+    ``chunks`` has ``chunk``, a number, ``forms``, the compressed forms of its texts, their
+    ``size`` in bytes, and ``learned``, whether each is learned from.
+    """
+    spark = chunks.sparkSession
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast(learn_shared(chunks))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes, counts = distinct_strings(unpack(row), np.array(row["learned"], dtype=bool), depth)
+                group = group_of(codes, depth, groups)
+                order = np.argsort(group, kind="stable")
+                bounds = np.searchsorted(group[order], np.arange(groups + 1))
+                held = np.flatnonzero(np.diff(bounds))
+                parts = [order[bounds[g] : bounds[g + 1]] for g in held]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(held, pa.int32()),
+                        pa.array([row["chunk"]] * len(held), pa.int64()),
+                        pa.array([planes(np.diff(codes[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                        pa.array([planes(counts[p]) for p in parts], pa.binary()),
+                    ],
+                    names=["group", "chunk", "codes", "counts"],
+                )
+
+    def score(table: pa.Table) -> pa.Table:
+        codes = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in table["codes"].to_pylist()]
+        counts = np.concatenate([from_planes(x, np.uint32) for x in table["counts"].to_pylist()])
+        bounds = np.cumsum([0, *map(len, codes)])
+        every, at = np.unique(np.concatenate(codes), return_inverse=True)
+        scores = log10_of(every, np.bincount(at, counts), shared.value, depth).astype(np.float32)[at]
+        blobs = [scores[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table({"chunk": table["chunk"], "group": table["group"], "scores": pa.array(blobs, pa.binary())})
+
+    sent = chunks.select("chunk", "forms", "size", "learned").mapInArrow(send, "group int, chunk long, codes binary, counts binary")
+    scored = sent.groupBy("group").applyInArrow(score, "chunk long, group int, scores binary")
+    return scored.groupBy("chunk").agg(F.collect_list(F.struct("group", "scores")).alias("found"))
+
+
+def score_forms(forms: bytes, found: list[dict], depth: int, groups: int) -> np.ndarray:
+    """Log10 probability of each form of a chunk, from what its strings score."""
+    codes, starts = strings(forms, depth)
+    distinct, at = np.unique(codes, return_inverse=True)
+    order = np.argsort(group_of(distinct, depth, groups), kind="stable")
+    scores = np.zeros(len(distinct))
+    scores[order] = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in sorted(found, key=lambda x: x["group"])])
+    return np.add.reduceat(scores[at], starts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.batches import LOWER, flat_bytes, frequent_words, from_planes, planes, word_bounds, word_codes
-from tickstream.llm.context_tree import CAPACITY, DEPTH, learn_tree, strings
+from tickstream.llm.context_tree import DEPTH, END, normal, score_forms, score_strings, unpack
 from tickstream.session import materialize
 
 #: Words of texts, repeats in a text counted once, that one group holds in memory.
@@ -44,9 +44,36 @@ def _count(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     return total
 
 
-def score_texts(
-    docs: DataFrame, training: str, text: str = "text", key: str = "doc_id", depth: int = DEPTH, capacity: int = CAPACITY
-) -> DataFrame:
+def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
+    """All texts in their predicted form, a batch of them compressed in each row.
+
+    A text's row number is that of its chunk plus its place there.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            forms = b"".join(map(normal, batch.column(3).cast(pa.binary()).to_pylist()))
+            whole = pa.array([0, len(batch)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0)[:1],
+                    pa.ListArray.from_arrays(whole, batch.column(1)),
+                    pa.ListArray.from_arrays(whole, batch.column(2).fill_null(False)),
+                    pa.array([pa.compress(forms, codec="zstd", asbytes=True)], pa.binary()),
+                    pa.array([len(forms)]),
+                ],
+                names=["chunk", "keys", "learned", "forms", "size"],
+            )
+
+    key_type = docs.schema[key].dataType.simpleString()
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), docs[key], docs[training], docs[text])
+    packed = numbered.mapInArrow(pack, f"chunk long, keys array<{key_type}>, learned array<boolean>, forms binary, size long")
+    return materialize(packed, "chunks")
+
+
+def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "doc_id", depth: int = DEPTH) -> DataFrame:
     """Score every row of ``docs``, learning from those whose boolean column ``training`` is true.
 
     Returns the key and ``training`` with ``n_tokens`` (words and one end),
@@ -57,26 +84,25 @@ def score_texts(
     """
     spark = docs.sparkSession
     learned = docs.where(F.col(training)).select(text)
-    tree = spark.sparkContext.broadcast(learn_tree(learned, depth, capacity))
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = tree_groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total, often = frequent_words(docs.select(text), groups, lower=True)
     often = np.sort(np.array(often, dtype=np.int64).view(np.uint64))
     uses = _count(learned, often)
     groups = max(groups, total // 2 // GROUP_WORDS)
-    about = docs.select(F.monotonically_increasing_id().alias("row"), docs[key], docs[training], docs[text])
+    chunks = chunks_of(docs, training, text, key)
+    chunks = chunks.join(score_strings(chunks, depth), "chunk")
     names = ["group", "part", *(part.split()[0] for part in PARTIAL.split(", ")), "key", "training", "codes", "uses", "texts"]
     key_type = docs.schema[key].dataType.simpleString()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what the batch can tell, and one for each group that must count its other words."""
-        for batch in batches:
-            row, learn = batch.column(0).to_numpy(), batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
-            if not len(row):
-                continue
-            found, starts = strings(batch.column(3), depth)
-            distinct, at = np.unique(found, return_inverse=True)
-            score = np.add.reduceat(tree.value.log10(distinct)[at], starts)
-            codes, first = _words(batch.column(3))
+        """A row for each text with what its chunk can tell, and one for each group that must count its other words."""
+        for batch, i in ((batch, i) for batch in batches for i in range(len(batch))):
+            chunk = batch.select(["chunk", "forms", "size", "found"]).slice(i, 1).to_pylist()[0]
+            keys, learn = batch["keys"][i].values, batch["learned"][i].values.to_numpy(zero_copy_only=False)
+            row = chunk["chunk"] + np.arange(len(learn))
+            forms = unpack(chunk)
+            score = score_forms(forms, chunk["found"], depth, tree_groups)
+            codes, first = _words(pa.array(forms.split(END)[:-1]))
             owner = np.repeat(np.arange(len(row)), np.diff(first))
             at = np.minimum(np.searchsorted(often, codes), max(len(often) - 1, 0))
             common = often[at] == codes if len(often) else np.zeros(len(codes), dtype=bool)
@@ -87,7 +113,7 @@ def score_texts(
             yield pa.RecordBatch.from_arrays(
                 [
                     *[pa.array(row % groups, pa.int32())] * 2, pa.array(row), pa.array(np.diff(first) + 1), pa.array(known), pa.array(base.astype(np.float64)),
-                    pa.array(score.astype(np.float64)), pa.array(np.zeros(n, np.int64)), batch.column(1), pa.array(learn), none, none, none,
+                    pa.array(score.astype(np.float64)), pa.array(np.zeros(n, np.int64)), keys, pa.array(learn), none, none, none,
                 ],
                 names=names,
             )
@@ -106,7 +132,7 @@ def score_texts(
                 about = planes(np.diff(row[texts] * 2 + learn[texts], prepend=0)) + planes(counts.astype(np.uint32))
                 sent.append((planes(codes[a:b]), planes(times[a:b]), about))
             codes_, times_, texts_ = zip(*sent, strict=True) if sent else ((), (), ())
-            empty = [pa.nulls(len(sent), t) for t in (pa.int32(),) + (pa.int64(),) * 3 + (pa.float64(),) * 2 + (pa.int64(), batch.column(1).type, pa.bool_())]
+            empty = [pa.nulls(len(sent), t) for t in (pa.int32(),) + (pa.int64(),) * 3 + (pa.float64(),) * 2 + (pa.int64(), keys.type, pa.bool_())]
             blobs = [pa.array(x, pa.binary()) for x in (codes_, times_, texts_)]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *empty, *blobs], names=names)
 
@@ -156,7 +182,7 @@ def score_texts(
         return pa.concat_tables([texts, pa.table({f.name: rest.get(f.name, pa.nulls(1, f.type)) for f in texts.schema})])
 
     middle = f"{PARTIAL}, key {key_type}, training boolean"
-    sent = about.mapInArrow(send, f"group int, part int, {middle}, codes binary, uses binary, texts binary")
+    sent = chunks.mapInArrow(send, f"group int, part int, {middle}, codes binary, uses binary, texts binary")
     counted = sent.groupBy("group").applyInArrow(look_up, f"part int, {middle}, sums binary")
     scored = materialize(counted.groupBy("part").applyInArrow(total, middle).withColumnsRenamed({"key": key, "training": training}), "scores")
     learned_rows = F.col(training) & (F.col("row") >= 0)
