@@ -79,18 +79,16 @@ def from_planes(stored: bytes, dtype: type, size: int | None = None) -> np.ndarr
     return full.view(dtype).ravel()
 
 
-def frequent_words(texts: DataFrame, groups: int, lower: bool = False) -> tuple[int, list[int]]:
+def frequent_words(texts: DataFrame, groups: int) -> tuple[int, list[int]]:
     """The number of words in all texts, and the hashes of words that make up more than one in ``groups`` of them.
 
     A word so frequent makes up more than half that share of the batches where it
-    reaches the half share, so each batch reports only those.  ``lower``: A to Z count
-    as a to z.
+    reaches the half share, so each batch reports only those.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch.column(0))
-            data = LOWER[data] if lower else data
             starts, ends, _ = word_bounds(data, offsets)
             codes, counts = np.unique(word_codes(data, starts, ends), return_counts=True)
             often = counts * 2 * groups >= len(starts)

@@ -9,46 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.batches import LOWER, flat_bytes, frequent_words, from_planes, planes, word_bounds, word_codes
+from tickstream.llm.batches import flat_bytes, from_planes, planes, word_bounds, word_codes
 from tickstream.llm.context_tree import DEPTH, END, normal, score_forms, score_strings, unpack
 from tickstream.session import materialize
 
-#: Words of texts, repeats in a text counted once, that one group holds in memory.
-GROUP_WORDS = 2_000_000
-PARTIAL = "row long, n_tokens long, n_known long, base double, score double, distinct long"
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words with A to Z lowered, and how many begin before each text and in all."""
-    data, offsets = flat_bytes(texts)
-    data = LOWER[data]
-    starts, ends, first = word_bounds(data, offsets)
-    return word_codes(data, starts, ends), first
-
-
-def _count(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each of a few (sorted) words occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words), dtype=np.int64)
-        for batch in batches:
-            codes, _ = _words(batch.column(0))
-            at = np.minimum(np.searchsorted(words, codes), len(words) - 1)
-            total += np.bincount(at[words[at] == codes], minlength=len(words))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(words))), pa.array(total)], names=["word", "n"])
-
-    total = np.zeros(len(words), dtype=np.int64)
-    if len(words):
-        for row in texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
-            total[row["word"]] = row["n"]
-    return total
-
-
 def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
-    """All texts in their predicted form, a batch of them compressed in each row.
-
-    A text's row number is that of its chunk plus its place there.
-    """
+    """All texts in their predicted form, a batch of them compressed in each row, numbered by its first text."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,6 +39,69 @@ def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
     return materialize(packed, "chunks")
 
 
+def words_of(forms: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a chunk's forms, and how many begin before each text and in all."""
+    data, offsets = flat_bytes(pa.array(forms.split(END)[:-1], pa.binary()).cast(pa.string()))
+    starts, ends, first = word_bounds(data, offsets)
+    return word_codes(data, starts, ends), first
+
+
+def count_words(chunks: DataFrame) -> DataFrame:
+    """For every ``chunk``, ``words``: each group with how often the chunk's distinct words in it are learned, in order.
+
+    ``distinct`` counts the learned words of a group, in one of its chunks alone.  A chunk
+    sends each word once, so no word is a hot key.
+    """
+    groups = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            codes, first = words_of(unpack(row))
+            learn = np.repeat(np.array(row["learned"], dtype=bool), np.diff(first))
+            known, times = np.unique(codes[learn], return_counts=True)
+            every = np.union1d(known, codes[~learn])
+            counts = np.zeros(len(every), dtype=np.uint32)
+            counts[np.searchsorted(every, known)] = times
+            group = every % np.uint64(groups)
+            parts = [(g, group == g) for g in np.unique(group)]
+            # A chunk without words still gets a row.
+            parts = parts or [(0, slice(0))]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(g) for g, _ in parts], pa.int32()),
+                    pa.array([row["chunk"]] * len(parts), pa.int64()),
+                    pa.array([planes(np.diff(every[p], prepend=np.uint64(0))) for _, p in parts], pa.binary()),
+                    pa.array([planes(counts[p]) for _, p in parts], pa.binary()),
+                ],
+                names=["group", "chunk", "codes", "counts"],
+            )
+
+    def look_up(table: pa.Table) -> pa.Table:
+        codes = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in table["codes"].to_pylist()]
+        counts = np.concatenate([from_planes(x, np.uint32) for x in table["counts"].to_pylist()])
+        bounds = np.cumsum([0, *map(len, codes)])
+        every, at = np.unique(np.concatenate(codes), return_inverse=True)
+        used = np.bincount(at, counts, len(every)).astype(np.int64)
+        distinct = np.zeros(len(codes), np.int64)
+        distinct[0] = np.count_nonzero(used)
+        uses = [planes(used[at[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table({"chunk": table["chunk"], "group": table["group"], "uses": pa.array(uses, pa.binary()), "distinct": distinct})
+
+    sent = chunks.select("chunk", "forms", "size", "learned").mapInArrow(send, "group int, chunk long, codes binary, counts binary")
+    counted = sent.groupBy("group").applyInArrow(look_up, "chunk long, group int, uses binary, distinct long")
+    return counted.groupBy("chunk").agg(F.collect_list(F.struct("group", "uses")).alias("words"), F.sum("distinct").alias("distinct"))
+
+
+def uses_of(codes: np.ndarray, words: list[dict], groups: int) -> np.ndarray:
+    """How often each of a chunk's words is learned in all, from what its groups tell."""
+    distinct, at = np.unique(codes, return_inverse=True)
+    uses = np.zeros(len(distinct), dtype=np.int64)
+    uses[np.argsort(distinct % np.uint64(groups), kind="stable")] = np.concatenate(
+        [from_planes(x["uses"], np.int64) for x in sorted(words, key=lambda x: x["group"])]
+    )
+    return uses[at]
+
+
 def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "doc_id", depth: int = DEPTH) -> DataFrame:
     """Score every row of ``docs``, learning from those whose boolean column ``training`` is true.
 
@@ -82,116 +111,43 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
     (log10 probability by the context tree).  Words have A to Z lowered.  Null and
     empty texts are an end alone.  Each row counts for itself, also if repeated.
     """
-    spark = docs.sparkSession
-    learned = docs.where(F.col(training)).select(text)
-    groups = tree_groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total, often = frequent_words(docs.select(text), groups, lower=True)
-    often = np.sort(np.array(often, dtype=np.int64).view(np.uint64))
-    uses = _count(learned, often)
-    groups = max(groups, total // 2 // GROUP_WORDS)
-    chunks = chunks_of(docs, training, text, key)
-    chunks = chunks.join(score_strings(chunks, depth), "chunk")
-    names = ["group", "part", *(part.split()[0] for part in PARTIAL.split(", ")), "key", "training", "codes", "uses", "texts"]
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_type = docs.schema[key].dataType.simpleString()
+    chunks = chunks_of(docs, training, text, key)
+    answered = chunks.join(score_strings(chunks, depth), "chunk").join(count_words(chunks), "chunk")
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what its chunk can tell, and one for each group that must count its other words."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, i in ((batch, i) for batch in batches for i in range(len(batch))):
-            chunk = batch.select(["chunk", "forms", "size", "found"]).slice(i, 1).to_pylist()[0]
-            keys, learn = batch["keys"][i].values, batch["learned"][i].values.to_numpy(zero_copy_only=False)
-            row = chunk["chunk"] + np.arange(len(learn))
+            chunk = batch.select(["forms", "size", "found", "words", "distinct"]).slice(i, 1).to_pylist()[0]
             forms = unpack(chunk)
-            score = score_forms(forms, chunk["found"], depth, tree_groups)
-            codes, first = _words(pa.array(forms.split(END)[:-1]))
-            owner = np.repeat(np.arange(len(row)), np.diff(first))
-            at = np.minimum(np.searchsorted(often, codes), max(len(often) - 1, 0))
-            common = often[at] == codes if len(often) else np.zeros(len(codes), dtype=bool)
-            base = np.bincount(owner[common], np.log10(uses[at[common]] + 1.0), len(row))
-            known = np.bincount(owner[common], uses[at[common]] > 0, len(row)).astype(np.int64)
-            n = len(row)
-            none = pa.nulls(n, pa.binary())
+            codes, first = words_of(forms)
+            uses = uses_of(codes, chunk["words"], groups)
+            sizes = np.diff(first)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            distinct = np.zeros(len(sizes), np.int64)
+            distinct[0] = chunk["distinct"]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *[pa.array(row % groups, pa.int32())] * 2, pa.array(row), pa.array(np.diff(first) + 1), pa.array(known), pa.array(base.astype(np.float64)),
-                    pa.array(score.astype(np.float64)), pa.array(np.zeros(n, np.int64)), keys, pa.array(learn), none, none, none,
+                    batch["keys"][i].values,
+                    batch["learned"][i].values,
+                    pa.array(sizes + 1),
+                    pa.array(np.bincount(owner[uses > 0], minlength=len(sizes))),
+                    pa.array(np.bincount(owner, np.log10(uses + 1.0), len(sizes)).astype(np.float64)),
+                    pa.array(score_forms(forms, chunk["found"], depth, groups)),
+                    pa.array(distinct),
                 ],
-                names=names,
+                names=["key", "training", "n_tokens", "n_known", "base", "score", "distinct"],
             )
-            codes, owner = codes[~common], owner[~common]
-            order = np.lexsort((codes, owner, codes % np.uint64(groups)))
-            codes, owner = codes[order], owner[order]
-            new = np.flatnonzero(np.append(True, (np.diff(codes) != 0) | (np.diff(owner) != 0))) if len(codes) else np.zeros(0, np.int64)
-            times = np.diff(np.append(new, len(codes))).astype(np.uint32)
-            codes, owner = codes[new], owner[new]
-            bounds = np.searchsorted(codes % np.uint64(groups), np.arange(groups + 1))
-            held = np.flatnonzero(np.diff(bounds))
-            sent = []
-            for a, b in zip(bounds[held], bounds[held + 1], strict=True):
-                texts, counts = np.unique(owner[a:b], return_counts=True)
-                # A text's row number and whether it is learned from share one number.
-                about = planes(np.diff(row[texts] * 2 + learn[texts], prepend=0)) + planes(counts.astype(np.uint32))
-                sent.append((planes(codes[a:b]), planes(times[a:b]), about))
-            codes_, times_, texts_ = zip(*sent, strict=True) if sent else ((), (), ())
-            empty = [pa.nulls(len(sent), t) for t in (pa.int32(),) + (pa.int64(),) * 3 + (pa.float64(),) * 2 + (pa.int64(), keys.type, pa.bool_())]
-            blobs = [pa.array(x, pa.binary()) for x in (codes_, times_, texts_)]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *empty, *blobs], names=names)
 
-    def look_up(table: pa.Table) -> pa.Table:
-        """Sums over each text's words in this group, and the number of distinct words learned."""
-        valid = pa.compute.is_valid(table["codes"])
-        ready, sent = table.filter(pa.compute.invert(valid)).select(names[1:10]), table.filter(valid)
-        ready = ready.append_column("sums", pa.nulls(len(ready), pa.binary()))
-        if not len(sent):
-            return ready
-        codes = np.concatenate([from_planes(x, np.uint64) for x in sent["codes"].to_pylist()])
-        times = np.concatenate([from_planes(x, np.uint32) for x in sent["uses"].to_pylist()]).astype(np.int64)
-        rows, counts = [], []
-        for x in sent["texts"].to_pylist():
-            n = len(x) // 12
-            rows.append(np.cumsum(from_planes(x[: 8 * n], np.int64)))
-            counts.append(from_planes(x[8 * n :], np.uint32))
-        row = np.repeat(np.concatenate(rows), np.concatenate(counts))
-        words, at = np.unique(codes, return_inverse=True)
-        used = np.bincount(at, times * (row & 1), len(words))
-        texts, owner = np.unique(row >> 1, return_inverse=True)
-        known = np.bincount(owner, times * (used[at] > 0)).astype(np.int64)
-        base = np.bincount(owner, times * np.log10(used[at] + 1.0))
-        # One row for each part of the texts, not for each text.
-        order = np.argsort(texts % groups, kind="stable")
-        bounds = np.searchsorted(texts[order] % groups, np.arange(groups + 1))
-        parts = np.flatnonzero(np.diff(bounds))
-        cuts = [order[bounds[p] : bounds[p + 1]] for p in parts]
-        sums = [texts[c].tobytes() + known[c].tobytes() + base[c].astype(np.float64).tobytes() for c in cuts]
-        distinct = np.zeros(len(parts), np.int64)
-        distinct[0] = np.count_nonzero(used)
-        found = {"part": pa.array(parts, pa.int32()), "distinct": pa.array(distinct), "sums": pa.array(sums, pa.binary())}
-        return pa.concat_tables([ready, pa.table({f.name: found.get(f.name, pa.nulls(len(parts), f.type)) for f in ready.schema})])
-
-    def total(table: pa.Table) -> pa.Table:
-        """One row for each text of the part, and one without a text for the distinct words."""
-        texts = table.filter(pa.compute.is_valid(table["row"])).sort_by("row").select(names[2:10])
-        row, known, base = texts["row"].to_numpy(), texts["n_known"].to_numpy().copy(), texts["base"].to_numpy().copy()
-        for sums in table["sums"].drop_null().to_pylist():
-            n = len(sums) // 24
-            at = np.searchsorted(row, np.frombuffer(sums, np.int64, n))
-            known[at] += np.frombuffer(sums, np.int64, n, 8 * n)
-            base[at] += np.frombuffer(sums, np.float64, n, 16 * n)
-        texts = texts.set_column(2, "n_known", pa.array(known)).set_column(3, "base", pa.array(base))
-        distinct = pa.compute.sum(table["distinct"]).as_py() or 0
-        rest = {"row": pa.array([-1]), "distinct": pa.array([distinct])}
-        return pa.concat_tables([texts, pa.table({f.name: rest.get(f.name, pa.nulls(1, f.type)) for f in texts.schema})])
-
-    middle = f"{PARTIAL}, key {key_type}, training boolean"
-    sent = chunks.mapInArrow(send, f"group int, part int, {middle}, codes binary, uses binary, texts binary")
-    counted = sent.groupBy("group").applyInArrow(look_up, f"part int, {middle}, sums binary")
-    scored = materialize(counted.groupBy("part").applyInArrow(total, middle).withColumnsRenamed({"key": key, "training": training}), "scores")
-    learned_rows = F.col(training) & (F.col("row") >= 0)
+    columns = f"key {key_type}, training boolean, n_tokens long, n_known long, base double, score double, distinct long"
+    scored = materialize(answered.mapInArrow(score, columns).withColumnsRenamed({"key": key, "training": training}), "scores")
+    learned = F.col(training)
     n, ends, distinct = scored.agg(
-        F.coalesce(F.sum(F.when(learned_rows, F.col("n_tokens"))), F.lit(0)), F.count(F.when(learned_rows, 1)), F.coalesce(F.sum("distinct"), F.lit(0))
+        F.coalesce(F.sum(F.when(learned, F.col("n_tokens"))), F.lit(0)), F.count(F.when(learned, 1)), F.coalesce(F.sum("distinct"), F.lit(0))
     ).first()
-    distinct += int(np.count_nonzero(uses)) + (ends > 0)
+    distinct += ends > 0
     end = float(np.log10(ends + 1.0))
-    return scored.where("row >= 0").select(
+    return scored.select(
         key,
         training,
         "n_tokens",
