@@ -7,9 +7,13 @@ way the stages of a log-based pipeline share one capture log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.functions.times import parse_duration_ms
 from tickstream.operators import sampling as so
 from tickstream.operators.ordering import by_log_bucket
 from tickstream.operators.snapshots import snapshots_of_windows
@@ -20,6 +24,8 @@ from tickstream.session import materialize, run_folder
 from tickstream.sources import sinks
 
 ARRIVAL = ("offset", "tick_pos")
+#: Width and grace of each table of windows.
+RESOLUTIONS = (("1 second", "1 second"), ("1 minute", "1 minute"), ("1 hour", "1 minute"))
 
 
 def _frame_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +50,24 @@ def market_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_feed_outputs(spark, data_dir, run_folder(spark, "market_feed"))["snapshots_1m"]
 
 
+def market_feed_resolutions_job(
+    spark: SparkSession, data_dir: str, resolutions: Sequence[tuple[int | str, int | str]] = RESOLUTIONS
+) -> DataFrame:
+    """Decode frames once, then write the closed windows of each (width, grace) as a table
+    of its own; returns all of them.  Widths are whole seconds, as window labels are."""
+    widths = [parse_duration_ms(width) for width, _ in resolutions]
+    if not widths or len(set(widths)) < len(widths) or any(w <= 0 or w % 1000 for w in widths):
+        raise ValueError(f"resolutions need distinct widths of whole seconds: {list(resolutions)}")
+    run = run_folder(spark, "market_feed_resolutions")
+    part = sinks.write_split(spark, fl.split_rows(fl.decode_feed(inputs.frames(spark, data_dir))), f"{run}/frames")
+    staged = materialize(with_stream_time(by_log_bucket(part("capture").select(*fl.CAPTURE_COLUMNS))), "timed_captures")
+    tables = []
+    for width, (_, grace) in zip(widths, resolutions, strict=True):
+        windows = sinks.write_and_read(spark, window_feed(staged, width, grace, ARRIVAL), f"{run}/windows_{width}ms")
+        tables.append(windows.select(F.lit(width).cast("bigint").alias("width_ms"), "*"))
+    return reduce(DataFrame.union, tables)
+
+
 def market_asset_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets and captures in each minute market snapshot built from the raw frames."""
     caps = materialize(by_log_bucket(_frame_captures(spark, data_dir)))
