@@ -33,9 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 13 words or more that a document before also holds, and drop documents left empty."""
+    """Cut passages of 13 words or more that a document before also holds, and drop documents left without words.
+
+    All other text keeps its line breaks and indentation.
+    """
     bound_batches(spark)
-    cut = remove_repeats(docs, window=13).where("text <> ''")
+    cut = remove_repeats(docs, window=13, layout=True).where("n_words > n_removed")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

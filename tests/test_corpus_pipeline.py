@@ -1,0 +1,28 @@
+"""Stages from raw documents to training sequences, on rows made up for these tests."""
+
+import random
+
+from corpus_pipeline import cut_repeats
+
+COLUMNS = "doc_id long, text string, n_chars long"
+
+
+def words(seed: int, size: int) -> str:
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(size))
+
+
+def test_cutting_repeats_keeps_the_layout_of_all_other_text(spark):
+    shared = words(1, 20)
+    texts = [
+        f"  Title\n\n\tfirst  line\n{shared}\n",
+        "def f():\n    return 1\n\n\nclean \u00e9\r\n",
+        f"One.\n\n{shared}\n    Two\n  three {shared} four\n\n{shared}\n",
+        f" {shared}\n",
+        " \n ",
+        None,
+    ]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], COLUMNS)
+    found = {r.doc_id: r for r in cut_repeats(spark, docs, "").collect()}
+    assert {i: r.text for i, r in found.items()} == {0: texts[0], 1: texts[1], 2: "One.\n\n    Two\n  three four\n"}
+    assert all(r.n_chars == len(r.text) for r in found.values())

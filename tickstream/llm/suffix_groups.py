@@ -158,25 +158,62 @@ def repeated_places(rows: DataFrame, window: int, groups: int, parts: int, frequ
     return sent.groupBy("group").applyInArrow(subtree, "part int, marks binary")
 
 
+def kept_words(size: int, window: int, places: np.ndarray) -> np.ndarray:
+    """Which of a text's words lie in none of the windows that begin at ``places``."""
+    change = np.zeros(size + 1, dtype=np.int64)
+    at = np.unique(places).astype(np.int64)
+    change[at] += 1
+    change[at + window] -= 1
+    return np.cumsum(change[:-1]) == 0
+
+
 def without(text: str | None, window: int, places: np.ndarray | None) -> tuple[int, int, str]:
     """Number of words, number removed, and the kept words joined by one space."""
     words = (text or "").encode().split()
     if places is None:
         return len(words), 0, b" ".join(words).decode()
-    change = np.zeros(len(words) + 1, dtype=np.int64)
-    at = np.unique(places).astype(np.int64)
-    change[at] += 1
-    change[at + window] -= 1
-    keep = np.cumsum(change[:-1]) == 0
+    keep = kept_words(len(words), window, places)
     return len(words), int(len(words) - keep.sum()), b" ".join(compress(words, keep.tolist())).decode()
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = 13) -> DataFrame:
+def closed_gap(before: bytes, after: bytes) -> bytes:
+    """The white space left where a passage between two gaps goes: the wider break, then the next word's indentation."""
+    if b"\n" not in after:
+        return before
+    wider = max(after, before, key=lambda gap: gap.count(b"\n"))
+    return wider[: wider.rindex(b"\n") + 1] + after[after.rindex(b"\n") + 1 :]
+
+
+def cut_out(text: str | None, window: int, places: np.ndarray | None) -> tuple[int, int, str]:
+    """Number of words, number removed, and the text with all white space but that around removed passages."""
+    if places is None:
+        return len((text or "").encode().split()), 0, text or ""
+    whole = (text or "").encode()
+    starts, ends, _ = word_bounds(np.frombuffer(whole, dtype=np.uint8), np.array([0, len(whole)]))
+    keep = kept_words(len(starts), window, places)
+    if not keep.any():
+        return len(keep), len(keep), ""
+    # Passages alternate between kept and removed; each begins at one of these words.
+    turns = np.flatnonzero(np.diff(keep, prepend=~keep[:1])).tolist()
+    parts, gap = [], whole[: starts[0]]
+    for a, b in zip(turns, [*turns[1:], len(keep)], strict=True):
+        after = whole[ends[b - 1] : starts[b] if b < len(keep) else len(whole)]
+        if keep[a]:
+            parts += [gap, whole[starts[a] : ends[b - 1]]]
+            gap = after
+        else:
+            gap = closed_gap(gap, after) if b < len(keep) else after
+    return len(keep), int(len(keep) - keep.sum()), b"".join([*parts, gap]).decode()
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = 13, layout: bool = False) -> DataFrame:
     """``docs`` with repeated passages cut from the text, and ``n_words`` and ``n_removed`` added.
 
     A word goes if it lies in ``window`` consecutive words that also stand in a row
     with a smaller key; what is repeated is judged on the texts as given.  Words are
     runs of anything but ASCII white space, and those kept are joined by one space.
+    With ``layout``, white space stays as it is except around what is cut, so texts
+    without repeats stay the same byte for byte.
     Null texts become empty.  Rows with a null key stay whole and are compared with
     none; rows with equal keys do not cut each other.  Columns named ``n_words`` or
     ``n_removed`` are replaced.
@@ -193,11 +230,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     part = F.pmod(F.coalesce(number, F.lit(0)).bitwiseXOR(tag.cast("long")), F.lit(groups)).cast("int")
     dealt = docs.select(part.alias("__part"), number.alias("__key"), tag.alias("__tag"), *docs.columns)
     own = docs.schema.names
+    shorten = cut_out if layout else without
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         places = read_marks(marks["marks"].to_pylist())
         names = zip(texts["__key"].to_pylist(), texts["__tag"].to_pylist(), strict=True)
-        done = [without(t.as_py(), window, places.get(name)) for t, name in zip(texts[text], names, strict=True)]
+        done = [shorten(t.as_py(), window, places.get(name)) for t, name in zip(texts[text], names, strict=True)]
         n_words, n_removed, kept = zip(*done, strict=True) if done else ((), (), ())
         columns = [pa.array(kept, pa.string()) if c == text else texts[c] for c in own]
         return pa.table([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=[*own, "n_words", "n_removed"])
