@@ -25,11 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Rows count one by one: different texts that share an id or have none are all kept.
+    Of a group's rows with the same id, the one with the smallest hash of its text stays,
+    and a row without an id stays only if no row of its group has one.
+    """
     bound_batches(spark)
-    groups = near_duplicates(docs, words=3, distance=2)
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "__row")
+    groups = near_duplicates(rows.select(rank.alias("rank"), "text"), key="rank", words=3, distance=2)
+    first = groups.select("component_id.__row").distinct()
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import cut_repeats
+from corpus_pipeline import cut_repeats, drop_near_duplicates
 
 COLUMNS = "doc_id long, text string, n_chars long"
 
@@ -26,3 +26,11 @@ def test_cutting_repeats_keeps_the_layout_of_all_other_text(spark):
     found = {r.doc_id: r for r in cut_repeats(spark, docs, "").collect()}
     assert {i: r.text for i, r in found.items()} == {0: texts[0], 1: texts[1], 2: "One.\n\n    Two\n  three four\n"}
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (words(seed, 60) for seed in range(5))
+    rows = [(None, a), (None, b), (1, c), (1, d), (0, d), (None, c), (2, e), (2, e), (None, None), (3, "")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], COLUMNS)
+    found = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(None, a), (None, b), (1, c), (0, d), (2, e), (3, "")], key=str)
