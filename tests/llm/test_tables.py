@@ -82,6 +82,23 @@ def test_vectors_are_linked_as_by_comparing_all(spark):
     assert [found[len(x) + i] for i in range(4)] == [0] * 4
 
 
+def test_vectors_that_share_a_direction_and_rare_lengths_are_linked(spark):
+    draw = np.random.default_rng(4)
+    # Unit vectors around a common mean of length 0.9, in pairs at a cosine of 0.9 to 0.92.
+    spread = draw.normal(size=(1500, 20)) * 0.436 / math.sqrt(20)
+    x = np.eye(20)[0] * 0.9 + spread
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    step = draw.normal(size=x.shape)
+    step -= (step * x).sum(axis=1, keepdims=True) * x
+    x = np.vstack([x, 0.91 * x + math.sqrt(1 - 0.91**2) * step / np.linalg.norm(step, axis=1, keepdims=True)])
+    rare = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [1.1, 2.0, 3.0], [-3.0, 0.0, 1.0], [1.0, 2.0]]
+    rows = spark.createDataFrame([*enumerate([*x.tolist(), *rare])], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_links(rows).collect()}
+    assert [found[len(x) + i] for i in range(5)] == [2, 2, 2, 0, 0]
+    links = (x @ x.T >= 0.9).sum() - len(x)
+    assert 0.98 * links <= sum(found[i] for i in range(len(x))) <= links
+
+
 def test_word_frequencies_are_exact(spark, docs, rows):
     scored = score_texts(docs.selectExpr("doc_id", "text", "coalesce(doc_id % 3 > 0, true) training"), "training", depth=2).collect()
     tokens = [(i, [*(t or "").encode().lower().split(), "end"]) for i, t in rows]
