@@ -121,6 +121,25 @@ def test_licences_are_told_from_talk_about_them(spark):
     assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in found) == [(0, 1, "MIT", True), (3, 0, "Apache", True)]
 
 
+def test_licence_notices_wrapped_over_lines_are_confirmed_once(spark):
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Keep this list.
+ */"""
+    gpl = """# A program.
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    lines = "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License."
+    found = find_licences(spark.createDataFrame([*enumerate([bsd, gpl, lines])], "doc_id long, text string")).collect()
+    expected = [(0, 1, "BSD", True), (1, 2, "GPL", True), (2, 0, "MIT", True), (2, 1, "Apache", True), (2, 2, "MIT", True)]
+    assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in found) == expected
+
+
 def test_language_scores_of_no_rows_and_of_rows_without_training(spark, docs):
     assert score_texts(docs.selectExpr("doc_id", "text", "true training").limit(0), "training").collect() == []
     scored = score_texts(docs.selectExpr("doc_id", "text", "false training"), "training").collect()

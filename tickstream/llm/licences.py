@@ -4,7 +4,9 @@ A softmax regression over the two- and three-word sequences of a paragraph tells
 licence families from each other and from an unknown class, whose bias is set so
 that texts which only talk about licences stay unknown.  A prediction counts as
 confirmed if the paragraph holds most of the sequences of one of the family's
-notices.  The model is a small table; scanning is joins and sums only.
+notices.  Blank lines end paragraphs.  As many texts have a paragraph on each line
+instead, every line is judged by itself too.  The model is a small table; scanning is
+joins, sums and rankings only.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Common notices of each licence family.
@@ -107,21 +109,39 @@ def train() -> tuple[list[str], np.ndarray, np.ndarray]:
     return known, weights, bias
 
 
-def word_sequences(words: Column) -> Column:
-    """The two- and three-word sequences of an array of words; the last ones are shorter."""
-    rest = F.when(F.size(words) > 0, F.size(words)).otherwise(0)
-    runs = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), rest).alias("b"), F.slice(words, F.lit(3), rest).alias("c"))
+def word_sequences(words: Column, first: Column) -> Column:
+    """The two- and three-word sequences that begin at the ``first`` words of an array; the last ones can be shorter."""
+    runs = F.arrays_zip(*[F.slice(words, F.lit(n + 1), first).alias(name) for n, name in enumerate("abc")])
     pairs = F.transform(runs, lambda run: F.concat_ws(" ", run["a"], run["b"]))
     triples = F.transform(runs, lambda run: F.concat_ws(" ", run["a"], run["b"], run["c"]))
     return F.concat(pairs, triples)
 
 
+def lines_of(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Each line of each text: ``key``, ``form`` (the text's hash), ``line``, its ``words`` and the two after it, ``own`` (how many are its).
+
+    No words follow across a blank line, which is one without letters a to z and digits.
+    """
+    split = F.transform(F.split(F.lower(docs[text]), "\n"), lambda line: F.array_remove(F.split(line, BREAKS), ""))
+    texts = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("form"), split.alias("lines"))
+    count = F.when(F.size("lines") > 0, F.size("lines")).otherwise(0)
+    near = F.arrays_zip(*[F.slice("lines", F.lit(n + 1), count).alias(name) for n, name in enumerate("abc")])
+    lines = texts.select("key", "form", F.posexplode(near).alias("line", "near"))
+    none = F.array().cast("array<string>")
+    then = F.when(F.size("near.b") > 0, F.concat("near.b", F.coalesce("near.c", none))).otherwise(none)
+    own = F.size("near.a")
+    words = F.when(own > 0, F.concat("near.a", F.slice(then, 1, 2))).otherwise(none)
+    return lines.select("key", "form", "line", words.alias("words"), own.alias("own"))
+
+
 def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.6) -> DataFrame:
-    """One row per paragraph with a licence: the key, ``paragraph`` (from 0), ``family``, ``probability``, ``confirmed``.
+    """One row per licence notice: the key, ``paragraph`` (the line where it begins, from 0), ``family``, ``probability``, ``confirmed``.
 
-    ``confirmed`` means that the paragraph has at least ``least`` of the word
-    sequences of one of the family's notices.  Paragraphs are lines.  Null and empty
-    texts have none; equal rows are scanned as one, and other columns are left out.
+    ``confirmed`` means that the line or paragraph has at least ``least`` of the word
+    sequences of one of the family's notices.  Lines that hold a whole notice each count.
+    Otherwise a family counts once for a paragraph: as a notice wrapped over its lines,
+    which begins with the paragraph, or else as its likeliest line.  Null and empty texts
+    have none; equal rows are scanned as one, and other columns are left out.
     """
     known, weights, bias = train()
     notices = [(family, sequences(notice)) for family, texts in NOTICES.items() for notice in texts]
@@ -130,21 +150,34 @@ def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
     schema = ", ".join(["sequence string", *(f"{c} double" for c in odds), *(f"{c} int" for c in held)])
     table = docs.sparkSession.createDataFrame(model, schema)
 
-    lines = docs.select(docs[key].alias("key"), F.posexplode(F.split(docs[text], "\n")).alias("paragraph", "line"))
-    words = F.array_remove(F.split(F.lower(F.col("line")), BREAKS), "")
-    lines = lines.select("key", "paragraph", F.hash("line").alias("form"), words.alias("words"))
-    found = lines.select("key", "paragraph", "form", F.explode(word_sequences(F.col("words"))).alias("sequence"))
-    # The model's sequences alone go on, each once for a paragraph, also if its row is repeated.
-    found = found.join(F.broadcast(table.select("sequence")), "sequence", "left_semi").distinct()
-    scored = found.join(F.broadcast(table), "sequence").groupBy("key", "paragraph", "form").agg(*[F.sum(c).alias(c) for c in odds + held])
+    # A blank line gives one empty sequence, by which later lines know where their paragraph begins.
+    sequence = F.when(F.col("own") > 0, word_sequences(F.col("words"), F.col("own"))).otherwise(F.array(F.lit("")))
+    found = lines_of(docs, text, key).select("key", "form", "line", F.explode(sequence).alias("sequence"))
+    # The model's sequences alone go on.
+    marks = table.select("sequence").union(docs.sparkSession.createDataFrame([("",)], "sequence string"))
+    found = found.join(F.broadcast(marks), "sequence", "left_semi")
+    before = Window.partitionBy("key", "form").orderBy("line")
+    start = F.coalesce(F.max(F.when(F.col("sequence") == "", F.col("line") + 1)).over(before), F.lit(0))
+    found = found.withColumn("start", start).where("sequence <> ''")
+    units = F.array(*[F.struct(F.lit(whole).alias("whole"), F.col(at).alias("paragraph")) for whole, at in ((False, "line"), (True, "start"))])
+    # Each sequence counts once for a line and once for a paragraph, also if its row is repeated.
+    found = found.select("key", "form", "start", "sequence", F.inline(units)).distinct()
+    unit = ["key", "form", "start", "whole", "paragraph"]
+    scored = found.join(F.broadcast(table), "sequence").groupBy(unit).agg(*[F.sum(c).alias(c) for c in odds + held])
     scored = scored.withColumns({c: F.col(c) + float(b) for c, b in zip(odds, bias, strict=True)})
     total = [F.col(c) for c in odds]
     best = F.greatest(*total)
     shares = [F.exp(t - best) for t in total]
     family = F.coalesce(*[F.when(t == best, F.lit(name)) for t, name in zip(total, FAMILIES, strict=True)])
     whole = [F.when(F.col(c) >= least * len(texts), F.lit(name)) for c, (name, texts) in zip(held, notices, strict=True)]
-    return (
-        scored.select("key", "paragraph", family.alias("family"), (1 / sum(shares[1:], shares[0])).alias("probability"), F.array(*whole).alias("whole"))
-        .where(F.col("family") != "unknown")
-        .select(F.col("key").alias(key), "paragraph", "family", "probability", F.coalesce(F.array_contains("whole", F.col("family")), F.lit(False)).alias("confirmed"))
-    )
+    judged = scored.select(*unit, family.alias("family"), (1 / sum(shares[1:], shares[0])).alias("probability"), F.array(*whole).alias("notices"))
+    judged = judged.where(F.col("family") != "unknown")
+    judged = judged.withColumn("confirmed", F.coalesce(F.array_contains("notices", F.col("family")), F.lit(False)))
+    # Whole notices on a line come first, then wrapped ones, likely lines, and likely paragraphs without any of these.
+    rank = F.when(F.col("confirmed"), F.when(F.col("whole"), 2).otherwise(3)).otherwise(F.when(F.col("whole"), 0).otherwise(1))
+    judged = judged.withColumn("rank", rank)
+    paragraph = Window.partitionBy("key", "form", "start")
+    alike = Window.partitionBy("key", "form", "start", "family").orderBy(F.desc("rank"), F.desc("probability"), "paragraph")
+    judged = judged.withColumns({"best": F.max("rank").over(paragraph), "place": F.row_number().over(alike)})
+    counted = judged.where("rank = 3 or place = 1 and (rank > 0 or best = 0)")
+    return counted.select(F.col("key").alias(key), "paragraph", "family", "probability", "confirmed")

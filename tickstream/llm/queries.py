@@ -110,7 +110,7 @@ def language_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its first confirmed or likeliest licence notice, and how many paragraphs hold one."""
+    """Every document with its first confirmed or likeliest licence notice, and how many notices it holds."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     order = F.struct("confirmed", "probability", -F.col("paragraph"), "family", "paragraph")
     found = find_licences(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max(order).alias("best"), F.count("*").alias("n"))
