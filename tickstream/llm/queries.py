@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.llm.archives import RECORD, read_archives, write_archives
 from tickstream.llm.batches import bound_batches
 from tickstream.llm.embedding_links import vector_links
 from tickstream.llm.language_model import score_texts
@@ -16,6 +19,8 @@ from tickstream.llm.simhash import near_duplicates
 from tickstream.llm.suffix_groups import remove_repeats
 from tickstream.llm.token_counts import token_count
 from tickstream.llm.trie_encoding import decode_words, encode_words
+from tickstream.llm.vector_codes import compress_vectors
+from tickstream.session import materialize, run_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +133,38 @@ def embedding_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of near-duplicate vectors of each vector, its group, and whether it stands for the group."""
     linked = vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.9)
     return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def archive_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, then list the records that the archives hold; a damaged one fails the job."""
+    bound_batches(spark)
+    path = run_folder(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    records = read_archives(spark, path, payloads=False)
+    damage = F.concat_ws(" ", F.lit("damaged record:"), "archive", F.col("position").cast("string"), "problem")
+
+    def page(record_id: str) -> Column:
+        return F.substring(record_id, len(RECORD) + 1, 20).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(F.raise_error(damage)).alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def compress_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error and that of all vectors with the same label."""
+    bound_batches(spark, rows=8192)
+    coded, codebooks = compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), keep=["label"])
+    coded = materialize(coded, "codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
