@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tickstream.functions import frames as ff
 from tickstream.functions.wire import finite_number, split_snapshot_key
 from tickstream.operators.frames import capture_columns, classify_frames
-from tickstream.sources.wire import decode_window_log
+from tickstream.plans.flatten import validate_frames
+from tickstream.sources.wire import count_snapshot_log, decode_capture_log, decode_snapshot_log, decode_window_log
 
 TICK = '[121,"{}","2","1","0.1","5","6",0,"9","1",0,0]'
 
@@ -57,3 +58,25 @@ def test_pair_id_beyond_64_bits(spark):
     big = "123456789012345678901234567890"
     parts = spark.createDataFrame([([big, "1.5"],), (["125", "2.5"],)], "_parts array<string>")
     assert [r.ticker for r in parts.select(capture_columns()["ticker"].alias("ticker")).collect()] == [big, "125"]
+
+
+def test_single_quotes_and_large_channels_are_told_apart(spark):
+    # Made-up frames and log records.
+    tick = '[121,"1.5","1.6","1.4","0.1","5","6",0,"2.0","1.0",0,0]'
+    key = "2026-03-02T10:00:00.000 UTC"
+    frames = [f"[1002,null,{tick}]", f"[1002,null,{tick}]".replace('"', "'"), f"[99999999999,null,{tick}]", f'["1002",null,{tick}]']
+    rows = spark.createDataFrame([(0, i, key, f) for i, f in enumerate(frames)], "partition int, offset long, key string, value string")
+    found = {r.offset: r.status for r in validate_frames(rows).collect()}
+    assert found == {0: "ok", 1: "bad_json", 2: "other_channel", 3: "bad_channel"}
+
+    capture = '{"timeStamp": 1772445600000, "value": 1.5}'
+    logs = [
+        (decode_capture_log, "121", capture),
+        (decode_window_log, "2026-03-02:1001:00", '{"ticker": "121", "captureWindow": {"captures": [%s]}}' % capture),
+        (decode_snapshot_log, b"2026-03-02:1001:00" + bytes(8), '{"capture": {"121": [%s]}}' % capture),
+        (count_snapshot_log, b"2026-03-02:1001:00" + bytes(8), '{"capture": {"121": [%s]}}' % capture),
+    ]
+    for decode, name, value in logs:
+        kind = "binary" if isinstance(name, bytes) else "string"
+        log = spark.createDataFrame([(0, 0, name, value), (0, 1, name, value.replace('"', "'"))], f"partition int, offset long, key {kind}, value string")
+        assert [r.reason for r in decode(log).orderBy("offset").collect()] == [None, "bad_json"]

@@ -23,6 +23,9 @@ SHORT_LIMIT = 50
 HEARTBEAT_TEXT = "[1010]"
 SUBSCRIBE_ACK = "[1002,1]"
 
+# JSON as the standard has it; Spark would also take texts in single quotes.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Names of the tick's positions 0..11 (10 and 11 are checked, never output).
 TICK_FIELDS = [
     "pair_id", "last_price", "lowest_ask", "highest_bid", "pct_change", "base_volume",
@@ -83,7 +86,7 @@ def channel(payload_col: Column) -> Column:
 
 def elements(payload_col: Column) -> Column:
     """Top-level elements of the payload as JSON text; null unless it starts with a whole array."""
-    return F.from_json(payload_col, "array<string>")
+    return F.from_json(payload_col, "array<string>", STRICT_JSON)
 
 
 def tick_texts(elements_col: Column) -> Column:
@@ -93,7 +96,7 @@ def tick_texts(elements_col: Column) -> Column:
 
 def split_tick(tick: Column) -> Column:
     """A tick's elements as text (strings unquoted); null unless it is a JSON array."""
-    return F.from_json(tick, "array<string>")
+    return F.from_json(tick, "array<string>", STRICT_JSON)
 
 
 def split_fast_tick(tick: Column) -> Column:

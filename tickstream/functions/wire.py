@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickstream import schemas
-from tickstream.functions.frames import DECIMAL_PATTERN
+from tickstream.functions.frames import DECIMAL_PATTERN, STRICT_JSON
 
 _MAX_MS = (2**63 - 1) // 1000  # what a timestamp holds, in microseconds
 
@@ -77,15 +77,20 @@ def wire_captures(items: Column) -> Column:
 
 
 def parse_capture(value: Column) -> Column:
-    return F.from_json(value, schemas.WIRE_CAPTURE)
+    return F.from_json(value, schemas.WIRE_CAPTURE, STRICT_JSON)
 
 
 def parse_window(value: Column) -> Column:
-    return F.from_json(value, schemas.WIRE_WINDOW)
+    return F.from_json(value, schemas.WIRE_WINDOW, STRICT_JSON)
 
 
 def parse_snapshot(value: Column) -> Column:
-    return F.from_json(value, schemas.WIRE_SNAPSHOT)
+    return F.from_json(value, schemas.WIRE_SNAPSHOT, STRICT_JSON)
+
+
+def parse_snapshot_counts(value: Column) -> Column:
+    """The map of a snapshot with its captures left as text."""
+    return F.from_json(value, schemas.WIRE_SNAPSHOT_COUNTS, STRICT_JSON)["capture"]
 
 
 def convert_snapshot_map(parsed: Column) -> Column:

@@ -178,8 +178,9 @@ def classify_frames(
         .when(ff.is_control(v), "control")
         .when(F.length(v) <= F.lit(limit), "short")
         .when(F.col("payload").isNull(), "no_array")
-        .when(F.col("channel").isNull(), "bad_channel")
-        .when(F.col("channel") != F.lit(ff.TICKER_CHANNEL), "other_channel")
+        .when(F.col("channel").isNull() & ~F.col("payload").rlike(ff.CHANNEL_PATTERN), "bad_channel")
+        # A whole number beyond 32 bits is a channel too, though not the ticker channel.
+        .when(F.coalesce(F.col("channel") != F.lit(ff.TICKER_CHANNEL), F.lit(True)), "other_channel")
         .when(F.length("payload") <= F.lit(limit), "short_payload")
         .when(~fast & el.isNull(), "bad_json")
         .when(~fast & ((F.size(el) < 2) | F.get(el, 1).isNotNull()), "second_not_null")

@@ -120,7 +120,7 @@ def count_snapshot_log(log: DataFrame) -> DataFrame:
     """Asset and capture counts of each snapshot record, without decoding the
     captures: ``label, snap_window_start, n_assets, n_captures`` plus ``reason``."""
     label, start_ms = fw.split_snapshot_key(F.col("key"))
-    m = F.from_json(F.col("value"), "struct<capture:map<string,array<string>>>")["capture"]
+    m = fw.parse_snapshot_counts(F.col("value"))
     staged = log.withColumns({"_label": label, "_start": start_ms, "_m": m})
     staged = staged.withColumn("_t", label_time(F.col("_label")))
     reason = (

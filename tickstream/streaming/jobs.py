@@ -14,57 +14,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.plans import flatten as fl
 from tickstream.plans import inputs
 from tickstream.session import run_folder
 from tickstream.sources.logs import read_log_stream
 from tickstream.streaming import stages as st
+from tickstream.streaming.batch_tables import run_batches
+from tickstream.streaming.event_groups import EventGroups
 from tickstream.streaming.replay import land_slice, stage_slices
-from tickstream.sources.wire import decode_capture_log, decode_window_log
 
 STOPS = 2
-WINDOW_SCHEMA = (
-    "label string, window_start timestamp, window_end timestamp, ticker string, "
-    "captures array<struct<ts:timestamp,price:double>>, last_ts timestamp"
-)
-MARKED_SCHEMA = (
-    "partition int, offset bigint, ticker string, ts timestamp, price double, "
-    "stream_time timestamp, late boolean"
-)
 
 
-def _finish(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
-
-
-def _source(spark: SparkSession, run: str) -> DataFrame:
-    return read_log_stream(spark, f"{run}/landing")
-
-
-def _replay(
-    spark: SparkSession, data_dir: str, table: str, run: str, consume: Callable[[SparkSession, str], None], stops: int = 0
-) -> None:
-    """Land the log slice by slice; ``consume`` runs the job's queries on each."""
+def _replay(spark: SparkSession, data_dir: str, table: str, run: str, consume: Callable[[DataFrame], None], stops: int = 0) -> None:
+    """Land the log slice by slice; ``consume`` runs the job's queries on what has landed."""
     log = inputs.log(spark, data_dir, table)
     for number in range(stage_slices(log, f"{run}/slices", at_least=stops + 1)):
         land_slice(log, f"{run}/slices", number, f"{run}/landing")
-        consume(spark, run)
-
-
-def _flatten_once(spark: SparkSession, run: str) -> None:
-    _finish([st.start_flatten(_source(spark, run), f"{run}/out", f"{run}/checkpoints/flatten")])
+        consume(read_log_stream(spark, f"{run}/landing"))
 
 
 def flatten_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """Decode the frame log as a stream: captures and quarantine appended."""
     run = run_folder(spark, "flatten_feed_stream")
-    _replay(spark, data_dir, "feed_frames", run, _flatten_once, stops)
-    return st.decoded_captures(spark.read.schema(st.DECODED).parquet(f"{run}/out/decoded"))
+    decoder = st.FrameDecoder(f"{run}/frames")
+    _replay(spark, data_dir, "feed_frames", run, lambda log: decoder.start(log, f"{run}/checkpoint").awaitTermination(), stops)
+    return decoder.captures(spark)
 
 
 def flatten_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,22 +47,25 @@ def flatten_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_feed_stream_job(spark, data_dir, STOPS)
 
 
-def _window_once(spark: SparkSession, run: str) -> None:
-    src = _source(spark, run)
-    caps = st.log_captures_stream(src)
-    wins = st.window_stream(caps, "1 minute", "1 minute")
-    bad = st.log_quarantine_stream(decode_capture_log(src))
-    _finish([
-        st.append_stream(wins, f"{run}/windows", f"{run}/checkpoints/windows", True),
-        st.append_stream(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
-    ])
+def _group_log(
+    spark: SparkSession, data_dir: str, table: str, run: str, groups: EventGroups, take: Callable[[DataFrame, int], None], stops: int
+) -> EventGroups:
+    """Group a whole log of captures or windows, and close the groups that its end closes."""
+    groups.progress.expect(inputs.log(spark, data_dir, table))
+    _replay(spark, data_dir, table, run, lambda log: run_batches(log, take, f"{run}/checkpoint").awaitTermination(), stops)
+    groups.end(spark)
+    return groups
+
+
+def _window_capture_log(spark: SparkSession, data_dir: str, job: str, stops: int) -> EventGroups:
+    run = run_folder(spark, job)
+    windows = st.log_windows(f"{run}/windows")
+    return _group_log(spark, data_dir, "capture_log", run, windows, st.take_captures(windows), stops)
 
 
 def window_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """One-minute windows (grace 1 min) of the capture log as a stream."""
-    run = run_folder(spark, "window_feed_stream")
-    _replay(spark, data_dir, "capture_log", run, _window_once, stops)
-    return spark.read.parquet(f"{run}/windows")
+    return _window_capture_log(spark, data_dir, "window_feed_stream", stops).closed.whole(spark).drop("batch_id")
 
 
 def window_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,43 +73,53 @@ def window_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_feed_stream_job(spark, data_dir, STOPS)
 
 
-def _snapshot_once(spark: SparkSession, run: str) -> None:
-    src = _source(spark, run)
-    snaps = st.snapshot_stream(st.window_log_stream(src), "1 minute", "1 minute")
-    bad = st.log_quarantine_stream(decode_window_log(src))
-    _finish([
-        st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True),
-        st.append_stream(bad, f"{run}/quarantine", f"{run}/checkpoints/quarantine", True),
-    ])
+def late_captures_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
+    """Captures that come too late for their window, listed while the windows of all others are written."""
+    late = _window_capture_log(spark, data_dir, "late_captures_stream", stops).late(spark)
+    return late.select("partition", "offset", "ticker", "ts", "price", "stream_time")
 
 
-def snapshot_feed_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market snapshots of the window log as a stream."""
-    run = run_folder(spark, "snapshot_feed_stream")
-    _replay(spark, data_dir, "window_log", run, _snapshot_once)
-    return spark.read.parquet(f"{run}/snapshots")
+def window_feed_stream_late_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a stopped and resumed window stream leaves out, with the windows that were missed."""
+    late = _window_capture_log(spark, data_dir, "window_feed_stream_late_rows", STOPS).late(spark)
+    return late.select("partition", "offset", "ticker", "ts", "price", F.col("group_start").alias("window_start"), "stream_time")
 
 
-def _market_once(spark: SparkSession, run: str) -> None:
-    _flatten_once(spark, run)
-    caps = st.decoded_captures(st.read_table_stream(spark, f"{run}/out/decoded", st.DECODED))
-    order = ("offset", "tick_pos")
-    _finish([
-        st.append_stream(st.window_stream(caps, "1 second", "1 second", order), f"{run}/out/windows_1s",
-                 f"{run}/checkpoints/windows_1s", True),
-        st.append_stream(st.window_stream(caps, "1 minute", "1 minute", order), f"{run}/out/windows_1m",
-                 f"{run}/checkpoints/windows_1m", True),
-    ])
-    minutes = st.read_table_stream(spark, f"{run}/out/windows_1m", WINDOW_SCHEMA)
-    snaps = st.snapshot_stream(st.windows_as_records(minutes), "1 minute", "1 minute")
-    _finish([st.append_stream(snaps, f"{run}/out/snapshots_1m", f"{run}/checkpoints/snapshots_1m", True)])
+def snapshot_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
+    """Market snapshots of the window log as a stream."""
+    run = run_folder(spark, "snapshot_feed_stream")
+    snapshots = st.log_snapshots(f"{run}/snapshots")
+    _group_log(spark, data_dir, "window_log", run, snapshots, st.take_windows(snapshots), stops)
+    return snapshots.closed.whole(spark).drop("batch_id")
 
 
 def market_feed_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
     """The full application as streams; returns the minute snapshots."""
     run = run_folder(spark, "market_feed_stream")
-    _replay(spark, data_dir, "feed_frames", run, _market_once, stops)
-    return spark.read.parquet(f"{run}/out/snapshots_1m")
+    decoder = st.FrameDecoder(f"{run}/frames")
+    seconds = st.frame_windows(f"{run}/windows_1s", "1 second", "1 second")
+    minutes = st.frame_windows(f"{run}/windows_1m", "1 minute", "1 minute")
+    snapshots = st.log_snapshots(f"{run}/snapshots_1m")
+    log = inputs.log(spark, data_dir, "feed_frames")
+    seconds.progress.expect(log)
+    minutes.progress.expect(log)
+
+    def snap() -> None:
+        st.follow_windows(spark, minutes, snapshots, f"{run}/checkpoints/snapshots_1m").awaitTermination()
+
+    def consume(frames: DataFrame) -> None:
+        decoder.start(frames, f"{run}/checkpoints/frames").awaitTermination()
+        both = [st.follow_decoder(spark, decoder, w, f"{run}/checkpoints/{name}") for w, name in ((seconds, "windows_1s"), (minutes, "windows_1m"))]
+        for query in both:
+            query.awaitTermination()
+        snap()
+
+    _replay(spark, data_dir, "feed_frames", run, consume, stops)
+    seconds.end(spark)
+    minutes.end(spark)
+    snap()
+    snapshots.end(spark)
+    return snapshots.closed.whole(spark).drop("batch_id")
 
 
 def market_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,46 +127,24 @@ def market_feed_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_feed_stream_job(spark, data_dir, STOPS)
 
 
-def _chained_once(spark: SparkSession, run: str) -> None:
-    caps = fl.captures_of(fl.decode_feed(_source(spark, run)), dedup=False)
-    snaps = st.chained_snapshot_stream(caps, "1 minute", "1 minute")
-    _finish([st.append_stream(snaps, f"{run}/snapshots", f"{run}/checkpoints/snapshots", True)])
-
-
-def chained_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows and snapshots in one streaming query."""
+def chained_snapshot_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
+    """Windows and snapshots in one step, so that no snapshot waits for the next minute."""
     run = run_folder(spark, "chained_snapshot_stream")
-    _replay(spark, data_dir, "feed_frames", run, _chained_once)
-    return spark.read.parquet(f"{run}/snapshots")
+    decoder, snapshots = st.FrameDecoder(f"{run}/frames"), st.chained_snapshots(f"{run}/snapshots")
+    snapshots.progress.expect(inputs.log(spark, data_dir, "feed_frames"))
 
+    def consume(frames: DataFrame) -> None:
+        decoder.start(frames, f"{run}/checkpoints/frames").awaitTermination()
+        st.follow_decoder(spark, decoder, snapshots, f"{run}/checkpoints/snapshots").awaitTermination()
 
-def _fill_once(spark: SparkSession, run: str) -> None:
-    filled = st.fill_event_time_stream(_source(spark, run))
-    _finish([st.append_stream(filled, f"{run}/filled", f"{run}/checkpoints/filled", True)])
+    _replay(spark, data_dir, "feed_frames", run, consume, stops)
+    snapshots.end(spark)
+    return snapshots.closed.whole(spark).drop("batch_id")
 
 
 def fill_event_time_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
-    """Partition-time fallback on a stream, with the greatest time in state."""
+    """Partition-time fallback on a stream, with each partition's greatest time in its state."""
     run = run_folder(spark, "fill_event_time_stream")
-    _replay(spark, data_dir, "feed_frames", run, _fill_once, stops)
-    return spark.read.parquet(f"{run}/filled")
-
-
-def _late_once(spark: SparkSession, run: str) -> None:
-    marked = st.mark_late_stream(st.log_captures_stream(_source(spark, run)), "1 minute", "1 minute")
-    _finish([st.append_stream(marked, f"{run}/marked", f"{run}/checkpoints/marked", True)])
-    marked_stream = st.read_table_stream(spark, f"{run}/marked", MARKED_SCHEMA)
-    late = marked_stream.filter(F.col("late")).drop("late")
-    kept = marked_stream.filter(~F.col("late")).select("partition", "offset", "ticker", "ts", "price")
-    _finish([
-        st.append_stream(late, f"{run}/late_captures", f"{run}/checkpoints/late_captures", True),
-        st.append_stream(st.window_stream(kept, "1 minute", "1 minute"), f"{run}/windows", f"{run}/checkpoints/windows", True),
-    ])
-
-
-def late_captures_stream_job(spark: SparkSession, data_dir: str, stops: int = 0) -> DataFrame:
-    """Route captures too late for their window to a side table while the
-    windows of the kept ones are emitted; returns the late captures."""
-    run = run_folder(spark, "late_captures_stream")
-    _replay(spark, data_dir, "capture_log", run, _late_once, stops)
-    return spark.read.parquet(f"{run}/late_captures")
+    filler = st.TimeFiller(f"{run}/times")
+    _replay(spark, data_dir, "feed_frames", run, lambda log: filler.start(log, f"{run}/checkpoint").awaitTermination(), stops)
+    return filler.filled.whole(spark).drop("batch_id")

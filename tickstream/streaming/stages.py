@@ -1,282 +1,196 @@
-"""Streaming stages: decode, windows, snapshots, event-time fill and lateness."""
+"""Streaming stages: decoding, event times, windows and snapshots, each with state in tables of its own."""
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickstream.functions.times import label_time, parse_duration_ms, window_label
-from tickstream.operators.ordering import keep_where
+from tickstream.functions.times import add_ms, label_time, parse_duration_ms, window_label, with_key_time
+from tickstream.operators.ordering import keep_where, running_max
+from tickstream.operators.snapshots import build_snapshots, merge_windows
+from tickstream.operators.windows import collect_windows
 from tickstream.plans import flatten as fl
 from tickstream.sources.wire import decode_capture_log, decode_window_log
-
-
-def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
-    """Append a streaming DataFrame to a Parquet table, with its checkpoint.
-    ``available_now`` consumes what has landed and stops; otherwise it runs on."""
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
-
-
-# How far each log partition has been decoded.
-REACHED = "partition int, reached bigint"
+from tickstream.streaming.batch_tables import BatchTable, Progress, follow, run_batches
+from tickstream.streaming.event_groups import EventGroups
+
+CAPTURE = "partition int, offset bigint, ticker string, ts timestamp, price double"
+FRAME_CAPTURE = "partition int, offset bigint, tick_pos int, ticker string, ts timestamp, price double"
+CAPTURES = "array<struct<ts:timestamp,price:double>>"
+WINDOW_RECORD = f"partition int, offset bigint, label string, snap_time timestamp, ticker string, captures {CAPTURES}"
+WINDOWS = f"label string, window_start timestamp, window_end timestamp, ticker string, captures {CAPTURES}, last_ts timestamp"
+SNAPSHOTS = f"label string, snap_time timestamp, snap_window_start timestamp, captures map<string,{CAPTURES}>"
+REJECTED = "partition int, offset bigint, reason string, key string, value string"
+FILLED = "partition int, offset bigint, ts timestamp, filled boolean"
 DECODED = (
     "partition int, offset bigint, ts timestamp, key string, value string, rejected boolean, tick_pos int, "
-    "ticker string, price double, status string, batch_id bigint, kind string"
+    "ticker string, price double, status string, kind string"
 )
 
 
-def _decode_batch(out: str):
-    """foreachBatch body of :func:`start_flatten`."""
+@dataclass(frozen=True)
+class FrameDecoder:
+    """Decodes each frame of a stream once, into captures and rejected frames.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id:
-            before = spark.read.schema(REACHED).parquet(f"{out}/reached/batch_id={batch_id - 1}")
-        else:
-            before = spark.createDataFrame([], REACHED)
-        new = batch.join(before, "partition", "left").where("reached IS NULL OR offset > reached").drop("reached")
-        rows = fl.split_rows(fl.decode_feed(new))
-        rows.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/decoded/batch_id={batch_id}")
-        ends = batch.groupBy("partition").agg(F.max("offset").alias("reached")).unionByName(before)
-        ends = ends.groupBy("partition").agg(F.max("reached").alias("reached"))
-        ends.write.mode("overwrite").parquet(f"{out}/reached/batch_id={batch_id}")
+    Each log partition arrives in offset order, so a record at or below the highest offset of the batches
+    before is a copy and is dropped; copies within a batch are removed there.
+    """
 
-    return write
+    out: str
 
+    @property
+    def progress(self) -> Progress:
+        return Progress(f"{self.out}/progress")
 
-def start_flatten(frames: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append captures and rejected frames to the table ``out/decoded``, decoding
-    each frame once; read them with :func:`decoded_captures` and
-    :func:`decoded_quarantine`.
+    @property
+    def decoded(self) -> BatchTable:
+        return BatchTable(f"{self.out}/decoded", DECODED)
 
-    Each log partition arrives in offset order, so a record at or below the
-    highest offset of the batches before is a copy and is dropped; copies within
-    a batch are removed there.  Every batch has its own folders, replaced when
-    the batch is run again after a failure, and looks only at earlier batches:
-    each record is written once however often the job stops.
-    """
-    writer = frames.writeStream.foreachBatch(_decode_batch(out)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        self.decoded.write(fl.split_rows(fl.decode_feed(self.progress.unread(batch, batch_id))), batch_id)
+        self.progress.write(self.progress.after(batch, batch_id), batch_id)
+
+    def start(self, frames: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return run_batches(frames, self.take, checkpoint, available_now)
+
+    def captures(self, spark: SparkSession) -> DataFrame:
+        return decoded_captures(self.decoded.whole(spark))
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return decoded_quarantine(self.decoded.whole(spark))
 
 
 def decoded_captures(decoded: DataFrame) -> DataFrame:
-    """The captures of a table (or stream) that :func:`start_flatten` writes."""
+    """The captures in what a :class:`FrameDecoder` writes."""
     return decoded.where("kind = 'capture'").select(*fl.CAPTURE_COLUMNS)
 
 
 def decoded_quarantine(decoded: DataFrame) -> DataFrame:
-    """The rejected frames of a table that :func:`start_flatten` writes, with their reason."""
+    """The rejected frames in what a :class:`FrameDecoder` writes, with their reason."""
     return decoded.where("kind = 'quarantine'").select(
         "partition", "offset", F.col("status").alias("reason"), "key", "value"
     )
 
 
-def log_quarantine_stream(decoded: DataFrame) -> DataFrame:
-    """Rejected records of a decoded log stream, with their reason."""
-    return keep_where(decoded, F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
+def take_log(groups: EventGroups, decode: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A step that decodes the unread records of a log and adds them to ``groups``; rejected ones go to a table beside it."""
+    rejected = rejected_records(groups)
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        new = groups.progress.unread(batch, batch_id)
+        bad = F.col("reason").isNotNull()
+        decoded = decode(new).withColumns({c: F.when(bad, F.col(c).cast("string")) for c in ("key", "value")})
+        schema = f"{groups.rows}, reason string, key string, value string"
+        records = BatchTable(f"{groups.out}/records", schema).write(decoded.dropDuplicates(["partition", "offset"]), batch_id)
+        rejected.write(records.where(bad), batch_id)
+        groups.take(new, records.where(~bad).drop("reason", "key", "value"), batch_id)
 
-def log_captures_stream(log: DataFrame) -> DataFrame:
-    """Decodable records of a capture-log stream."""
-    decoded = decode_capture_log(log)
-    return keep_where(decoded, F.col("reason").isNull()).select("partition", "offset", "ticker", "ts", "price")
+    return take
 
 
-def window_stream(captures: DataFrame, width: str, grace: str, order: tuple[str, ...] = ("offset",)) -> DataFrame:
-    """Per-ticker windows emitted once, when the watermark (greatest event time
-    seen minus ``grace``) passes their end.  Copies of a record count once."""
-    order = list(order)
-    item = F.struct("partition", *order, "ts", "price")
-    grouped = (
-        captures.withWatermark("ts", grace)
-        .groupBy(F.window("ts", width).alias("window"), "ticker")
-        .agg(F.collect_set(item).alias("_items"), F.max("ts").alias("last_ts"))
-    )
-    caps = F.transform(F.array_sort("_items"), lambda x: F.struct(x["ts"].alias("ts"), x["price"].alias("price")))
-    return grouped.select(
-        window_label(F.col("window.end")).alias("label"),
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "ticker", caps.alias("captures"), "last_ts",
-    )
+def rejected_records(groups: EventGroups) -> BatchTable:
+    return BatchTable(f"{groups.out}/quarantine", REJECTED)
 
 
-def _ticker_map(entries: str = "_entries") -> F.Column:
-    """Map each ticker of ``entries`` (``ticker, partition, offset, captures``,
-    sorted) to its lists concatenated in that order."""
-    tickers = F.array_distinct(F.transform(entries, lambda e: e["ticker"]))
-    return F.map_from_arrays(
-        tickers,
-        F.transform(
-            tickers,
-            lambda t: F.flatten(F.transform(F.filter(entries, lambda e: e["ticker"] == t), lambda e: e["captures"])),
-        ),
-    )
+def _windows(rows: DataFrame, width: str, order: Sequence[str]) -> DataFrame:
+    ends = rows.withColumn("window_start", F.col("group_start")).withColumn("window_end", add_ms(F.col("group_start"), parse_duration_ms(width)))
+    return collect_windows(ends, order=order, n_col=None).withColumn("label", window_label(F.col("window_end")))
 
 
-def snapshot_stream(records: DataFrame, width: str = "1 minute", grace: str = "1 minute") -> DataFrame:
-    """Snapshots of a stream of label-keyed windows (``partition, offset, label,
-    snap_time, ticker, captures``), emitted once their snapshot window closes."""
-    grouped = (
-        records.withWatermark("snap_time", grace)
-        .groupBy(F.window("snap_time", width).alias("window"), "label")
-        .agg(
-            F.collect_set(F.struct("ticker", "partition", "offset", "captures")).alias("_set"),
-            F.max("snap_time").alias("snap_time"),
-        )
-    )
-    return grouped.withColumn("_entries", F.array_sort("_set")).select(
-        "label", "snap_time", F.col("window.start").alias("snap_window_start"),
-        _ticker_map().alias("captures"),
-    )
+def log_windows(out: str, width: str = "1 minute", grace: str = "1 minute", idle: str | None = None) -> EventGroups:
+    """Each ticker's windows of a capture log."""
+    return EventGroups(out, CAPTURE, "ts", partial(_windows, width=width, order=("offset",)), WINDOWS, width, grace, idle)
 
 
-def window_log_stream(log: DataFrame) -> DataFrame:
-    decoded = decode_window_log(log)
-    return keep_where(decoded, F.col("reason").isNull()).select(
-        "partition", "offset", "label", "snap_time", "ticker", "captures"
-    )
+def frame_windows(out: str, width: str, grace: str) -> EventGroups:
+    """Each ticker's windows of the captures of a frame log."""
+    return EventGroups(out, FRAME_CAPTURE, "ts", partial(_windows, width=width, order=("offset", "tick_pos")), WINDOWS, width, grace)
 
 
-def windows_as_records(windows: DataFrame) -> DataFrame:
-    """Closed windows as snapshot-stage input; each ticker has one window per label."""
-    return windows.select(
-        F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"), "label",
-        label_time(F.col("label")).alias("snap_time"), "ticker", "captures",
-    )
+def _snapshots(rows: DataFrame) -> DataFrame:
+    key = ("label", "snap_time", "snap_window_start")
+    return build_snapshots(merge_windows(rows.withColumnRenamed("group_start", "snap_window_start"), (*key, "ticker")), key)
 
 
-def chained_snapshot_stream(captures: DataFrame, width: str = "1 minute", grace: str = "1 minute") -> DataFrame:
-    """Windows and snapshots in one query: the snapshot of a label is emitted as
-    soon as its data window closes."""
-    item = F.struct("partition", "offset", "tick_pos", "ts", "price")
-    wins = (
-        captures.withWatermark("ts", grace)
-        .groupBy(F.window("ts", width).alias("window"), "ticker")
-        .agg(F.collect_set(item).alias("_items"))
-        .withColumn(
-            "captures",
-            F.transform(F.array_sort("_items"), lambda x: F.struct(x["ts"].alias("ts"), x["price"].alias("price"))),
-        )
-    )
-    snaps = wins.groupBy("window").agg(F.map_from_entries(F.collect_list(F.struct("ticker", "captures"))).alias("captures"))
-    return snaps.select(
-        window_label(F.col("window.end")).alias("label"),
-        F.col("window.end").alias("snap_time"),
-        F.col("window.end").alias("snap_window_start"),
-        "captures",
-    )
+def log_snapshots(out: str, width: str = "1 minute", grace: str = "1 minute", idle: str | None = None) -> EventGroups:
+    """Market snapshots of a log of windows."""
+    return EventGroups(out, WINDOW_RECORD, "snap_time", _snapshots, SNAPSHOTS, width, grace, idle)
 
 
-FILL_STATE = T.StructType([T.StructField("max_ts", T.TimestampType()), T.StructField("last_offset", T.LongType())])
-FILL_OUT = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("filled", T.BooleanType()),
-    ]
-)
+def _window_snapshots(rows: DataFrame) -> DataFrame:
+    windows = _windows(rows, "1 minute", ("offset", "tick_pos")).withColumn("snap_time", F.col("window_end"))
+    return build_snapshots(windows.withColumn("snap_window_start", F.col("window_end")), ("label", "snap_time", "snap_window_start"))
 
 
-def _fill_partition(key, batches, state: GroupState):
-    """One log partition's records of one micro-batch, in offset order: own time,
-    else the greatest own time of any earlier record (kept in state)."""
-    max_ts, last_offset = (state.get if state.exists else (None, None))
-    parts = [b for b in batches if not b.empty]
-    if not parts:
-        return
-    pdf = pd.concat(parts, ignore_index=True).drop_duplicates("offset").sort_values("offset")
-    if last_offset is not None:
-        pdf = pdf[pdf["offset"] > last_offset]
-    if pdf.empty:
-        return
-    own = pdf["own_ts"]
-    # cummax leaves gaps where the own time is missing; carry the maximum over them.
-    prior = own.cummax().ffill().shift(1)
-    if max_ts is not None:
-        prior = prior.fillna(pd.Timestamp(max_ts)).clip(lower=pd.Timestamp(max_ts))
-    ts = own.where(own.notna(), prior)
-    out = pd.DataFrame(
-        {"partition": pdf["partition"], "offset": pdf["offset"], "ts": ts, "filled": own.isna() & ts.notna()}
-    )
-    new_max = own.max()
-    if max_ts is not None and (pd.isna(new_max) or new_max < pd.Timestamp(max_ts)):
-        new_max = pd.Timestamp(max_ts)
-    state.update((None if pd.isna(new_max) else new_max.to_pydatetime(), int(pdf["offset"].iloc[-1])))
-    yield out[out["ts"].notna()]
-
-
-def fill_event_time_stream(frames: DataFrame) -> DataFrame:
-    """Event time with the partition-time fallback on a stream: each log
-    partition's greatest own time is kept in checkpointed state, so the result
-    does not depend on how the stream is cut into batches (records of a
-    partition must arrive in offset order)."""
-    from tickstream.functions.times import with_key_time
-
-    own = with_key_time(frames.select("partition", "offset", "key"), out="own_ts", precision="second")
-    return own.select("partition", "offset", "own_ts").groupBy("partition").applyInPandasWithState(
-        _fill_partition, FILL_OUT, FILL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def chained_snapshots(out: str) -> EventGroups:
+    """Minute snapshots of the captures of a frame log, each written as soon as its data window closes."""
+    return EventGroups(out, FRAME_CAPTURE, "ts", _window_snapshots, SNAPSHOTS)
 
 
-LATE_STATE = T.StructType([T.StructField("stream_time", T.TimestampType()), T.StructField("last_offset", T.LongType())])
+def follow_decoder(
+    spark: SparkSession, decoder: FrameDecoder, groups: EventGroups, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Group the captures that ``decoder`` has written."""
 
+    def take(decoded: DataFrame, batch_id: int) -> None:
+        captures = groups.progress.unread(decoded_captures(decoded), batch_id)
+        groups.take(captures, captures, batch_id)
 
-def _late_schema(width_ms: int, grace_ms: int) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("ticker", T.StringType()),
-            T.StructField("ts", T.TimestampType()),
-            T.StructField("price", T.DoubleType()),
-            T.StructField("stream_time", T.TimestampType()),
-            T.StructField("late", T.BooleanType()),
-        ]
-    )
+    return follow(spark, decoder.progress, decoder.decoded, take, checkpoint, available_now)
 
 
-def mark_late_stream(captures: DataFrame, width: str = "1 minute", grace: str = "1 minute") -> DataFrame:
-    """Mark captures late by the per-partition stream time, kept in state."""
-    width_ms, grace_ms = parse_duration_ms(width), parse_duration_ms(grace)
-
-    def mark(key, batches, state: GroupState):
-        stream_time, last_offset = (state.get if state.exists else (None, None))
-        parts = [b for b in batches if not b.empty]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True).drop_duplicates("offset").sort_values("offset")
-        if last_offset is not None:
-            pdf = pdf[pdf["offset"] > last_offset]
-        if pdf.empty:
-            return
-        running = pdf["ts"].cummax()
-        if stream_time is not None:
-            running = running.clip(lower=pd.Timestamp(stream_time))
-        ms = pdf["ts"].astype("int64") // 1_000_000
-        window_end_ms = ms - ms % width_ms + width_ms
-        late = (window_end_ms + grace_ms) <= (running.astype("int64") // 1_000_000)
-        state.update((running.iloc[-1].to_pydatetime(), int(pdf["offset"].iloc[-1])))
-        yield pdf.assign(stream_time=running, late=late)[
-            ["partition", "offset", "ticker", "ts", "price", "stream_time", "late"]
-        ]
-
-    return captures.groupBy("partition").applyInPandasWithState(
-        mark, _late_schema(width_ms, grace_ms), LATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def follow_windows(
+    spark: SparkSession, windows: EventGroups, snapshots: EventGroups, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Take snapshots of the windows that another stage has closed.  All windows with a label close together, in order of labels."""
+
+    def take(closed: DataFrame, batch_id: int) -> None:
+        time = label_time(F.col("label"))
+        records = closed.select(F.lit(0).alias("partition"), F.unix_seconds(time).alias("offset"), "label", time.alias("snap_time"), "ticker", "captures")
+        records = snapshots.progress.unread(records, batch_id)
+        snapshots.take(records, records, batch_id)
+
+    return follow(spark, windows.progress, windows.closed, take, checkpoint, available_now)
+
+
+@dataclass(frozen=True)
+class TimeFiller:
+    """Gives each frame of a stream its event time, or else the greatest one of its log partition so far."""
+
+    out: str
+
+    @property
+    def progress(self) -> Progress:
+        return Progress(f"{self.out}/progress")
+
+    @property
+    def filled(self) -> BatchTable:
+        return BatchTable(f"{self.out}/filled", FILLED)
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.progress.unread(batch, batch_id)
+        own = with_key_time(new.select("partition", "offset", "key"), out="own", precision="second")
+        own = BatchTable(f"{self.out}/own_times", "partition int, offset bigint, own timestamp").write(own.dropDuplicates(["partition", "offset"]), batch_id)
+        before = self.progress.before(batch.sparkSession, batch_id).select("partition", "time")
+        earlier = running_max(own, "own", "earlier", inclusive=False).join(before, "partition", "left")
+        timed = earlier.withColumn("ts", F.coalesce("own", F.greatest("earlier", "time"))).where("ts is not null")
+        self.filled.write(timed.withColumn("filled", F.col("own").isNull()), batch_id)
+        self.progress.write(self.progress.after(batch, batch_id, own.withColumnRenamed("own", "time")), batch_id)
+
+    def start(self, frames: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return run_batches(frames, self.take, checkpoint, available_now)
+
+
+def take_captures(groups: EventGroups) -> Callable[[DataFrame, int], None]:
+    """A step that adds the unread records of a capture log."""
+    return take_log(groups, decode_capture_log)
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """A table as a stream: each trigger takes every new file, so whole upstream
-    batches arrive together and in order (batch folders are discovered)."""
-    return spark.readStream.schema(schema).format("parquet").load(path)
+def take_windows(groups: EventGroups) -> Callable[[DataFrame, int], None]:
+    """A step that adds the unread records of a window log."""
+    return take_log(groups, decode_window_log)
