@@ -21,13 +21,15 @@ from dataclasses import dataclass
 from math import lgamma
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.batches import from_planes, planes
 
-DEPTH = 5
+#: Strings are numbers of 64 bits, which hold a byte and the seven before it.
+DEPTH = 7
 #: Bytes of context by which strings are grouped; the nodes of shorter contexts are shared.
 NEAREST = 2
 END = b"\n"
@@ -146,15 +148,36 @@ def log10_of(codes: np.ndarray, counts: np.ndarray, shared: list[Mixture], depth
     return sum(np.log10(mix(tree, place, shared[place], len(tree) - 1).whole) for place in range(8))
 
 
-def distinct_strings(forms: bytes, learned: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def count_distinct(codes: list[np.ndarray], learned: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct codes in order, and how often each occurs where ``learned`` is true."""
+    known, others = [], []
+    for own, learn in zip(codes, learned, strict=True):
+        known.append(np.unique(own[learn], return_counts=True))
+        others.append(np.unique(own[~learn], return_counts=True)[0])
+    every = np.concatenate([*(k for k, _ in known), *others])
+    times = np.concatenate([*(t for _, t in known), np.zeros(sum(map(len, others)), np.int64)])
+    order = np.argsort(every, kind="stable")
+    every, times = every[order], times[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
+    return every[first], np.add.reduceat(times, first).astype(np.uint32) if len(every) else times.astype(np.uint32)
+
+
+def distinct_strings(pieces: list[bytes], learned: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted strings of some forms, and how often each occurs in those that are learned from."""
-    codes, starts = strings(forms, depth)
-    learn = np.repeat(learned, np.diff(np.append(starts, len(codes))))
-    known, times = np.unique(codes[learn], return_counts=True)
-    every = np.union1d(known, codes[~learn])
-    counts = np.zeros(len(every), dtype=np.uint32)
-    counts[np.searchsorted(every, known)] = times
-    return every, counts
+    codes, learn, done = [], [], 0
+    for forms in pieces:
+        own, starts = strings(forms, depth)
+        codes.append(own)
+        learn.append(np.repeat(learned[done : done + len(starts)], np.diff(np.append(starts, len(own)))))
+        done += len(starts)
+    return count_distinct(codes, learn)
+
+
+def places(codes: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """All distinct codes in order, and the place there of each code."""
+    found = [pd.factorize(own) for own in codes]
+    every = np.unique(np.concatenate([distinct for _, distinct in found]), return_counts=True)[0]
+    return every, [np.searchsorted(every, distinct).astype(np.int32)[at] for at, distinct in found]
 
 
 def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
@@ -163,30 +186,23 @@ def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
     return (nearest * np.uint64(40503) >> np.uint64(4)) % np.uint64(groups)
 
 
-def unpack(row: dict) -> bytes:
-    """The forms that a chunk keeps compressed."""
-    return pa.decompress(row["forms"], row["size"], codec="zstd", asbytes=True)
+def unpack(row: dict) -> list[bytes]:
+    """The forms that a chunk keeps compressed, in pieces."""
+    return [pa.decompress(forms, size, codec="zstd", asbytes=True) for forms, size in zip(row["forms"], row["sizes"], strict=True)]
 
 
 def learn_shared(chunks: DataFrame) -> list[Mixture]:
-    """Count the strings with two bytes of context in all chunks, which are at most 2**24."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                codes, counts = distinct_strings(unpack(row), np.array(row["learned"], dtype=bool), NEAREST)
-                used = counts > 0
-                yield pa.RecordBatch.from_arrays([pa.array(codes[used].astype(np.int64)), pa.array(counts[used].astype(np.int64))], names=["code", "n"])
-
-    counted = chunks.select("forms", "size", "learned").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    return shared_nodes(counted["code"].to_numpy().astype(np.uint64), counted["n"].to_numpy().astype(np.float64))
+    """Add up the strings with two bytes of context that all chunks have counted, which are at most 2**24."""
+    counted = chunks.select(F.explode(F.arrays_zip("near", "times")).alias("x")).groupBy("x.near").agg(F.sum("x.times").alias("n")).toArrow()
+    return shared_nodes(counted["near"].to_numpy().astype(np.uint64), counted["n"].to_numpy().astype(np.float64))
 
 
 def score_strings(chunks: DataFrame, depth: int = DEPTH) -> DataFrame:
     """For every ``chunk``, ``found``: each group with the log10 probabilities of the chunk's strings in it, in order.
 
-    ``chunks`` has ``chunk``, a number, ``forms``, the compressed forms of its texts, their
-    ``size`` in bytes, and ``learned``, whether each is learned from.
+    ``chunks`` has ``chunk``, a number, ``forms``, the compressed forms of its texts in pieces, their
+    ``sizes`` in bytes, ``learned``, whether each text is learned from, and ``near`` with ``times``, the learned
+    strings with two bytes of context.
     """
     spark = chunks.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -220,16 +236,16 @@ def score_strings(chunks: DataFrame, depth: int = DEPTH) -> DataFrame:
         blobs = [scores[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return pa.table({"chunk": table["chunk"], "group": table["group"], "scores": pa.array(blobs, pa.binary())})
 
-    sent = chunks.select("chunk", "forms", "size", "learned").mapInArrow(send, "group int, chunk long, codes binary, counts binary")
+    sent = chunks.select("chunk", "forms", "sizes", "learned").mapInArrow(send, "group int, chunk long, codes binary, counts binary")
     scored = sent.groupBy("group").applyInArrow(score, "chunk long, group int, scores binary")
     return scored.groupBy("chunk").agg(F.collect_list(F.struct("group", "scores")).alias("found"))
 
 
-def score_forms(forms: bytes, found: list[dict], depth: int, groups: int) -> np.ndarray:
+def score_forms(pieces: list[bytes], found: list[dict], depth: int, groups: int) -> np.ndarray:
     """Log10 probability of each form of a chunk, from what its strings score."""
-    codes, starts = strings(forms, depth)
-    distinct, at = np.unique(codes, return_inverse=True)
+    codes, starts = zip(*(strings(forms, depth) for forms in pieces), strict=True)
+    distinct, at = places([*codes])
     order = np.argsort(group_of(distinct, depth, groups), kind="stable")
     scores = np.zeros(len(distinct))
     scores[order] = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in sorted(found, key=lambda x: x["group"])])
-    return np.add.reduceat(scores[at], starts)
+    return np.concatenate([np.add.reduceat(scores[own], start) for own, start in zip(at, starts, strict=True)])

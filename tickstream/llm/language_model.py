@@ -10,37 +10,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.batches import flat_bytes, from_planes, planes, word_bounds, word_codes
-from tickstream.llm.context_tree import DEPTH, END, normal, score_forms, score_strings, unpack
+from tickstream.llm.context_tree import DEPTH, END, NEAREST, count_distinct, distinct_strings, normal, places, score_forms, score_strings, unpack
 from tickstream.session import materialize
 
+#: A chunk's texts have about so many bytes.  The larger it is, the fewer strings are sent twice.
+CHUNK_BYTES = 12 << 20
+
+
 def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
-    """All texts in their predicted form, a batch of them compressed in each row, numbered by its first text."""
+    """All texts in their predicted form, several batches of them compressed in each row, numbered by its first text."""
+    key_type = docs.schema[key].dataType.simpleString()
+
+    def to_chunk(held: list[tuple[pa.RecordBatch, bytes]]) -> pa.RecordBatch:
+        batches, pieces = zip(*held, strict=True)
+        whole = pa.array([0, sum(map(len, batches))], pa.int32())
+        learned = pa.concat_arrays([b.column(2).fill_null(False) for b in batches])
+        near, times = distinct_strings([*pieces], learned.to_numpy(zero_copy_only=False), NEAREST)
+        packed = [pa.compress(forms, codec="zstd", asbytes=True) for forms in pieces]
+        return pa.RecordBatch.from_arrays(
+            [
+                batches[0].column(0)[:1],
+                pa.ListArray.from_arrays(whole, pa.concat_arrays([b.column(1) for b in batches])),
+                pa.ListArray.from_arrays(whole, learned),
+                pa.array([packed], pa.list_(pa.binary())),
+                pa.array([[*map(len, pieces)]], pa.list_(pa.int64())),
+                pa.array([near[times > 0].astype(np.int64)], pa.list_(pa.int64())),
+                pa.array([times[times > 0].astype(np.int64)], pa.list_(pa.int64())),
+            ],
+            names=["chunk", "keys", "learned", "forms", "sizes", "near", "times"],
+        )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        held: list[tuple[pa.RecordBatch, bytes]] = []
+        for batch in (batch for batch in batches if len(batch)):
             forms = b"".join(map(normal, batch.column(3).cast(pa.binary()).to_pylist()))
-            whole = pa.array([0, len(batch)], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0)[:1],
-                    pa.ListArray.from_arrays(whole, batch.column(1)),
-                    pa.ListArray.from_arrays(whole, batch.column(2).fill_null(False)),
-                    pa.array([pa.compress(forms, codec="zstd", asbytes=True)], pa.binary()),
-                    pa.array([len(forms)]),
-                ],
-                names=["chunk", "keys", "learned", "forms", "size"],
-            )
+            held.append((batch.select([0, 1, 2]), forms))
+            if sum(len(forms) for _, forms in held) >= CHUNK_BYTES:
+                yield to_chunk(held)
+                held = []
+        if held:
+            yield to_chunk(held)
 
-    key_type = docs.schema[key].dataType.simpleString()
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), docs[key], docs[training], docs[text])
-    packed = numbered.mapInArrow(pack, f"chunk long, keys array<{key_type}>, learned array<boolean>, forms binary, size long")
-    return materialize(packed, "chunks")
+    columns = f"chunk long, keys array<{key_type}>, learned array<boolean>, forms array<binary>, sizes array<long>, near array<long>, times array<long>"
+    return materialize(numbered.mapInArrow(pack, columns), "chunks")
 
 
 def words_of(forms: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a chunk's forms, and how many begin before each text and in all."""
+    """Hashes of all words of some forms, and how many begin before each text and in all."""
     data, offsets = flat_bytes(pa.array(forms.split(END)[:-1], pa.binary()).cast(pa.string()))
     starts, ends, first = word_bounds(data, offsets)
     return word_codes(data, starts, ends), first
@@ -56,12 +73,13 @@ def count_words(chunks: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            codes, first = words_of(unpack(row))
-            learn = np.repeat(np.array(row["learned"], dtype=bool), np.diff(first))
-            known, times = np.unique(codes[learn], return_counts=True)
-            every = np.union1d(known, codes[~learn])
-            counts = np.zeros(len(every), dtype=np.uint32)
-            counts[np.searchsorted(every, known)] = times
+            codes, learn, done = [], [], 0
+            for forms in unpack(row):
+                own, first = words_of(forms)
+                codes.append(own)
+                learn.append(np.repeat(np.array(row["learned"][done : done + len(first) - 1], dtype=bool), np.diff(first)))
+                done += len(first) - 1
+            every, counts = count_distinct(codes, learn)
             group = every % np.uint64(groups)
             parts = [(g, group == g) for g in np.unique(group)]
             # A chunk without words still gets a row.
@@ -87,19 +105,19 @@ def count_words(chunks: DataFrame) -> DataFrame:
         uses = [planes(used[at[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return pa.table({"chunk": table["chunk"], "group": table["group"], "uses": pa.array(uses, pa.binary()), "distinct": distinct})
 
-    sent = chunks.select("chunk", "forms", "size", "learned").mapInArrow(send, "group int, chunk long, codes binary, counts binary")
+    sent = chunks.select("chunk", "forms", "sizes", "learned").mapInArrow(send, "group int, chunk long, codes binary, counts binary")
     counted = sent.groupBy("group").applyInArrow(look_up, "chunk long, group int, uses binary, distinct long")
     return counted.groupBy("chunk").agg(F.collect_list(F.struct("group", "uses")).alias("words"), F.sum("distinct").alias("distinct"))
 
 
-def uses_of(codes: np.ndarray, words: list[dict], groups: int) -> np.ndarray:
+def uses_of(codes: list[np.ndarray], words: list[dict], groups: int) -> list[np.ndarray]:
     """How often each of a chunk's words is learned in all, from what its groups tell."""
-    distinct, at = np.unique(codes, return_inverse=True)
+    distinct, at = places(codes)
     uses = np.zeros(len(distinct), dtype=np.int64)
     uses[np.argsort(distinct % np.uint64(groups), kind="stable")] = np.concatenate(
         [from_planes(x["uses"], np.int64) for x in sorted(words, key=lambda x: x["group"])]
     )
-    return uses[at]
+    return [uses[own] for own in at]
 
 
 def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "doc_id", depth: int = DEPTH) -> DataFrame:
@@ -118,11 +136,11 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, i in ((batch, i) for batch in batches for i in range(len(batch))):
-            chunk = batch.select(["forms", "size", "found", "words", "distinct"]).slice(i, 1).to_pylist()[0]
-            forms = unpack(chunk)
-            codes, first = words_of(forms)
-            uses = uses_of(codes, chunk["words"], groups)
-            sizes = np.diff(first)
+            chunk = batch.select(["forms", "sizes", "found", "words", "distinct"]).slice(i, 1).to_pylist()[0]
+            pieces = unpack(chunk)
+            codes, first = zip(*map(words_of, pieces), strict=True)
+            uses = np.concatenate(uses_of([*codes], chunk["words"], groups))
+            sizes = np.concatenate([np.diff(f) for f in first])
             owner = np.repeat(np.arange(len(sizes)), sizes)
             distinct = np.zeros(len(sizes), np.int64)
             distinct[0] = chunk["distinct"]
@@ -133,7 +151,7 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
                     pa.array(sizes + 1),
                     pa.array(np.bincount(owner[uses > 0], minlength=len(sizes))),
                     pa.array(np.bincount(owner, np.log10(uses + 1.0), len(sizes)).astype(np.float64)),
-                    pa.array(score_forms(forms, chunk["found"], depth, groups)),
+                    pa.array(score_forms(pieces, chunk["found"], depth, groups)),
                     pa.array(distinct),
                 ],
                 names=["key", "training", "n_tokens", "n_known", "base", "score", "distinct"],
