@@ -16,14 +16,14 @@ every executor; their weights are those of a tree two bytes deep.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import lgamma
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.batches import from_planes, planes
@@ -148,36 +148,43 @@ def log10_of(codes: np.ndarray, counts: np.ndarray, shared: list[Mixture], depth
     return sum(np.log10(mix(tree, place, shared[place], len(tree) - 1).whole) for place in range(8))
 
 
-def count_distinct(codes: list[np.ndarray], learned: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct codes in order, and how often each occurs where ``learned`` is true."""
-    known, others = [], []
-    for own, learn in zip(codes, learned, strict=True):
-        known.append(np.unique(own[learn], return_counts=True))
-        others.append(np.unique(own[~learn], return_counts=True)[0])
-    every = np.concatenate([*(k for k, _ in known), *others])
-    times = np.concatenate([*(t for _, t in known), np.zeros(sum(map(len, others)), np.int64)])
+def count_distinct(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct codes of some pieces in order, and how often each occurs where it is learned; one piece is held at a time."""
+    found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for codes, learned in pieces:
+        for own, learn in ((codes[learned], 1), (codes[~learned], 0)):
+            distinct, times = np.unique(own, return_counts=True)
+            found.append(distinct)
+            counts.append(times * learn)
+    every, times = np.concatenate(found), np.concatenate(counts)
     order = np.argsort(every, kind="stable")
     every, times = every[order], times[order]
-    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, np.int64)
-    return every[first], np.add.reduceat(times, first).astype(np.uint32) if len(every) else times.astype(np.uint32)
+    first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+    return every[first], np.add.reduceat(times, first).astype(np.uint32) if len(first) else np.zeros(0, np.uint32)
 
 
 def distinct_strings(pieces: list[bytes], learned: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted strings of some forms, and how often each occurs in those that are learned from."""
-    codes, learn, done = [], [], 0
-    for forms in pieces:
-        own, starts = strings(forms, depth)
-        codes.append(own)
-        learn.append(np.repeat(learned[done : done + len(starts)], np.diff(np.append(starts, len(own)))))
-        done += len(starts)
-    return count_distinct(codes, learn)
 
+    def each() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        done = 0
+        for forms in pieces:
+            codes, starts = strings(forms, depth)
+            yield codes, np.repeat(learned[done : done + len(starts)], np.diff(np.append(starts, len(codes))))
+            done += len(starts)
 
-def places(codes: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    return count_distinct(each())
+
+
+def places(pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """All distinct codes in order, and the place there of each code."""
-    found = [pd.factorize(own) for own in codes]
-    every = np.unique(np.concatenate([distinct for _, distinct in found]), return_counts=True)[0]
-    return every, [np.searchsorted(every, distinct).astype(np.int32)[at] for at, distinct in found]
+    at, found = [], []
+    for codes in pieces:
+        place, distinct = pd.factorize(codes)
+        at.append(place.astype(np.int32))
+        found.append(distinct)
+    every = np.unique(np.concatenate(found), return_counts=True)[0]
+    return every, [np.searchsorted(every, distinct).astype(np.int32)[place] for place, distinct in zip(at, found, strict=True)]
 
 
 def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
@@ -186,6 +193,11 @@ def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
     return (nearest * np.uint64(40503) >> np.uint64(4)) % np.uint64(groups)
 
 
+def count_groups(spark: SparkSession) -> int:
+    """Groups of strings: several for each shuffle partition, as a task holds one at a time."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unpack(row: dict) -> list[bytes]:
     """The forms that a chunk keeps compressed, in pieces."""
     return [pa.decompress(forms, size, codec="zstd", asbytes=True) for forms, size in zip(row["forms"], row["sizes"], strict=True)]
@@ -205,7 +217,7 @@ def score_strings(chunks: DataFrame, depth: int = DEPTH) -> DataFrame:
     strings with two bytes of context.
     """
     spark = chunks.sparkSession
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = count_groups(spark)
     shared = spark.sparkContext.broadcast(learn_shared(chunks))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,8 +255,15 @@ def score_strings(chunks: DataFrame, depth: int = DEPTH) -> DataFrame:
 
 def score_forms(pieces: list[bytes], found: list[dict], depth: int, groups: int) -> np.ndarray:
     """Log10 probability of each form of a chunk, from what its strings score."""
-    codes, starts = zip(*(strings(forms, depth) for forms in pieces), strict=True)
-    distinct, at = places([*codes])
+    starts: list[np.ndarray] = []
+
+    def each() -> Iterator[np.ndarray]:
+        for forms in pieces:
+            codes, start = strings(forms, depth)
+            starts.append(start)
+            yield codes
+
+    distinct, at = places(each())
     order = np.argsort(group_of(distinct, depth, groups), kind="stable")
     scores = np.zeros(len(distinct))
     scores[order] = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in sorted(found, key=lambda x: x["group"])])

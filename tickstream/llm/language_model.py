@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.batches import flat_bytes, from_planes, planes, word_bounds, word_codes
-from tickstream.llm.context_tree import DEPTH, END, NEAREST, count_distinct, distinct_strings, normal, places, score_forms, score_strings, unpack
+from tickstream.llm.context_tree import (
+    DEPTH, END, NEAREST, count_distinct, count_groups, distinct_strings, normal, places, score_forms, score_strings, unpack,
+)
 from tickstream.session import materialize
 
 #: A chunk's texts have about so many bytes.  The larger it is, the fewer strings are sent twice.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 24 << 20
 
 
 def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
@@ -69,17 +71,13 @@ def count_words(chunks: DataFrame) -> DataFrame:
     ``distinct`` counts the learned words of a group, in one of its chunks alone.  A chunk
     sends each word once, so no word is a hot key.
     """
-    groups = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = count_groups(chunks.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            codes, learn, done = [], [], 0
-            for forms in unpack(row):
-                own, first = words_of(forms)
-                codes.append(own)
-                learn.append(np.repeat(np.array(row["learned"][done : done + len(first) - 1], dtype=bool), np.diff(first)))
-                done += len(first) - 1
-            every, counts = count_distinct(codes, learn)
+            codes, first = zip(*map(words_of, unpack(row)), strict=True)
+            learned = np.repeat(np.array(row["learned"], dtype=bool), np.concatenate([*map(np.diff, first)]))
+            every, counts = count_distinct([(np.concatenate(codes), learned)])
             group = every % np.uint64(groups)
             parts = [(g, group == g) for g in np.unique(group)]
             # A chunk without words still gets a row.
@@ -110,7 +108,7 @@ def count_words(chunks: DataFrame) -> DataFrame:
     return counted.groupBy("chunk").agg(F.collect_list(F.struct("group", "uses")).alias("words"), F.sum("distinct").alias("distinct"))
 
 
-def uses_of(codes: list[np.ndarray], words: list[dict], groups: int) -> list[np.ndarray]:
+def uses_of(codes: Iterable[np.ndarray], words: list[dict], groups: int) -> list[np.ndarray]:
     """How often each of a chunk's words is learned in all, from what its groups tell."""
     distinct, at = places(codes)
     uses = np.zeros(len(distinct), dtype=np.int64)
@@ -129,7 +127,7 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
     (log10 probability by the context tree).  Words have A to Z lowered.  Null and
     empty texts are an end alone.  Each row counts for itself, also if repeated.
     """
-    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = count_groups(docs.sparkSession)
     key_type = docs.schema[key].dataType.simpleString()
     chunks = chunks_of(docs, training, text, key)
     answered = chunks.join(score_strings(chunks, depth), "chunk").join(count_words(chunks), "chunk")
@@ -139,7 +137,7 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
             chunk = batch.select(["forms", "sizes", "found", "words", "distinct"]).slice(i, 1).to_pylist()[0]
             pieces = unpack(chunk)
             codes, first = zip(*map(words_of, pieces), strict=True)
-            uses = np.concatenate(uses_of([*codes], chunk["words"], groups))
+            uses = np.concatenate(uses_of(codes, chunk["words"], groups))
             sizes = np.concatenate([np.diff(f) for f in first])
             owner = np.repeat(np.arange(len(sizes)), sizes)
             distinct = np.zeros(len(sizes), np.int64)
