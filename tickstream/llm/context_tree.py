@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.batches import from_planes, planes
 
-#: Strings are numbers of 64 bits, which hold a byte and the seven before it.
-DEPTH = 7
+#: At most 7: a string is a number of 64 bits, which holds a byte and those before it.
+DEPTH = 6
 #: Bytes of context by which strings are grouped; the nodes of shorter contexts are shared.
 NEAREST = 2
 END = b"\n"
