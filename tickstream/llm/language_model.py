@@ -16,7 +16,7 @@ from tickstream.llm.context_tree import (
 from tickstream.session import materialize
 
 #: A chunk's texts have about so many bytes.  The larger it is, the fewer strings are sent twice.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
