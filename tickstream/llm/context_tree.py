@@ -149,18 +149,23 @@ def log10_of(codes: np.ndarray, counts: np.ndarray, shared: list[Mixture], depth
 
 
 def count_distinct(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct codes of some pieces in order, and how often each occurs where it is learned; one piece is held at a time."""
-    found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """All distinct codes of some pieces in order, and how often each occurs where it is learned.
+
+    Each piece is merged into what is found so far, so that little more than the result is held.
+    """
+    every, times = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
     for codes, learned in pieces:
         for own, learn in ((codes[learned], 1), (codes[~learned], 0)):
-            distinct, times = np.unique(own, return_counts=True)
-            found.append(distinct)
-            counts.append(times * learn)
-    every, times = np.concatenate(found), np.concatenate(counts)
-    order = np.argsort(every, kind="stable")
-    every, times = every[order], times[order]
-    first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-    return every[first], np.add.reduceat(times, first).astype(np.uint32) if len(first) else np.zeros(0, np.uint32)
+            distinct, counts = np.unique(own, return_counts=True)
+            place = np.searchsorted(every, distinct)
+            known = np.zeros(len(distinct), dtype=bool)
+            inside = place < len(every)
+            known[inside] = every[place[inside]] == distinct[inside]
+            counts = counts.astype(np.uint32) * np.uint32(learn)
+            times[place[known]] += counts[known]
+            every = np.insert(every, place[~known], distinct[~known])
+            times = np.insert(times, place[~known], counts[~known])
+    return every, times
 
 
 def distinct_strings(pieces: list[bytes], learned: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,15 +181,10 @@ def distinct_strings(pieces: list[bytes], learned: np.ndarray, depth: int) -> tu
     return count_distinct(each())
 
 
-def places(pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All distinct codes in order, and the place there of each code."""
-    at, found = [], []
-    for codes in pieces:
-        place, distinct = pd.factorize(codes)
-        at.append(place.astype(np.int32))
-        found.append(distinct)
-    every = np.unique(np.concatenate(found), return_counts=True)[0]
-    return every, [np.searchsorted(every, distinct).astype(np.int32)[place] for place, distinct in zip(at, found, strict=True)]
+def look_up(codes: np.ndarray, every: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each code; ``every`` holds all codes in order."""
+    place, distinct = pd.factorize(codes)
+    return values[np.searchsorted(every, distinct)][place]
 
 
 def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
@@ -255,16 +255,12 @@ def score_strings(chunks: DataFrame, depth: int = DEPTH) -> DataFrame:
 
 def score_forms(pieces: list[bytes], found: list[dict], depth: int, groups: int) -> np.ndarray:
     """Log10 probability of each form of a chunk, from what its strings score."""
-    starts: list[np.ndarray] = []
-
-    def each() -> Iterator[np.ndarray]:
-        for forms in pieces:
-            codes, start = strings(forms, depth)
-            starts.append(start)
-            yield codes
-
-    distinct, at = places(each())
+    distinct, _ = distinct_strings(pieces, np.ones(sum(forms.count(END) for forms in pieces), dtype=bool), depth)
     order = np.argsort(group_of(distinct, depth, groups), kind="stable")
     scores = np.zeros(len(distinct))
     scores[order] = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in sorted(found, key=lambda x: x["group"])])
-    return np.concatenate([np.add.reduceat(scores[own], start) for own, start in zip(at, starts, strict=True)])
+    sums = []
+    for forms in pieces:
+        codes, starts = strings(forms, depth)
+        sums.append(np.add.reduceat(look_up(codes, distinct, scores), starts))
+    return np.concatenate(sums)

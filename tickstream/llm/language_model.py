@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.batches import flat_bytes, from_planes, planes, word_bounds, word_codes
 from tickstream.llm.context_tree import (
-    DEPTH, END, NEAREST, count_distinct, count_groups, distinct_strings, normal, places, score_forms, score_strings, unpack,
+    DEPTH, END, NEAREST, count_distinct, count_groups, distinct_strings, look_up, normal, score_forms, score_strings, unpack,
 )
 from tickstream.session import materialize
 
@@ -108,14 +108,14 @@ def count_words(chunks: DataFrame) -> DataFrame:
     return counted.groupBy("chunk").agg(F.collect_list(F.struct("group", "uses")).alias("words"), F.sum("distinct").alias("distinct"))
 
 
-def uses_of(codes: Iterable[np.ndarray], words: list[dict], groups: int) -> list[np.ndarray]:
+def uses_of(codes: np.ndarray, words: list[dict], groups: int) -> np.ndarray:
     """How often each of a chunk's words is learned in all, from what its groups tell."""
-    distinct, at = places(codes)
+    distinct = np.unique(codes, return_counts=True)[0]
     uses = np.zeros(len(distinct), dtype=np.int64)
     uses[np.argsort(distinct % np.uint64(groups), kind="stable")] = np.concatenate(
         [from_planes(x["uses"], np.int64) for x in sorted(words, key=lambda x: x["group"])]
     )
-    return [uses[own] for own in at]
+    return look_up(codes, distinct, uses)
 
 
 def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "doc_id", depth: int = DEPTH) -> DataFrame:
@@ -137,7 +137,7 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
             chunk = batch.select(["forms", "sizes", "found", "words", "distinct"]).slice(i, 1).to_pylist()[0]
             pieces = unpack(chunk)
             codes, first = zip(*map(words_of, pieces), strict=True)
-            uses = np.concatenate(uses_of(codes, chunk["words"], groups))
+            uses = uses_of(np.concatenate(codes), chunk["words"], groups)
             sizes = np.concatenate([np.diff(f) for f in first])
             owner = np.repeat(np.arange(len(sizes)), sizes)
             distinct = np.zeros(len(sizes), np.int64)

@@ -106,7 +106,7 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learned from all but the held-out seventh."""
     docs = _documents(spark, data_dir)
-    bound_batches(spark, rows=1000, size="2m")  # every byte takes several numbers of its own
+    bound_batches(spark, rows=1000, size="1m")  # every byte takes several numbers of its own
     docs = docs.select("doc_id", "text", F.coalesce(_remainder(7) != 2, F.lit(True)).alias("training"))
     scored = score_texts(docs, "training")
     return scored.withColumn("held_out", ~F.col("training")).select(
