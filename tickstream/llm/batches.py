@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.session import materialize
+
 # Words are separated by the space and the ASCII controls tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,8 +81,8 @@ def from_planes(stored: bytes, dtype: type, size: int | None = None) -> np.ndarr
     return full.view(dtype).ravel()
 
 
-def frequent_words(texts: DataFrame, groups: int) -> tuple[int, list[int]]:
-    """The number of words in all texts, and the hashes of words that make up more than one in ``groups`` of them.
+def frequent_words(texts: DataFrame, groups: int) -> list[int]:
+    """The hashes of words that make up more than one in ``groups`` of all words.
 
     A word so frequent makes up more than half that share of the batches where it
     reaches the half share, so each batch reports only those.
@@ -99,6 +101,7 @@ def frequent_words(texts: DataFrame, groups: int) -> tuple[int, list[int]]:
             )
 
     found = texts.mapInArrow(report, "word long, n long, words long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
+    found = materialize(found, "frequent_words")
     total = found.agg(F.sum("words")).first()[0] or 0
     often = found.where(F.col("n") * 2 * groups >= max(total, 1)).select("word").collect()
-    return total, [row.word for row in often]
+    return [row.word for row in often]

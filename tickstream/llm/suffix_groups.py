@@ -1,15 +1,20 @@
 """Removal of word passages that an earlier document already holds.
 
-Every word of every document begins a suffix.  Suffixes that begin alike belong to
-one subtree of the corpus's suffix tree; they are split into groups by prefixes of
-variable length: a prefix runs up to the suffix's first word that is not frequent,
-so no group outgrows memory.  Each group builds its subtree down to the depth of a
-window, where suffixes under one node share the whole window, and a node keeps its
-smallest document.  Nodes are named by a hash of the words on their path.
-
-Before the shuffle, a batch of documents already joins its own suffixes that share
-a window and sends only those of its smallest document, so a passage that very many
-documents hold reaches its group once per batch.
+Every word of every document begins a suffix, and suffixes that begin with the same
+window of words repeat each other.  The corpus's suffix tree is split into subtrees by
+prefixes of variable length: a suffix's prefix runs up to the word with the smallest
+hash in its first window, where frequent words come last, and that word names its
+group.  Neighbouring suffixes mostly share the place where their prefix ends, so they
+travel together as one run of text.
+
+Each group builds its subtree from the words themselves, by doubling the depth of its
+nodes; a node with a single suffix is a leaf and is not followed.  The internal nodes
+at window depth are the repeats: all their suffixes but those of the smallest document
+are marked, and marks that overlap make up a maximal repeat.
+
+Before the shuffle, a batch of documents builds the tree of its own suffixes and sends
+only those of its smallest document, so a passage that very many documents hold reaches
+its group once per batch.
 """
 
 from __future__ import annotations
@@ -34,29 +39,68 @@ from tickstream.llm.batches import (
     word_codes,
 )
 
-#: Suffixes that one group holds in memory.
-GROUP_SUFFIXES = 2_000_000
-#: Bytes of a window's hash that are sent; its group tells it apart further.
-SENT_BYTES = 7
-
-
-def _suffixes(batch: pa.RecordBatch, window: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, place, window hash and prefix hash of each suffix that is at least a window long, in order of rows."""
-    data, offsets = flat_bytes(batch.column(2))
-    starts, ends, first = word_bounds(data, offsets)
-    words = word_codes(data, starts, ends)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    place = np.arange(len(words)) - first[:-1][row]
-    at = np.flatnonzero(place <= np.diff(first)[row] - window)
-    codes = np.zeros(len(at), dtype=np.uint64)
-    for i in range(window):
-        codes += words[at + i] * NUMBERS[i]
-    codes = mix(codes)
-    # The prefix ends with the first word that is not frequent, or with the window.
-    rare = np.where(np.isin(words, frequent), len(words) + window, np.arange(len(words)))
-    end = np.minimum.accumulate(rare[::-1])[::-1][at] if len(words) else at
-    prefix = np.where(end < at + window, words[np.minimum(end, len(words) - 1)] + words[at] * (end - at + 1).astype(np.uint64), codes)
-    return row[at], place[at], codes, mix(prefix)
+#: Bytes of text whose suffixes one group holds in memory; runs overlap, so it reads about three times as many.
+GROUP_BYTES = 2_500_000
+#: Words that name the group of a suffix whose first window has frequent words only.
+SEQUENCE = 6
+
+
+def internal_nodes(words: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+    """The node at ``depth`` words below which each word's suffix lies; -1 where no other suffix lies below it.
+
+    ``ends`` says where each word's text ends; suffixes shorter than ``depth`` have no node.
+    """
+
+    def number(at: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        _, node, sizes = np.unique(paths, return_inverse=True, return_counts=True)
+        nodes = np.full(len(words), -1, dtype=np.int64)
+        nodes[at] = np.where(sizes[node] > 1, node, -1)
+        return nodes
+
+    nodes, reached = number(np.arange(len(words)), words), 1
+    while reached < depth:
+        # Two overlapping or adjoining paths of the depth reached make a longer one.
+        step = min(reached, depth - reached)
+        at = np.flatnonzero(nodes >= 0)
+        at = at[at + reached + step <= ends[at]]
+        at = at[nodes[at + step] >= 0]
+        nodes, reached = number(at, nodes[at] * len(words) + nodes[at + step]), reached + step
+    return nodes
+
+
+def after_smallest(nodes: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which suffixes have a node that a smaller key shares."""
+    shared = np.flatnonzero(nodes >= 0)
+    smallest = np.full(nodes.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, nodes[shared], key[shared])
+    later = np.zeros(len(nodes), dtype=bool)
+    later[shared] = key[shared] > smallest[nodes[shared]]
+    return later
+
+
+def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each value and the ``size`` - 1 after it, as far as there are any."""
+    reached = 1
+    while reached < size:
+        step = min(reached, size - reached)
+        values = np.append(np.minimum(values[:-step], values[step:]), values[-step:])
+        reached += step
+    return values
+
+
+def prefix_ends(words: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
+    """What ends the prefix of each suffix: a word, or a sequence of words where all in the window are frequent."""
+    if len(words) < window:
+        return words
+    last = np.uint64(63)
+    least = sliding_least(words >> np.uint64(1) | np.isin(words, frequent).astype(np.uint64) << last, window)
+    crowded = least >> last == 1
+    if crowded.any():
+        size = min(SEQUENCE, window)
+        padded = np.append(words, np.zeros(size, dtype=np.uint64))
+        codes = mix(sum(padded[i : len(words) + i] * NUMBERS[i] for i in range(size)))
+        least = np.where(crowded, sliding_least(codes, window - size + 1), least)
+    return mix(least)
 
 
 def store_marks(key: np.ndarray, tag: np.ndarray, place: np.ndarray, parts: int) -> tuple[list[int], list[bytes]]:
@@ -93,68 +137,66 @@ def repeated_places(rows: DataFrame, window: int, groups: int, parts: int, frequ
     ``rows`` has a long ``key``, an int ``tag`` and the text.
     """
     often = np.array(frequent, dtype=np.int64).view(np.uint64)
-    names = ["group", "part", "marks", "places", "codes", "texts"]
+    names = ["group", "part", "marks", "runs", "words"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each group that the batch has suffixes for, and rows of places that the batch settles itself."""
         for batch in batches:
-            key = batch.column(0).to_numpy()
-            batch = batch.take(pa.array(np.argsort(key, kind="stable")))
             key, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            row, place, codes, prefix = _suffixes(batch, window, often)
-            if not len(row):
-                continue
-            order = np.argsort(codes, kind="stable")
-            new = np.append(True, np.diff(codes[order]) != 0)
-            smallest = np.empty(len(row), dtype=np.int64)
-            smallest[order] = key[row[order[np.flatnonzero(new)]]][np.cumsum(new) - 1]
-            later = key[row] > smallest
-            held, marks = store_marks(key[row[later]], tag[row[later]], place[later], parts)
+            data, offsets = flat_bytes(batch.column(2))
+            starts, ends, first = word_bounds(data, offsets)
+            words = word_codes(data, starts, ends)
+            row = np.repeat(np.arange(len(key)), np.diff(first))
+            later = after_smallest(internal_nodes(words, first[1:][row], window), key[row])
+            at = np.flatnonzero(later)
+            held, marks = store_marks(key[row[at]], tag[row[at]], at - first[row[at]], parts)
             rest = pa.nulls(len(held), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p % groups for p in held], pa.int32()), pa.array(held, pa.int32()), pa.array(marks, pa.binary()), rest, rest, rest],
+                [pa.array([p % groups for p in held], pa.int32()), pa.array(held, pa.int32()), pa.array(marks, pa.binary()), rest, rest],
                 names=names,
             )
-            row, place, codes, group = row[~later], place[~later], codes[~later], (prefix[~later] % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            row, place, codes, group = row[order], place[order], codes[order], group[order]
-            sent = []
-            bounds = np.searchsorted(group, np.arange(groups + 1))
-            for g in np.flatnonzero(np.diff(bounds)):
-                a, b = bounds[g], bounds[g + 1]
-                texts, counts = np.unique(row[a:b], return_counts=True)
-                steps = np.diff(place[a:b].astype(np.uint32), prepend=np.uint32(0))
-                about = [planes(np.diff(key[texts], prepend=0)), planes(tag[texts]), planes(counts.astype(np.uint32))]
-                sent.append((int(g), planes(steps), planes(codes[a:b], SENT_BYTES), b"".join(about)))
-            group_, places, codes_, texts_ = zip(*sent, strict=True) if sent else ((), (), (), ())
-            blobs = [pa.array(x, pa.binary()) for x in (places, codes_, texts_)]
-            rest = [pa.nulls(len(sent), pa.int32()), pa.nulls(len(sent), pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(group_, pa.int32()), *rest, *blobs], names=names)
+            at = np.flatnonzero(~later & (np.arange(len(words)) + window <= first[1:][row]))
+            group = (prefix_ends(words, window, often)[at] % np.uint64(groups)).astype(np.int32)
+            if not len(at):
+                continue
+            # Neighbours of one group are one run, which ends with the last one's window.
+            cut = (np.diff(at) != 1) | (np.diff(group) != 0) | (np.diff(row[at]) != 0)
+            new, final = np.flatnonzero(np.append(True, cut)), np.flatnonzero(np.append(cut, True))
+            order = np.argsort(group[new], kind="stable")
+            new, final = new[order], final[order]
+            group, begin, end = group[new], starts[at[new]], ends[at[final] + window - 1]
+            about = [key[row[at[new]]], tag[row[at[new]]], (at[new] - first[row[at[new]]]).astype(np.uint32), (end - begin).astype(np.uint32)]
+            bounds = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+            whole, begin, end = data.tobytes(), begin.tolist(), end.tolist()
+            runs, texts = [], []
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                runs.append(b"".join(planes(column[a:b]) for column in about))
+                texts.append(b"".join([whole[i:j] for i, j in zip(begin[a:b], end[a:b], strict=True)]))
+            rest = [pa.nulls(len(runs), pa.int32()), pa.nulls(len(runs), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(group[bounds[:-1]]), *rest, pa.array(runs, pa.binary()), pa.array(texts, pa.binary())], names=names)
 
     def subtree(table: pa.Table) -> pa.Table:
-        """The group's nodes at window depth, and the suffixes under each that are not of its smallest text."""
-        sent = table.filter(pa.compute.is_valid(table["codes"]))
-        settled = table.filter(pa.compute.is_null(table["codes"])).select(["part", "marks"])
+        """The suffixes under the group's internal nodes at window depth that are not of their node's smallest text."""
+        sent = table.filter(pa.compute.is_valid(table["runs"]))
+        settled = table.filter(pa.compute.is_null(table["runs"])).select(["part", "marks"])
         if not len(sent):
             return settled
-        codes = np.concatenate([from_planes(x, np.uint64, SENT_BYTES) for x in sent["codes"].to_pylist()])
-        place = np.concatenate([np.cumsum(from_planes(x, np.uint32), dtype=np.uint32) for x in sent["places"].to_pylist()])
-        keys, tags, counts = [], [], []
-        for about in sent["texts"].to_pylist():
-            n = len(about) // 16
-            keys.append(np.cumsum(from_planes(about[: 8 * n], np.int64)))
-            tags.append(from_planes(about[8 * n : 12 * n], np.int32))
-            counts.append(from_planes(about[12 * n :], np.uint32))
-        counts = np.concatenate(counts)
-        key, tag = np.repeat(np.concatenate(keys), counts), np.repeat(np.concatenate(tags), counts)
-        order = np.argsort(codes)
-        nodes = np.append(True, np.diff(codes[order]) != 0)
-        smallest = np.minimum.reduceat(key[order], np.flatnonzero(nodes))[np.cumsum(nodes) - 1]
-        later = order[key[order] > smallest]
-        held, marks = store_marks(key[later], tag[later], place[later], parts)
+        columns: list[list[np.ndarray]] = [[], [], [], []]
+        for about in sent["runs"].to_pylist():
+            n = len(about) // 20
+            for column, a, b, dtype in zip(columns, (0, 8, 12, 16), (8, 12, 16, 20), (np.int64, np.int32, np.uint32, np.uint32), strict=True):
+                column.append(from_planes(about[a * n : b * n], dtype))
+        key, tag, place, sizes = map(np.concatenate, columns)
+        data = np.frombuffer(b"".join(sent["words"].to_pylist()), dtype=np.uint8)
+        starts, ends, first = word_bounds(data, np.append(0, np.cumsum(sizes, dtype=np.int64)))
+        run = np.repeat(np.arange(len(key)), np.diff(first))
+        nodes = internal_nodes(word_codes(data, starts, ends), first[1:][run], window)
+        at = np.flatnonzero(after_smallest(nodes, key[run]))
+        run = run[at]
+        held, marks = store_marks(key[run], tag[run], place[run] + at - first[run], parts)
         return pa.concat_tables([settled, pa.table([pa.array(held, pa.int32()), pa.array(marks, pa.binary())], names=["part", "marks"])])
 
-    sent = rows.mapInArrow(send, "group int, part int, marks binary, places binary, codes binary, texts binary")
+    sent = rows.mapInArrow(send, "group int, part int, marks binary, runs binary, words binary")
     return sent.groupBy("group").applyInArrow(subtree, "part int, marks binary")
 
 
@@ -223,8 +265,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     number, tag = docs[key].cast("long"), F.hash(docs[text])
     rows = docs.where(docs[key].isNotNull() & docs[text].isNotNull()).select(number.alias("key"), tag.alias("tag"), docs[text])
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total, frequent = frequent_words(rows.select(text), least)
-    groups = max(least, total // GROUP_SUFFIXES)
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups = max(least, size // GROUP_BYTES)
+    frequent = frequent_words(rows.select(text), groups)
     marks = repeated_places(rows, window, groups, groups, frequent)
     # Texts are dealt by key and tag, so that many copies of one text are spread too.
     part = F.pmod(F.coalesce(number, F.lit(0)).bitwiseXOR(tag.cast("long")), F.lit(groups)).cast("int")
