@@ -15,6 +15,8 @@ from tickstream.session import materialize
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+#: Text whose words are hashed at once, which takes some forty bytes for each of its own.
+HASHED_BYTES = 1_000_000
 #: Fixed odd random weights of hashes.
 NUMBERS = np.random.default_rng(13).integers(1, 1 << 63, size=4096, dtype=np.uint64) * 2 + 1
 
@@ -60,6 +62,9 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of each word's bytes."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
+    if len(starts) > 1 and ends[-1] - starts[0] > HASHED_BYTES:
+        half = len(starts) // 2
+        return np.concatenate([word_codes(data, starts[:half], ends[:half]), word_codes(data, starts[half:], ends[half:])])
     sizes = ends - starts
     nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     letters = data[np.repeat(starts, sizes) + nth].astype(np.uint64) + np.uint64(1)

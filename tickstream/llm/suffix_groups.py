@@ -24,6 +24,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -141,6 +142,7 @@ def repeated_places(rows: DataFrame, window: int, groups: int, parts: int, frequ
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each group that the batch has suffixes for, and rows of places that the batch settles itself."""
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             key, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             data, offsets = flat_bytes(batch.column(2))
@@ -171,7 +173,7 @@ def repeated_places(rows: DataFrame, window: int, groups: int, parts: int, frequ
             runs, texts = [], []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 runs.append(b"".join(planes(column[a:b]) for column in about))
-                texts.append(b"".join([whole[i:j] for i, j in zip(begin[a:b], end[a:b], strict=True)]))
+                texts.append(pack(b"".join([whole[i:j] for i, j in zip(begin[a:b], end[a:b], strict=True)])))
             rest = [pa.nulls(len(runs), pa.int32()), pa.nulls(len(runs), pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(group[bounds[:-1]]), *rest, pa.array(runs, pa.binary()), pa.array(texts, pa.binary())], names=names)
 
@@ -187,7 +189,8 @@ def repeated_places(rows: DataFrame, window: int, groups: int, parts: int, frequ
             for column, a, b, dtype in zip(columns, (0, 8, 12, 16), (8, 12, 16, 20), (np.int64, np.int32, np.uint32, np.uint32), strict=True):
                 column.append(from_planes(about[a * n : b * n], dtype))
         key, tag, place, sizes = map(np.concatenate, columns)
-        data = np.frombuffer(b"".join(sent["words"].to_pylist()), dtype=np.uint8)
+        unpack = zstandard.ZstdDecompressor().decompress
+        data = np.frombuffer(b"".join([unpack(words.as_py()) for words in sent["words"]]), dtype=np.uint8)
         starts, ends, first = word_bounds(data, np.append(0, np.cumsum(sizes, dtype=np.int64)))
         run = np.repeat(np.arange(len(key)), np.diff(first))
         nodes = internal_nodes(word_codes(data, starts, ends), first[1:][run], window)
