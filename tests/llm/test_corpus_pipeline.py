@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import cut_repeats, drop_near_duplicates
+from corpus_pipeline import cut_repeats, drop_near_duplicates, keep_good
 
 COLUMNS = "doc_id long, text string, n_chars long"
 
@@ -34,3 +34,22 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], COLUMNS)
     found = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(found, key=str) == sorted([(None, a), (None, b), (1, c), (0, d), (2, e), (3, "")], key=str)
+
+
+def test_columns_named_like_results_keep_their_values(spark, tmp_path):
+    columns = "doc_id long, text string, n_chars long, score string, n_words string, Predicted string, n_removed string"
+    rows = [(i, words(i, 30), 0, "a", "b", "c", "d") for i in range(3)]
+    docs = spark.createDataFrame(rows, columns)
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (keep_good, cut_repeats, drop_near_duplicates):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert sorted((r[0], r[1], *r[3:]) for r in found.collect()) == [(r[0], r[1], *r[3:]) for r in rows]
+
+
+def test_stages_take_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([], COLUMNS)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (keep_good, drop_near_duplicates, cut_repeats):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns and found.count() == 0
