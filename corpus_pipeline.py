@@ -6,6 +6,8 @@ reads; all but the last keep the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,18 @@ from tickstream.llm.suffix_groups import remove_repeats
 from tickstream.session import materialize
 
 
+def keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to ``docs``, whose own columns stay even where ``change`` adds some of the same names."""
+    own = {c: c if c in ("doc_id", "text") else f"__own_{c}" for c in docs.columns}
+    changed = change(docs.withColumnsRenamed(own))
+    return changed.select(*[changed[f"`{name}`"].alias(c) for c, name in own.items()])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the labelled ones, rejects."""
     bound_batches(spark)
     model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return keeping_columns(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +54,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     All other text keeps its line breaks and indentation.
     """
     bound_batches(spark)
-    cut = remove_repeats(docs, window=13, layout=True).where("n_words > n_removed")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = keeping_columns(docs, lambda rows: remove_repeats(rows, window=13, layout=True).where("n_words > n_removed"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
