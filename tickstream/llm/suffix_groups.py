@@ -41,7 +41,7 @@ from tickstream.llm.batches import (
 )
 
 #: Bytes of text whose suffixes one group holds in memory; runs overlap, so it reads about three times as many.
-GROUP_BYTES = 2_500_000
+GROUP_BYTES = 1_000_000
 #: Words that name the group of a suffix whose first window has frequent words only.
 SEQUENCE = 6
 
