@@ -6,11 +6,11 @@ that its byte adds to the count of the text so far; the number is negative where
 a byte joins tokens.  States and transitions are compiled when a text first
 needs them, so a table holds what the corpus uses.
 
-Texts are cut into chunks of equal length that all advance together.  A chunk's
-map takes the state in which it is entered to the state in which it is left and
-the tokens added between.  Maps compose from left to right until every chunk has
-been entered in the state that the chunk before it leaves; since most text
-forgets its state within a word or two, a chunk's tail is computed once.
+Texts are cut into chunks that all advance together.  A chunk's map takes each state
+in which it may be entered to the state in which it is left and the tokens added
+between.  A map holds the states that its neighbour can leave, one or two in most texts,
+which forget their state within a word.  The maps of a text then compose in a parallel
+prefix scan, which doubles the stretch that every map covers at each step.
 """
 
 from __future__ import annotations
@@ -26,20 +26,21 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.batches import flat_bytes
 from tickstream.llm.merges import MergeTable, byte_symbols
+from tickstream.llm.word_ids import kinds
 
 CHUNK, HEAD = 1024, 48
 STATE_LIMIT = 120_000
-KINDS = {"S": regex.compile(r"\p{White_Space}"), "L": regex.compile(r"\p{L}"), "N": regex.compile(r"\p{N}")}
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 NOTHING_OPEN = ("start",)
 #: A state and its change of the count share one number; counts move by less than half of this.
 CHANGE = 1 << 10
+#: A piece of text and the state in which it is entered share one number, too.
+PIECE = 1 << 32
 
 
-@lru_cache(maxsize=100_000)
 def kind(char: str) -> str:
     """The split pattern's class of a character: space, letter, number or other."""
-    return next((k for k, pattern in KINDS.items() if pattern.match(char)), "O")
+    return "SLNO"[kinds()[ord(char)]]
 
 
 class CountingTransducer:
@@ -183,25 +184,35 @@ class CountingTransducer:
         nth = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         at, first = starts[of] + nth * CHUNK, nth == 0
         for _ in range(3):  # begin with a whole character
-            at += (data[at] & 0xC0) == 0x80
-        sizes = np.where(np.append(first, True)[1:], ends[of], np.append(at, 0)[1:]) - at
-        entry = np.zeros(len(of), dtype=np.int64)
-        middle = np.full(len(of), -1, dtype=np.int64)
-        leave, heads, tails = middle.copy(), np.zeros_like(entry), np.zeros_like(entry)
-        todo = np.arange(len(of))
-        while len(todo):
-            todo = todo[np.argsort(-sizes[todo], kind="stable")]
-            reached, heads[todo] = self.advance(data, at[todo], np.minimum(sizes[todo], HEAD), entry[todo])
-            moved = reached != middle[todo]
-            middle[todo] = reached
-            rest = todo[moved]
-            leave[rest], tails[rest] = self.advance(data, at[rest] + HEAD, np.maximum(sizes[rest] - HEAD, 0), middle[rest])
-            wanted = np.where(first, 0, np.roll(leave, 1))
-            todo = np.flatnonzero(wanted != entry)
-            entry = wanted
-        np.add.at(total, owner[of], heads + tails)
+            at += (at < ends[of]) & ((data[np.minimum(at, len(data) - 1)] & 0xC0) == 0x80)
+        last = np.append(first, True)[1:]
+        sizes = np.where(last, ends[of], np.append(at, 0)[1:]) - at
+        np.add.at(total, owner[of[first]], self.scan(data, at, sizes, last)[first])
         return total
 
+    def scan(self, data: np.ndarray, at: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Tokens from each chunk to the end of its text, if a word begins at the chunk; ``last`` marks texts' last chunks."""
+        # A chunk's first bytes are a piece of their own: most entry states leave them in the same state.
+        at = np.column_stack([at, at + HEAD]).ravel()
+        sizes = np.column_stack([np.minimum(sizes, HEAD), np.maximum(sizes - HEAD, 0)]).ravel()
+        last = np.column_stack([np.zeros_like(last), last]).ravel()
+        begin, end = np.arange(0, len(at), 2) * PIECE, len(at) * PIECE
+        entries, leaves, added = np.array([end]), np.array([end]), np.zeros(1, dtype=np.int64)
+        new = begin
+        while len(new):
+            new = new[np.argsort(-sizes[new // PIECE], kind="stable")]
+            piece = new // PIECE
+            states, more = self.advance(data, at[piece], sizes[piece], new % PIECE)
+            left = np.where(last[piece], end, (piece + 1) * PIECE + states)
+            entries, leaves, added = np.append(entries, new), np.append(leaves, left), np.append(added, more)
+            new = np.setdiff1d(left, entries)
+        order = np.argsort(entries)
+        entries, added = entries[order], added[order]
+        then = np.searchsorted(entries, leaves[order])
+        while (then < len(entries) - 1).any():
+            added, then = added + added[then], then[then]
+        return added[np.searchsorted(entries, begin)]
+
     def _around(self, data: np.ndarray, offsets: np.ndarray, special: list[str], total: np.ndarray) -> tuple:
         """The stretches between special tokens, which are counted here, and the text of each stretch."""
         pattern = regex.compile(b"|".join(regex.escape(s.encode()) for s in special))

@@ -11,7 +11,6 @@ before it.
 from __future__ import annotations
 
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -21,10 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.normalizers import NFC, Lowercase, Sequence
 
 from tickstream.llm.merges import MergeTable, byte_symbols
 from tickstream.llm.word_ids import NUMBER, WordIds, keep_contractions
 
+NORMAL = Sequence([NFC(), Lowercase()])
+
 
 class TrieEncoder(WordIds):
     """Encodes and decodes as lower-casing tokenizer files with word-end tokens define it."""
@@ -37,8 +39,7 @@ class TrieEncoder(WordIds):
         self.names = pa.array([texts.get(number, "") for number in range(max(texts) + 1)])
 
     def normal(self, text: str) -> str:
-        # Each character is lowered by itself: a capital sigma has one small form.
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return NORMAL.normalize_str(text)
 
     def begins(self, codes: np.ndarray, kind: np.ndarray, edge: np.ndarray) -> np.ndarray:
         """Contractions, runs of letters, single digits and runs of other characters are words."""

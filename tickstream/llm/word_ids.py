@@ -13,6 +13,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 #: Characters of words, with their ids, that a worker keeps at most.
 KEPT_CHARACTERS = 4_000_000
@@ -22,12 +24,15 @@ QUOTE = 0x27
 
 @lru_cache(maxsize=1)
 def kinds() -> np.ndarray:
-    """The split patterns' class of every code point: white space, letter, number or other."""
+    """The split patterns' class of every code point: white space, letter, number or other.
+
+    The tokenizers library is asked, as its patterns may know fewer characters than others do.
+    """
     every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "\0" for c in range(0x110000))
     table = np.full(len(every), OTHER, dtype=np.uint8)
-    for kind, prop in ((SPACE, "White_Space"), (LETTER, "L"), (NUMBER, "N")):
-        for run in regex.finditer(rf"\p{{{prop}}}+", every):
-            table[run.start() : run.end()] = kind
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every):
+            table[start:end] = kind
     return table
 
 
