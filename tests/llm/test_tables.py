@@ -146,3 +146,32 @@ def test_language_scores_of_no_rows_and_of_rows_without_training(spark, docs):
     # Nothing is known: every byte is one of 256.
     assert len(scored) == docs.count() and all(r.n_known == 0 and r.train_tokens == 0 for r in scored)
     assert max(r.score for r in scored) == pytest.approx(-math.log10(256))
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = """{0} is free software: you can redistribute it and/or modify it
+under the terms of the {1} General Public License as published by
+the Free Software Foundation, either version 3 of the License."""
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        "GPL": gnu.format("This program", "GNU"),
+        "LGPL": gnu.format("This library", "GNU Lesser"),
+        "AGPL": gnu.format("This program", "GNU Affero"),
+        "CC BY": creative.format("Attribution"),
+        "CC BY-ND": creative.format("Attribution-NoDerivatives"),
+        "CC BY-NC-SA": creative.format("Attribution-NonCommercial-ShareAlike"),
+        "CC BY-NC-ND": "Licensed under CC BY-NC-ND 4.0.",
+        # A licence that does not exist.
+        "none": gnu.format("This program", "Example"),
+    }
+    found = find_licences(spark.createDataFrame([*texts.items()], "doc_id string, text string")).where("confirmed").collect()
+    assert sorted((r.doc_id, r.family) for r in found) == sorted((k, k) for k in texts if k != "none")
+
+
+def test_licences_of_odd_rows(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, family string")
+    assert find_licences(none).count() == 0
+    text = "Released under the MIT License."
+    rows = [(1, None, "x"), (2, "", "x"), (3, text, "x"), (3, text, "y"), (None, text, "x"), (4, "la " * 30_000 + "\n" + text, "x")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string, family string")).collect()
+    assert sorted(((r.doc_id or 0), r.paragraph, r.family, r.confirmed) for r in found) == [(0, 0, "MIT", True), (3, 0, "MIT", True), (4, 1, "MIT", True)]

@@ -4,7 +4,7 @@ A softmax regression over the two- and three-word sequences of a paragraph tells
 licence families from each other and from an unknown class, whose bias is set so
 that texts which only talk about licences stay unknown.  A prediction counts as
 confirmed if the paragraph holds most of the sequences of one of the family's
-notices.  Blank lines end paragraphs.  As many texts have a paragraph on each line
+notices, and most of those that set the notice apart from related licences.  Blank lines end paragraphs.  As many texts have a paragraph on each line
 instead, every line is judged by itself too.  The model is a small table; scanning is
 joins, sums and rankings only.
 """
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 #: Common notices of each licence family.
 NOTICES = {
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
@@ -36,6 +40,18 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
     "CC BY-SA": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -44,7 +60,10 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -59,8 +78,15 @@ UNLICENSED = [
     "Version 2.0 of the report was released under the old name.",
     "The license fee for the mobile radio service is due in March.",
     "A copy of the letter was sent to the public library.",
+    "The Free Software Foundation published a report on the general public.",
+    "Creative Commons is an organisation with an international board.",
+    "Students compared the Apache License with the MIT License in class.",
+    "Permission to enter the building is granted to any person with a pass.",
+    "The library is open to the general public, free of charge.",
+    "All rights reserved. No part of this work may be copied without permission.",
 ]
 BREAKS = "[^a-z0-9]+"
+STEP = 1000
 FAMILIES = [*NOTICES, "unknown"]
 
 
@@ -70,6 +96,12 @@ def sequences(text: str) -> set[str]:
     return {" ".join(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1)}
 
 
+def telling(family: str, notice: str) -> set[str]:
+    """The sequences of a family's notice that no other family's notices have."""
+    others = [sequences(other) for name, notices in NOTICES.items() if name != family for other in notices]
+    return sequences(notice).difference(*others)
+
+
 @lru_cache(maxsize=1)
 def train() -> tuple[list[str], np.ndarray, np.ndarray]:
     """The sequences known, their weight for each family, and the families' biases."""
@@ -138,14 +170,17 @@ def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
     """One row per licence notice: the key, ``paragraph`` (the line where it begins, from 0), ``family``, ``probability``, ``confirmed``.
 
     ``confirmed`` means that the line or paragraph has at least ``least`` of the word
-    sequences of one of the family's notices.  Lines that hold a whole notice each count.
+    sequences of one of the family's notices, and of those that no other family's have.  Lines that hold a whole notice each count.
     Otherwise a family counts once for a paragraph: as a notice wrapped over its lines,
     which begins with the paragraph, or else as its likeliest line.  Null and empty texts
     have none; equal rows are scanned as one, and other columns are left out.
     """
     known, weights, bias = train()
-    notices = [(family, sequences(notice)) for family, texts in NOTICES.items() for notice in texts]
-    model = [(s, *map(float, weights[i]), *(int(s in held) for _, held in notices)) for i, s in enumerate(known)]
+    notices = [(family, sequences(notice), telling(family, notice)) for family, texts in NOTICES.items() for notice in texts]
+    # One number counts both: every sequence adds one, a telling one ``STEP`` more.
+    model = [
+        (s, *map(float, weights[i]), *((s in every) + STEP * (s in own) for _, every, own in notices)) for i, s in enumerate(known)
+    ]
     odds, held = [f"odds{i}" for i in range(len(FAMILIES))], [f"held{i}" for i in range(len(notices))]
     schema = ", ".join(["sequence string", *(f"{c} double" for c in odds), *(f"{c} int" for c in held)])
     table = docs.sparkSession.createDataFrame(model, schema)
@@ -163,14 +198,15 @@ def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
     # Each sequence counts once for a line and once for a paragraph, also if its row is repeated.
     found = found.select("key", "form", "start", "sequence", F.inline(units)).distinct()
     unit = ["key", "form", "start", "whole", "paragraph"]
-    scored = found.join(F.broadcast(table), "sequence").groupBy(unit).agg(*[F.sum(c).alias(c) for c in odds + held])
-    scored = scored.withColumns({c: F.col(c) + float(b) for c, b in zip(odds, bias, strict=True)})
-    total = [F.col(c) for c in odds]
-    best = F.greatest(*total)
-    shares = [F.exp(t - best) for t in total]
-    family = F.coalesce(*[F.when(t == best, F.lit(name)) for t, name in zip(total, FAMILIES, strict=True)])
-    whole = [F.when(F.col(c) >= least * len(texts), F.lit(name)) for c, (name, texts) in zip(held, notices, strict=True)]
-    judged = scored.select(*unit, family.alias("family"), (1 / sum(shares[1:], shares[0])).alias("probability"), F.array(*whole).alias("notices"))
+    totals = F.array(*[F.sum(c) + float(b) for c, b in zip(odds, bias, strict=True)])
+    scored = found.join(F.broadcast(table), "sequence").groupBy(unit).agg(totals.alias("odds"), F.array(*map(F.sum, held)).alias("held"))
+    best = F.array_max("odds")
+    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("odds", best).cast("int"))
+    share = 1 / F.aggregate("odds", F.lit(0.0), lambda total, one: total + F.exp(one - best))
+    # How many sequences of each notice it takes, of all and of the telling ones.
+    needed = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(least * len(e)).alias("all"), F.lit(least * len(o)).alias("own")) for n, e, o in notices])
+    met = F.zip_with(needed, "held", lambda n, h: F.when((h % STEP >= n["all"]) & (F.floor(h / STEP) >= n["own"]), n["name"]))
+    judged = scored.select(*unit, family.alias("family"), share.alias("probability"), met.alias("notices"))
     judged = judged.where(F.col("family") != "unknown")
     judged = judged.withColumn("confirmed", F.coalesce(F.array_contains("notices", F.col("family")), F.lit(False)))
     # Whole notices on a line come first, then wrapped ones, likely lines, and likely paragraphs without any of these.
