@@ -39,7 +39,7 @@ class TrieEncoder(WordIds):
         self.names = pa.array([texts.get(number, "") for number in range(max(texts) + 1)])
 
     def normal(self, text: str) -> str:
-        return NORMAL.normalize_str(text)
+        return text.lower() if text.isascii() else NORMAL.normalize_str(text)
 
     def begins(self, codes: np.ndarray, kind: np.ndarray, edge: np.ndarray) -> np.ndarray:
         """Contractions, runs of letters, single digits and runs of other characters are words."""

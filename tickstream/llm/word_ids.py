@@ -20,6 +20,8 @@ from tokenizers.pre_tokenizers import Split
 KEPT_CHARACTERS = 4_000_000
 SPACE, LETTER, NUMBER, OTHER = range(4)
 QUOTE = 0x27
+#: From here on, code points are marks, for private use or unassigned.
+LETTERS_END = 0x40000
 
 
 @lru_cache(maxsize=1)
@@ -28,8 +30,8 @@ def kinds() -> np.ndarray:
 
     The tokenizers library is asked, as its patterns may know fewer characters than others do.
     """
-    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "\0" for c in range(0x110000))
-    table = np.full(len(every), OTHER, dtype=np.uint8)
+    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "\0" for c in range(LETTERS_END))
+    table = np.full(0x110000, OTHER, dtype=np.uint8)
     for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every):
             table[start:end] = kind
