@@ -69,6 +69,13 @@ def test_close_fingerprints_are_grouped_as_by_comparing_all(spark):
             assert groups.get(p, p) == min(reached)
 
 
+def test_grouping_near_duplicates_broadcasts_no_table(spark, docs, capsys):
+    close_links(spark.range(100).withColumnRenamed("id", "print"), 2).explain()
+    near_duplicates(docs).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 3 and "Broadcast" not in plans
+
+
 def test_vectors_are_linked_as_by_comparing_all(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))

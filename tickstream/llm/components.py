@@ -11,7 +11,7 @@ from tickstream.session import materialize
 def _hook(edges: DataFrame) -> DataFrame:
     """Each node's smallest neighbour or itself, beside every edge that leaves the node."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-    return edges.join(lowest, "u")
+    return edges.join(lowest.hint("merge"), "u")
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -22,6 +22,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     star.  The number of rounds grows with the logarithm of the longest chain.
     A round's edges are written to the shared checkpoint folder; a node with very
     many links only ever meets them in a minimum and in a join that can be split.
+    Joins merge sorted rows, so that no table of nodes passes through the driver.
     Links with a null end are left out.
     """
     ends = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))

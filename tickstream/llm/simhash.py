@@ -76,6 +76,8 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
 
     A variant's fingerprints are linked through the smallest near one, which is
     close to each of them; pairs that no link names are joined through others.
+    Spark takes the variants for no larger than the fingerprints, so it is told not
+    to gather them on the driver for a broadcast.
     """
     variants = _variants(prints, distance)
     shared = (
@@ -84,7 +86,7 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
         .where("low < high and a is not null")
         .select("variant", "a")
     )
-    pairs = variants.join(shared, "variant").select("a", F.col("print").alias("b")).where("a <> b").distinct()
+    pairs = variants.join(shared.hint("merge"), "variant").select("a", F.col("print").alias("b")).where("a <> b").distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
 
@@ -102,9 +104,9 @@ def near_duplicates(
     prints = marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min(key).alias("first"))
     prints = materialize(prints, "prints")
     groups = connected_components(close_links(prints.select("print"), distance))
-    placed = prints.join(groups, prints["print"] == groups["node"], "left").select(
+    placed = prints.join(groups.hint("merge"), prints["print"] == groups["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component")
     )
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(names, "component").select(F.col("print").alias("fingerprint"), "component_id")
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    named = placed.join(names.hint("merge"), "component").select(F.col("print").alias("fingerprint"), "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
