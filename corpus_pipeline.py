@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "__row")
     groups = near_duplicates(rows.select(rank.alias("rank"), "text"), key="rank", words=3, distance=2)
     first = groups.select("component_id.__row").distinct()
-    return rows.join(first, "__row", "left_semi").select(docs.columns)
+    return rows.join(first.hint("merge"), "__row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

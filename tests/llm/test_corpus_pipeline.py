@@ -36,6 +36,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(found, key=str) == sorted([(None, a), (None, b), (1, c), (0, d), (2, e), (3, "")], key=str)
 
 
+def test_choosing_the_rows_that_stay_broadcasts_no_table(spark, capsys):
+    docs = spark.createDataFrame([(i, words(i, 60), 0) for i in range(5)], COLUMNS)
+    drop_near_duplicates(spark, docs, "").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_columns_named_like_results_keep_their_values(spark, tmp_path):
     columns = "doc_id long, text string, n_chars long, score string, n_words string, Predicted string, n_removed string"
     rows = [(i, words(i, 30), 0, "a", "b", "c", "d") for i in range(3)]
