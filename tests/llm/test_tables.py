@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickstream.llm.components import connected_components
 from tickstream.llm.embedding_links import vector_links
@@ -13,6 +14,7 @@ from tickstream.llm.language_model import score_texts
 from tickstream.llm.licences import find_licences
 from tickstream.llm.packing import pack_documents
 from tickstream.llm.prefix_hashes import with_next
+from tickstream.llm.quality import climb, expand, features_of, learn_quality, meet, preference_sums, summed
 from tickstream.llm.simhash import close_links, near_duplicates
 from tickstream.llm.suffix_groups import remove_repeats
 
@@ -182,3 +184,24 @@ def test_licences_of_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, text, "x"), (3, text, "y"), (None, text, "x"), (4, "la " * 30_000 + "\n" + text, "x")]
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string, family string")).collect()
     assert sorted(((r.doc_id or 0), r.paragraph, r.family, r.confirmed) for r in found) == [(0, 0, "MIT", True), (3, 0, "MIT", True), (4, 1, "MIT", True)]
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["river", "The", "of", "12", "HILL!!", "a."], k=draw.randint(5, 40))) for _ in range(60)]
+    good = [i % 3 > 0 for i in range(60)]
+    features = np.array([features_of(t.encode()) for t in texts])
+    whole, is_good = expand(features), np.array(good)
+    rows = spark.createDataFrame([(i, good[i], features[i].tolist()) for i in range(60)], "key long, good boolean, features array<double>")
+    # The twenty bad rows are there twice, which leaves the mean over all pairs as it is.
+    weights = climb(lambda at: summed(meet(rows, 40, 20), at))
+    assert np.allclose(weights, climb(lambda at: preference_sums(whole[is_good], whole[~is_good], at)), atol=1e-6)
+
+
+def test_one_bad_document_among_many_is_learned_from(spark):
+    last = spark.range(21_000).orderBy(F.xxhash64("id").desc()).first().id
+    texts = ["A quiet river, and a hill.", "BUY!! NOW!! ##"]
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == last, texts[1]).otherwise(texts[0]).alias("text"))
+    model = learn_quality(docs, docs.select("doc_id", (F.col("doc_id") != last).cast("int").alias("quality")))
+    good, bad = (expand(np.array([features_of(text.encode())])) @ model.weights for text in texts)
+    assert good > model.cut > bad
