@@ -143,6 +143,13 @@ def test_replay_keeps_partition_order(spark):
     assert landed == log.count()
 
 
+def test_cutting_a_log_into_slices_copies_no_texts(spark):
+    log, run = _made_up_log(spark), run_folder(spark, "replay_test")
+    stage_slices(log, f"{run}/slices", at_least=3)
+    ranges = spark.read.parquet(f"{run}/slices")
+    assert not {"key", "value"} & set(ranges.columns) and ranges.count() == 2 * 3
+
+
 def test_replay_of_an_empty_log(spark):
     log, run = _made_up_log(spark).limit(0), run_folder(spark, "replay_test")
     assert stage_slices(log, f"{run}/slices") == 1

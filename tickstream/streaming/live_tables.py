@@ -152,23 +152,24 @@ class ResentFilter(LiveTable):
         return add_ms(F.col("ts"), parse_duration_ms(self.keep)) > now
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = self.progress.unread(batch, batch_id).dropDuplicates(["partition", "offset"])
+        spark, record = batch.sparkSession, ["partition", "offset"]
+        new = self.progress.unread(batch, batch_id)
         content = F.concat(*[F.unhex(F.sha2(F.col(c).cast("binary"), 256)) for c in ("key", "value")])
         own = BatchTable(f"{self.out}/contents", "partition int, offset bigint, content binary, ts timestamp")
-        own = own.write(with_key_time(new.withColumn("content", content)), batch_id)
+        digests = with_key_time(new.withColumn("content", content)).select(*record, "content", "ts")
+        own = own.write(digests.dropDuplicates(record), batch_id)
         before = self.progress.before(spark, batch_id).select("partition", "time")
-        known = self.seen.before(spark, batch_id)
         # Only records with a time and a content can be re-sent ones.
-        named = own.where("content is not null and ts is not null")
-        first = named.groupBy("partition", "content").agg(F.min("offset").alias("first"), F.first("ts").alias("ts")).unionByName(known)
-        first = first.groupBy("partition", "content").agg(F.min("first").alias("first"), F.first("ts").alias("ts"))
-        timed = running_max(own, "ts", "shown").join(before, "partition", "left").withColumn("stream_time", F.greatest("shown", "time"))
-        repeats = timed.join(first.drop("ts"), ["partition", "content"]).where((F.col("offset") > F.col("first")) & self._remembered(F.col("stream_time")))
-        repeats = repeats.select("partition", "offset", F.lit(True).alias("again"))
-        marked = new.join(repeats, ["partition", "offset"], "left")
-        self.cleaned.write(marked.where("again is null"), batch_id)
-        self.resent.write(marked.where("again"), batch_id)
+        named = own.where("content is not null and ts is not null").select("partition", "content", F.col("offset").alias("first"), "ts")
+        first = named.unionByName(self.seen.before(spark, batch_id)).groupBy("partition", "content")
+        first = first.agg(F.min("first").alias("first"), F.first("ts").alias("ts"), F.count("*").alias("n"))
+        copies = own.join(first.where("n > 1").drop("ts"), ["partition", "content"]).where("offset > first").select(*record, "ts")
+        timed = running_max(own.select(*record, "ts"), "ts", "shown").select(*record, "shown").join(before, "partition", "left")
+        repeats = copies.join(timed, record).where(self._remembered(F.greatest("shown", "time")))
+        # Texts are joined to the written table, which is mostly small, so few of them are shuffled for it.
+        repeats = BatchTable(f"{self.out}/repeats", "partition int, offset bigint").write(repeats, batch_id)
+        self.cleaned.write(new.join(repeats, record, "left_anti").dropDuplicates(record), batch_id)
+        self.resent.write(new.join(repeats, record, "left_semi").dropDuplicates(record), batch_id)
         progress = self.progress.after(batch, batch_id, own.select("partition", F.col("ts").alias("time")))
         current = first.join(progress.select("partition", "time"), "partition").where(self._remembered(F.col("time")))
         self.seen.write(current, batch_id)

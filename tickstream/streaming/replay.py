@@ -6,7 +6,6 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickstream.operators.ordering import BUCKET, running_max
 
@@ -15,14 +14,15 @@ ROWS_PER_SLICE = 500_000_000
 
 
 def stage_slices(log: DataFrame, path: str, at_least: int = 1, rows_per_slice: int = ROWS_PER_SLICE) -> int:
-    """Write the log to ``path`` cut into slices by arrival, and return how many
-    slices there are: as many as the log's size asks for, or ``at_least``.
+    """Cut the log into slices by arrival, write where they begin and end, and return how
+    many slices there are: as many as the log's size asks for, or ``at_least``.
 
     A record's slice is set by the greatest log (write) time of its partition
     up to its offset, which never decreases along a partition: every log
     partition stays in offset order from slice to slice, copies of a record lie
     in the same slice, and the partitions advance through time side by side.
-    All slices come from one pass, spread over tasks by offset bucket.
+    A slice is therefore one range of offsets in each partition, and only
+    offsets and times are shuffled to find it.
     """
     written = F.unix_micros("log_time")
     size = log.agg(F.count(F.lit(1)).alias("rows"), F.min(written).alias("first"), F.max(written).alias("last")).first()
@@ -30,14 +30,17 @@ def stage_slices(log: DataFrame, path: str, at_least: int = 1, rows_per_slice: i
     first, last = size["first"] or 0, size["last"] or 0
     width = (last - first) // slices + 1
     arrival = F.unix_micros("_arrival") - F.lit(first)
-    timed = running_max(log, "log_time", "_arrival").drop(BUCKET)
-    sliced = timed.withColumn("slice", F.floor(arrival / F.lit(width)).cast("int")).drop("_arrival")
-    sliced.write.partitionBy("slice").parquet(path)
+    timed = running_max(log.select("partition", "offset", "log_time"), "log_time", "_arrival").drop(BUCKET)
+    sliced = timed.withColumn("slice", F.floor(arrival / F.lit(width)).cast("int"))
+    # Records without an offset have a slice of their own, which has no range.
+    ranges = sliced.groupBy("partition", F.col("offset").isNull().alias("unplaced"), "slice")
+    ranges.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).write.parquet(path)
     return slices
 
 
 def land_slice(log: DataFrame, path: str, number: int, landing: str) -> None:
-    """Append one slice of the ``log`` staged in ``path`` to the folder that a stream reads."""
-    schema = T.StructType([*log.schema.fields, T.StructField("slice", T.IntegerType())])
-    staged = log.sparkSession.read.schema(schema).parquet(path)
-    staged.where(F.col("slice") == number).drop("slice").write.mode("append").parquet(landing)
+    """Append one slice of the ``log``, as cut in ``path``, to the folder that a stream reads."""
+    ranges = log.sparkSession.read.parquet(path).where(F.col("slice") == number).withColumnRenamed("partition", "of")
+    inside = F.col("offset").between(F.col("first"), F.col("last")) | (F.col("offset").isNull() & F.col("unplaced"))
+    landed = log.join(F.broadcast(ranges), F.col("partition").eqNullSafe(F.col("of")) & inside, "left_semi")
+    landed.write.mode("append").parquet(landing)
