@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.times import label_time, window_label
 from tickstream.operators import sampling
+from tickstream.operators.frames import decode_frames, explode_ticks, filter_channel
 from tickstream.operators.ordering import ordered_collect, running_max
 from tickstream.operators.snapshots import merge_windows
 from tickstream.operators.windows import mark_late, window_feed
@@ -245,3 +246,13 @@ def test_read_log_rejects_misfit_files(spark):
     good.drop("log_time").write.parquet(f"{folder}/missing")
     with pytest.raises(SchemaMismatch, match="log_time"):
         read_log(spark, f"{folder}/missing")
+
+
+def test_payloads_are_parsed_once_for_their_ticks(spark, capsys):
+    tick = '[28,"0.5","0.6","0.4","0.1","2.0","1.0",0,"0.7","0.3",0,0]'
+    values = [f"[1002,null,{tick},{tick}]", f"[1003,null,{tick}]", "[1002,null," + " " * 50 + "]", "no array", None]
+    frames = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+    ticks = explode_ticks(filter_channel(decode_frames(frames)))
+    ticks.explain()
+    assert capsys.readouterr().out.count("from_json") == 1
+    assert sorted((r.offset, r.tick_pos, r.tick) for r in ticks.collect()) == [(0, 0, tick), (0, 1, tick)]
