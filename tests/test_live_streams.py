@@ -13,7 +13,7 @@ from tickstream import schemas
 from tickstream.plans import capture_jobs, frame_jobs, inputs, market
 from tickstream.session import run_folder
 from tickstream.streaming import live_tables, log_stages
-from tickstream.streaming.batch_tables import BatchTable
+from tickstream.streaming.batch_tables import BatchTable, Progress
 
 
 def in_ms(captures):
@@ -144,3 +144,14 @@ def test_old_contents_are_forgotten(spark):
     assert sorted(r.offset for r in frames.resent.whole(spark).collect()) == [3, 6]
     assert frames.current(spark, frames.seen).where(F.col("ts") < "2026-03-02 02:00:00").count() == 0
     assert isinstance(frames.cleaned, BatchTable) and frames.cleaned.whole(spark).count() == 5
+
+
+def test_unread_records_stay_in_the_tasks_that_read_them(spark, sf001, capsys):
+    progress = Progress(run_folder(spark, "progress_test"))
+    log = inputs.log(spark, sf001, "feed_frames")
+    progress.unread(log, 0).explain()
+    progress.write(progress.after(log.where("offset < 100"), 0), 0)
+    unread = progress.unread(log, 1)
+    unread.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert unread.count() == log.where("offset >= 100").count() > 0

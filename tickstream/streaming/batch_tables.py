@@ -72,9 +72,13 @@ class Progress(BatchTable):
             self.write(log.select("partition").distinct().select("partition", *columns).coalesce(1), -1)
 
     def unread(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Records beyond what earlier batches have reached.  Partitions arrive in offset order, so the others are copies."""
+        """Records beyond what earlier batches have reached.  Partitions arrive in offset order, so the others are copies.
+
+        Progress has one row for each log partition and goes to the records, which stay where they are read:
+        dealt by log partition, a batch would be in as few tasks as its log has partitions.
+        """
         reached = self.before(batch.sparkSession, batch_id).select("partition", "reached")
-        return batch.join(reached, "partition", "left").where("reached is null or offset > reached").drop("reached")
+        return batch.join(F.broadcast(reached), "partition", "left").where("reached is null or offset > reached").drop("reached")
 
     def after(self, records: DataFrame, batch_id: int, times: DataFrame | None = None) -> DataFrame:
         """Progress after a batch of ``records``; ``times`` are the event times ``time`` that its partitions have shown."""
