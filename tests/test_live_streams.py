@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickstream import schemas
 from tickstream.plans import capture_jobs, frame_jobs, inputs, market
 from tickstream.session import run_folder
-from tickstream.streaming import live_tables, log_stages
+from tickstream.streaming import live_tables, log_stages, stages
 from tickstream.streaming.batch_tables import BatchTable, Progress
 
 
@@ -155,3 +155,12 @@ def test_unread_records_stay_in_the_tasks_that_read_them(spark, sf001, capsys):
     unread.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert unread.count() == log.where("offset >= 100").count() > 0
+
+
+def test_windows_are_dealt_once(spark, capsys):
+    row = (0, 5, "7", dt.datetime(2021, 2, 20, 17, 30, 43), 1.5, dt.datetime(2021, 2, 20, 17, 30))
+    rows = spark.createDataFrame([row, row], f"{stages.CAPTURE}, group_start timestamp")
+    windows = stages.log_windows("unused").collect(rows)
+    windows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [(w.ticker, w.label, w.captures) for w in windows.collect()] == [("7", "2021-02-20:1731:00", [(row[3], 1.5)])]

@@ -99,6 +99,8 @@ def rejected_records(groups: EventGroups) -> BatchTable:
 
 def _windows(rows: DataFrame, width: str, order: Sequence[str]) -> DataFrame:
     ends = rows.withColumn("window_start", F.col("group_start")).withColumn("window_end", add_ms(F.col("group_start"), parse_duration_ms(width)))
+    # Dealt once by window, for the lists' chunks as well as for the lists.
+    ends = ends.repartition("ticker", "window_start")
     return collect_windows(ends, order=order, n_col=None).withColumn("label", window_label(F.col("window_end")))
 
 
@@ -177,7 +179,7 @@ class TimeFiller:
         own = with_key_time(new.select("partition", "offset", "key"), out="own", precision="second")
         own = BatchTable(f"{self.out}/own_times", "partition int, offset bigint, own timestamp").write(own.dropDuplicates(["partition", "offset"]), batch_id)
         before = self.progress.before(batch.sparkSession, batch_id).select("partition", "time")
-        earlier = running_max(own, "own", "earlier", inclusive=False).join(before, "partition", "left")
+        earlier = running_max(own, "own", "earlier", inclusive=False).join(F.broadcast(before), "partition", "left")
         timed = earlier.withColumn("ts", F.coalesce("own", F.greatest("earlier", "time"))).where("ts is not null")
         self.filled.write(timed.withColumn("filled", F.col("own").isNull()), batch_id)
         self.progress.write(self.progress.after(batch, batch_id, own.withColumnRenamed("own", "time")), batch_id)
