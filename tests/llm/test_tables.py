@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.components import connected_components
 from tickstream.llm.embedding_links import vector_links
-from tickstream.llm.language_model import score_texts
+from tickstream.llm.language_model import chunks_of, score_texts
 from tickstream.llm.licences import find_licences
 from tickstream.llm.packing import pack_documents
 from tickstream.llm.prefix_hashes import with_next
@@ -205,3 +205,11 @@ def test_one_bad_document_among_many_is_learned_from(spark):
     model = learn_quality(docs, docs.select("doc_id", (F.col("doc_id") != last).cast("int").alias("quality")))
     good, bad = (expand(np.array([features_of(text.encode())])) @ model.weights for text in texts)
     assert good > model.cut > bad
+
+
+def test_texts_are_scored_in_small_pieces(spark):
+    text = "a word or two " * 100
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit(True).alias("learned"))
+    sizes = [size for row in chunks_of(docs, "learned", "text", "doc_id").collect() for size in row.sizes]
+    assert sum(sizes) == 3000 * len(text)
+    assert max(sizes) <= (1 << 20) + len(text)

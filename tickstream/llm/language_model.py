@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,28 @@ from tickstream.session import materialize
 
 #: A chunk's texts have about so many bytes.  The larger it is, the fewer strings are sent twice.
 CHUNK_BYTES = 8 << 20
+#: A chunk's texts are counted and scored in pieces of about so many bytes, each of which takes some fifty while it is read.
+PIECE_BYTES = 1 << 20
+
+
+def pieces_of(texts: list[bytes | None]) -> list[bytes]:
+    """The predicted forms of some texts end to end, cut between texts every ``PIECE_BYTES``."""
+    forms = [*map(normal, texts)]
+    begins = np.cumsum([0, *map(len, forms)])[:-1]
+    firsts = np.unique(begins // PIECE_BYTES, return_index=True)[1]
+    return [b"".join(forms[a:b]) for a, b in pairwise([*firsts, len(forms)])]
 
 
 def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
     """All texts in their predicted form, several batches of them compressed in each row, numbered by its first text."""
     key_type = docs.schema[key].dataType.simpleString()
 
-    def to_chunk(held: list[tuple[pa.RecordBatch, bytes]]) -> pa.RecordBatch:
-        batches, pieces = zip(*held, strict=True)
+    def to_chunk(held: list[tuple[pa.RecordBatch, list[bytes]]]) -> pa.RecordBatch:
+        batches = [batch for batch, _ in held]
+        pieces = [*chain.from_iterable(pieces for _, pieces in held)]
         whole = pa.array([0, sum(map(len, batches))], pa.int32())
         learned = pa.concat_arrays([b.column(2).fill_null(False) for b in batches])
-        near, times = distinct_strings([*pieces], learned.to_numpy(zero_copy_only=False), NEAREST)
+        near, times = distinct_strings(pieces, learned.to_numpy(zero_copy_only=False), NEAREST)
         packed = [pa.compress(forms, codec="zstd", asbytes=True) for forms in pieces]
         return pa.RecordBatch.from_arrays(
             [
@@ -43,11 +55,10 @@ def chunks_of(docs: DataFrame, training: str, text: str, key: str) -> DataFrame:
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[pa.RecordBatch, bytes]] = []
+        held: list[tuple[pa.RecordBatch, list[bytes]]] = []
         for batch in (batch for batch in batches if len(batch)):
-            forms = b"".join(map(normal, batch.column(3).cast(pa.binary()).to_pylist()))
-            held.append((batch.select([0, 1, 2]), forms))
-            if sum(len(forms) for _, forms in held) >= CHUNK_BYTES:
+            held.append((batch.select([0, 1, 2]), pieces_of(batch.column(3).cast(pa.binary()).to_pylist())))
+            if sum(len(piece) for _, pieces in held for piece in pieces) >= CHUNK_BYTES:
                 yield to_chunk(held)
                 held = []
         if held:
