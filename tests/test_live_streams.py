@@ -146,15 +146,15 @@ def test_old_contents_are_forgotten(spark):
     assert isinstance(frames.cleaned, BatchTable) and frames.cleaned.whole(spark).count() == 5
 
 
-def test_unread_records_stay_in_the_tasks_that_read_them(spark, sf001, capsys):
+def test_unread_records_stay_in_the_tasks_that_read_them(spark, capsys):
     progress = Progress(run_folder(spark, "progress_test"))
-    log = inputs.log(spark, sf001, "feed_frames")
+    log = spark.range(200).selectExpr("int(id % 3) as partition", "id as offset", "timestamp_seconds(id) as log_time")
     progress.unread(log, 0).explain()
     progress.write(progress.after(log.where("offset < 100"), 0), 0)
     unread = progress.unread(log, 1)
     unread.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
-    assert unread.count() == log.where("offset >= 100").count() > 0
+    assert unread.count() == 100
 
 
 def test_windows_are_dealt_once(spark, capsys):

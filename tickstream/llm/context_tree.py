@@ -184,7 +184,10 @@ def distinct_strings(pieces: list[bytes], learned: np.ndarray, depth: int) -> tu
 def look_up(codes: np.ndarray, every: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The value of each code; ``every`` holds all codes in order."""
     place, distinct = pd.factorize(codes)
-    return values[np.searchsorted(every, distinct)][place]
+    order = np.argsort(distinct)  # searching in order is faster
+    found = np.empty(len(distinct), values.dtype)
+    found[order] = values[np.searchsorted(every, distinct[order])]
+    return found[place]
 
 
 def group_of(codes: np.ndarray, depth: int, groups: int) -> np.ndarray:
